@@ -329,3 +329,55 @@ def lead_import_incremental(spark, base):
     rank = F.struct(F.col("received_at"), F.col("feed_file"))
     classified = classify_leads(feed, _keys(parties, groups, existing), lead_hot_keys(feed), file_rank=rank)
     return outcome_rows(number_inserts(classified))
+
+
+def quarantine_sink_modes(spark, base):
+    """Write the quarantines in their three modes and read back what they hold.
+
+    The first write of the format quarantine refuses an existing folder, a
+    rerun replaces it, and the invalid quarantine gets the missing-field
+    rejects first and the key-check rejects appended by the later stage.
+    Returns rows per quarantine and reason, and whether the repeated first
+    write was refused.
+    """
+    from pyspark.errors import AnalysisException
+
+    from feedgate.operators.sinks import csv_sink_append, csv_sink_create, csv_sink_overwrite
+
+    out = new_path(spark, "quarantine-modes")
+    rows, _, _ = _checked(spark, base)
+    per_row = _rows(rows.withColumn("outcome", F.coalesce("early", "fk_reason")))
+    fmt = quarantine_rows(per_row.filter(F.col("outcome") == "malformed"))
+    csv_sink_create(fmt, f"{out}/format")
+    try:
+        csv_sink_create(fmt, f"{out}/format")
+        refused = False
+    except AnalysisException:
+        refused = True
+    csv_sink_overwrite(fmt, f"{out}/format")
+    csv_sink_overwrite(quarantine_rows(per_row.filter(F.col("outcome") == "missing_required")), f"{out}/invalid")
+    csv_sink_append(quarantine_rows(per_row.filter(F.col("fk_reason").isNotNull())), f"{out}/invalid")
+    read = lambda q: (spark.read.option("header", True).csv(f"{out}/{q}")
+                      .groupBy("reason").agg(F.count(F.lit(1)).alias("n"))
+                      .withColumn("quarantine", F.lit(q)))
+    return (read("format").unionByName(read("invalid"))
+            .withColumn("repeat_create_refused", F.lit(refused))
+            .select("quarantine", "reason", "n", "repeat_create_refused"))
+
+
+def target_load_retry(spark, base):
+    """Load the three targets of one run twice (a retry after a failure) into
+    file targets and report committed rows per target: no doubles."""
+    from feedgate.plans.targets import load_targets_to_files, read_committed
+
+    ins = _numbered(spark, base).filter(F.col("is_survivor"))
+    targets = {"leads": lead_rows(ins), "lead_resources": lead_resource_rows(ins), "lead_items": lead_item_rows(ins)}
+    out = new_path(spark, "target-load")
+    targets["leads"].write.mode("overwrite").parquet(f"{out}/leads/run_id=run1")
+    load_targets_to_files(spark, out, "run1", targets)
+    load_targets_to_files(spark, out, "run1", targets)
+    parts = [read_committed(spark, out, t).agg(F.count(F.lit(1)).alias("n_rows"),
+                                                F.count_distinct("LEAD_ID").alias("n_leads"))
+             .withColumn("target", F.lit(t)) for t in ("leads", "lead_resources", "lead_items")]
+    res = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return res.select("target", "n_rows", "n_leads")
