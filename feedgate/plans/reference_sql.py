@@ -1,6 +1,6 @@
 """DuckDB statements stating what some queries return, used as tests.
 
-Each statement lives in its own ``.sql`` file next to this module and may
+Each statement lives in its own ``.sql`` file next to the query's code and may
 embed the shared per-row classification as ``{lead_outcomes}``.
 """
 
@@ -9,8 +9,17 @@ from __future__ import annotations
 from importlib import resources
 
 
+PACKAGES = ("feedgate.plans", "feedgate.streaming")
+
+
 def reference_sql(name: str) -> str:
-    text = resources.files("feedgate.plans").joinpath(f"{name}.sql").read_text()
+    for pkg in PACKAGES:
+        f = resources.files(pkg).joinpath(f"{name}.sql")
+        if f.is_file():
+            text = f.read_text()
+            break
+    else:
+        raise KeyError(name)
     if "{lead_outcomes}" in text:
         base = resources.files("feedgate.plans").joinpath("lead_outcomes.sql").read_text()
         text = text.replace("{lead_outcomes}", base)
