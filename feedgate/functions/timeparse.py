@@ -30,7 +30,7 @@ def parse_db_timestamp(col: Column | str) -> Column:
 
     month = F.initcap(F.lower(part(2)))
     frac = F.rpad(F.substring(part(7), 1, 6), 6, "0")
-    hour12 = part(4).cast("int")
+    hour12 = part(4).try_cast("int")
     is_pm = F.upper(part(8)) == "PM"
     valid_hour = (hour12 >= 1) & (hour12 <= 12)
     hour24 = F.when(is_pm, F.when(hour12 == 12, 12).otherwise(hour12 + 12)).otherwise(

@@ -110,6 +110,9 @@ def type_feed(df: DataFrame, schema: FeedSchema) -> DataFrame:
     rows that fail typing. Other columns pass through untouched.
     """
     numeric = dict(schema.numeric)
+    bad = malformed_flag(schema)
+    if "_corrupt_record" in df.columns:
+        bad = bad | F.col("_corrupt_record").isNotNull()
     cols = []
     for name in df.columns:
         if name in numeric:
@@ -117,7 +120,7 @@ def type_feed(df: DataFrame, schema: FeedSchema) -> DataFrame:
             cols.append(F.col(name).alias(RAW_PREFIX + name))
         else:
             cols.append(F.col(name))
-    return df.select(*cols, malformed_flag(schema).alias(MALFORMED))
+    return df.select(*cols, bad.alias(MALFORMED))
 
 
 def raw_text(schema: FeedSchema) -> list[Column]:

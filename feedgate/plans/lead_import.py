@@ -184,10 +184,15 @@ def pick_survivors(rows: DataFrame, hot: dict[str, list] | None = None,
 
 def classify_leads(feed: DataFrame, keys: LeadKeySets, hot: dict[str, list] | None = None,
                    file_rank: Column | None = None) -> DataFrame:
-    """The lazily evaluated classification, one row per distinct feed row."""
+    """The classification, one row per distinct feed row.
+
+    The checked frame is written once before survivors are picked: the
+    survivor aggregate and the join back both read it, so the feed scan,
+    the copy collapse and the four key joins run only once.
+    """
     rows = screen_leads(feed)
     rows = check_keys(rows, keys, hot)
-    rows = split_existing(rows, keys, hot)
+    rows = stage(split_existing(rows, keys, hot), "lead-checked")
     return pick_survivors(rows, hot, file_rank)
 
 
@@ -266,7 +271,7 @@ def quarantine_rows(rows: DataFrame, with_corrupt_record: bool = False) -> DataF
     """Rejected rows with location, the feed fields as received and a reason."""
     cols = [F.col("feed_file"), F.col("line_no"), *raw_text(LEAD_FEED)]
     if with_corrupt_record:
-        cols.append(corrupt_record_text(LEAD_FEED).alias("_corrupt_record"))
+        cols.append(corrupt_record_text(LEAD_FEED).alias("raw_record"))
     return rows.select(*cols, F.col("outcome").alias("reason"))
 
 

@@ -1,11 +1,15 @@
-"""CSV feeds.
-
-Import files are headered CSV bound to a declared schema by position.
-Whether a row is malformed must not depend on which columns a query reads,
-so the typed scan parses each whole line once: lines are read as text and
-split with ``from_csv`` under an all-text schema, then typed by the strict
-rules of :mod:`feedgate.functions.typing`. A row with the wrong number of
-fields is malformed as well.
+"""CSV import files.
+
+Import files are headered CSV bound to a declared schema by position. The
+reader turns them into the same text-field layout as an already split feed
+(``feed_file``, ``line_no``, ``received_at`` and one text column per
+field), so every import job runs unchanged on either.
+
+Whether a row is malformed must not depend on which columns a query later
+reads: Spark's CSV parser skips unread columns, and with them the check of
+the field count. The scan therefore reads every field as text together with
+the corrupt-record column and writes that once to the staging area; typing
+then happens on the staged table.
 """
 
 from __future__ import annotations
@@ -15,47 +19,46 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedgate.functions.typing import FeedSchema
+from feedgate.sources.staging import stage
+
+CORRUPT = "_corrupt_record"
 
 
 def line_count(spark: SparkSession, path: str) -> DataFrame:
-    """Physical lines of a feed, header and blank lines included."""
-    lines = spark.read.option("lineSep", "\n").text(path)
-    return lines.agg(F.count(F.lit(1)).alias("n_lines"))
+    """Physical lines per file, header and blank lines included."""
+    lines = spark.read.text(path).select(F.col("_metadata.file_name").alias("feed_file"))
+    return lines.groupBy("feed_file").agg(F.count(F.lit(1)).alias("n_lines"))
 
 
 def csv_text_scan(spark: SparkSession, path: str, schema: FeedSchema) -> DataFrame:
-    """The feed as text fields with file name and line number.
+    """Every record of the CSV files as text fields, staged once.
 
-    Blank lines and the header line of each file are dropped. ``n_fields``
-    is the number of fields the line really had, so rows with too few or
-    too many fields can be told apart.
+    ``_corrupt_record`` holds the raw line of a record with the wrong number
+    of fields; blank lines are skipped. ``received_at`` is the file's
+    modification time and ``line_no`` is null (CSV records carry no number).
     """
-    lines = (
-        spark.read.text(path)
-        .select(
-            F.input_file_name().alias("feed_file"),
-            F.regexp_replace("value", "\r$", "").alias("line"),
-        )
-    )
     text_schema = T.StructType(
         [T.StructField(n, T.StringType(), True) for n in schema.names]
-        + [T.StructField(f"_extra{i}", T.StringType(), True) for i in range(1)]
-    )
-    opts = {"mode": "PERMISSIVE"}
-    parsed = lines.filter(F.trim("line") != "").withColumn(
-        "fields", F.from_csv("line", text_schema.simpleString(), opts)
+        + [T.StructField(CORRUPT, T.StringType(), True)]
     )
-    header = ",".join(schema.names)
-    parsed = parsed.filter(F.lower(F.regexp_replace("line", r"\s", "")) != header.lower())
-    n_sep = F.size(F.split("line", ",", -1))
-    return parsed.select(
-        "feed_file",
-        *[F.col("fields")[n].alias(n) for n in schema.names],
-        n_sep.alias("n_fields"),
-        F.col("line").alias("_line"),
+    raw = (
+        spark.read.schema(text_schema)
+        .option("header", True)
+        .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", CORRUPT)
+        .option("nullValue", "")
+        .csv(path)
+        .select(
+            F.col("_metadata.file_name").alias("feed_file"),
+            F.lit(None).cast("bigint").alias("line_no"),
+            F.col("_metadata.file_modification_time").alias("received_at"),
+            *schema.names,
+            CORRUPT,
+        )
     )
+    return stage(raw, "csv-feed")
 
 
 def csv_inferred_scan(spark: SparkSession, path: str) -> DataFrame:
-    """Headered CSV with inferred column types (for lookup snapshots in CSV)."""
+    """Headered CSV with inferred column types (lookup key sets kept as CSV)."""
     return spark.read.csv(path, header=True, inferSchema=True)
