@@ -16,12 +16,17 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SALT = "__salt"
 
+# Largest lookup sent whole to every task: a million 64-bit keys is a few
+# tens of megabytes in a broadcast hash relation.
+DEFAULT_BROADCAST_KEYS = 1_000_000
+
 
 def find_hot_keys(
     df: DataFrame,
@@ -36,7 +41,7 @@ def find_hot_keys(
     threshold reach the driver, at most ``1 / share`` per key.
     """
     w = F.col(weight) if weight else F.lit(1)
-    total = df.agg(F.sum(w).alias("t")).first()["t"] or 0
+    total = df.count() if weight is None else (df.agg(F.sum(w).alias("t")).first()["t"] or 0)
     threshold = max(2, math.ceil(total * share))
     names = list(keys)
     stacked = df.select(
@@ -75,14 +80,21 @@ def lookup_join(
     hot: Sequence | None = None,
     spread: Sequence[str] = (),
     salt_buckets: int = 32,
+    max_rows: int | None = None,
 ) -> DataFrame:
     """Left join of ``df`` to a lookup that is unique on ``lookup_key``.
 
     Every row of ``df`` appears exactly once, with the lookup columns null
-    when the key is null or unmatched. ``hot`` lists key values to spread
-    over ``salt_buckets`` salts, chosen by hashing the ``spread`` columns.
+    when the key is null or unmatched; the lookup key comes back as
+    ``__rk``. A lookup with a proven bound ``max_rows`` within the
+    broadcast limit is broadcast. Otherwise ``hot`` lists key values to
+    spread over ``salt_buckets`` salts, chosen by hashing the ``spread``
+    columns, and only those lookup rows are replicated.
     """
     left_key = "__lk"
+    if max_rows is not None and max_rows <= DEFAULT_BROADCAST_KEYS:
+        right = F.broadcast(lookup.withColumnRenamed(lookup_key, "__rk"))
+        return df.join(right, key == F.col("__rk"), "left")
     df = df.withColumn(left_key, key)
     dtype = dict(df.dtypes)[left_key]
     hot_values = _typed(hot or [], dtype)
@@ -111,10 +123,27 @@ def lookup_join(
     return joined.drop(left[SALT]).drop(right[SALT]).drop(left_key)
 
 
+@dataclass
+class KeySet:
+    """A one-column set of lookup keys and a proven bound on its size.
+
+    ``max_rows`` is an upper bound on the number of keys (for example the
+    row count of the unfiltered source table), or None when unknown. Only a
+    set whose bound is at most the broadcast limit is ever broadcast.
+    """
+
+    df: DataFrame
+    max_rows: int | None = None
+
+    def broadcastable(self, limit: int | None = None) -> bool:
+        limit = DEFAULT_BROADCAST_KEYS if limit is None else limit
+        return self.max_rows is not None and self.max_rows <= limit
+
+
 def flag_member(
     df: DataFrame,
     key: Column,
-    keys: DataFrame,
+    keys: "DataFrame | KeySet",
     flag: str,
     hot: Sequence | None = None,
     spread: Sequence[str] = (),
@@ -123,9 +152,15 @@ def flag_member(
     """Add boolean ``flag``: the key is non-null and present in ``keys``.
 
     ``keys`` has one column; repeated keys are collapsed so they never
-    multiply rows.
+    multiply rows. A :class:`KeySet` with a small proven bound is broadcast
+    (no shuffle of ``df`` at all); otherwise the join is a shuffle join with
+    hot and null keys salted.
     """
-    kcol = keys.columns[0]
-    marker = keys.select(F.col(kcol).alias("__key")).distinct().withColumn("__hit", F.lit(True))
-    out = lookup_join(df, key, marker, "__key", hot=hot, spread=spread, salt_buckets=salt_buckets)
+    ks = keys if isinstance(keys, KeySet) else KeySet(keys)
+    kcol = ks.df.columns[0]
+    marker = ks.df.select(F.col(kcol).alias("__key")).distinct().withColumn("__hit", F.lit(True))
+    if ks.broadcastable():
+        out = df.join(F.broadcast(marker), key == F.col("__key"), "left").drop("__key")
+    else:
+        out = lookup_join(df, key, marker, "__key", hot=hot, spread=spread, salt_buckets=salt_buckets)
     return out.withColumn(flag, F.coalesce(F.col("__hit"), F.lit(False))).drop("__hit", "__rk")

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgate.config import DEFAULT_CLOCK, FULL_IMPORT_AUDIT, Audit, Clock
-from feedgate.operators.lookup import flag_member
+from feedgate.operators.lookup import KeySet, flag_member
 from feedgate.operators.numbering import number_rows
 from feedgate.plans.lead_import import (
     LeadKeySets,
@@ -80,10 +80,13 @@ def run_incremental_import(
     n_files = ranked.count()
     progress = committed_batches(spark, state)
     done = 0 if progress is None else (progress.agg(F.max("last_seq")).first()[0] or 0)
-    parties_ok = party_keys(parties, clock)
-    groups_ok = product_group_keys(product_groups)
+    parties_ok = KeySet(party_keys(parties, clock), parties.count())
+    groups_ok = KeySet(product_group_keys(product_groups), product_groups.count())
     recent = existing_lead_keys(existing_leads, clock)
-    hot = lead_hot_keys(feed)
+    n_existing = existing_leads.count()
+    n_feed = feed.count()
+    probe = LeadKeySets(parties_ok, groups_ok, KeySet(recent, n_existing + n_feed))
+    hot = lead_hot_keys(feed, probe.shuffled_lookups())
     rank = F.struct(F.col("received_at"), F.col("feed_file"))
     commits = 0
     while done < n_files and (max_commits is None or commits < max_commits):
@@ -97,7 +100,7 @@ def run_incremental_import(
         if inserted is not None:
             existing = recent.unionByName(inserted.select(F.col("LEAD_NUMBER").alias("lead_number"))).distinct()
             start = (inserted.agg(F.max("LEAD_ID")).first()[0] or 0) + 1
-        keys = LeadKeySets(parties_ok, groups_ok, existing)
+        keys = LeadKeySets(parties_ok, groups_ok, KeySet(existing, n_existing + n_feed))
         numbered = number_inserts(classify_leads(selected, keys, hot, file_rank=rank), start=start)
         ins = numbered.filter(F.col("is_survivor"))
         batch = f"{first:09d}"

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from feedgate.config import DEFAULT_CLOCK
 from feedgate.functions.typing import MALFORMED, SIMPLE_LEAD_FEED, type_feed
 from feedgate.plans.lookups import party_keys
-from feedgate.sources.tables import read_table
+from feedgate.sources.tables import read_feed, read_table
 
 # The ten spellings Spark accepts for the join types used here.
 JOIN_TYPES = ("inner", "outer", "full", "full_outer", "left", "left_outer",
@@ -21,7 +21,7 @@ JOIN_TYPES = ("inner", "outer", "full", "full_outer", "left", "left_outer",
 
 
 def _sides(spark: SparkSession, base: str):
-    feed = read_table(spark, base, "lead_feed").select("feed_file", "line_no", *SIMPLE_LEAD_FEED.names)
+    feed = read_feed(spark, base, "lead_feed").select("feed_file", "line_no", *SIMPLE_LEAD_FEED.names)
     left = (type_feed(feed, SIMPLE_LEAD_FEED)
             .filter(~F.col(MALFORMED) & F.col("leadNumber").isNotNull())
             .select("feed_file", "line_no", "leadNumber", "customerId"))

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from feedgate.config import DEFAULT_CLOCK, FULL_IMPORT_AUDIT, Audit, Clock
 from feedgate.functions.ordering import nulls_last_struct
 from feedgate.functions.typing import LEAD_FEED, MALFORMED, corrupt_record_text, parse_integer, raw_text, type_feed
-from feedgate.operators.lookup import find_hot_keys, flag_member, lookup_join
+from feedgate.operators.lookup import KeySet, find_hot_keys, flag_member, lookup_join
 from feedgate.operators.numbering import number_rows
 from feedgate.operators.report import outcome_counts
 from feedgate.operators.sinks import csv_sink_append, csv_sink_overwrite
@@ -63,16 +63,36 @@ FILE_RANK = "__file_rank"
 
 @dataclass
 class LeadKeySets:
-    """The three lookup key sets a lead is checked against."""
+    """The three lookup key sets a lead is checked against, with size bounds."""
 
-    parties: DataFrame
-    products: DataFrame
-    existing: DataFrame
+    parties: KeySet
+    products: KeySet
+    existing: KeySet
+
+    def __post_init__(self):
+        for name in ("parties", "products", "existing"):
+            v = getattr(self, name)
+            if not isinstance(v, KeySet):
+                setattr(self, name, KeySet(v))
 
     @classmethod
     def from_tables(cls, parties, product_groups, existing_leads, clock: Clock = DEFAULT_CLOCK):
-        return cls(party_keys(parties, clock), product_group_keys(product_groups),
-                   existing_lead_keys(existing_leads, clock))
+        """Key sets bounded by the row counts of their source tables (a
+        metadata read for Parquet)."""
+        return cls(KeySet(party_keys(parties, clock), parties.count()),
+                   KeySet(product_group_keys(product_groups), product_groups.count()),
+                   KeySet(existing_lead_keys(existing_leads, clock), existing_leads.count()))
+
+    def shuffled_lookups(self) -> list[str]:
+        """Feed columns whose lookup is too large to broadcast."""
+        cols = []
+        if not self.parties.broadcastable():
+            cols += ["customerId", "primaryContactId"]
+        if not self.products.broadcastable():
+            cols.append("productGroupId")
+        if not self.existing.broadcastable():
+            cols.append("leadNumber")
+        return cols
 
 
 def collapse_copies(feed: DataFrame) -> DataFrame:
@@ -92,13 +112,19 @@ def early_outcome() -> Column:
     )
 
 
-def lead_hot_keys(feed: DataFrame, share: float = 0.01) -> dict[str, list]:
-    """Key values holding at least ``share`` of the raw feed rows."""
-    return find_hot_keys(feed, {
+def lead_hot_keys(feed: DataFrame, columns: list[str] | None = None, share: float = 0.01) -> dict[str, list]:
+    """Key values holding at least ``share`` of the raw feed rows, for the
+    given key columns (all three by default; none means no pass at all)."""
+    exprs = {
         "customerId": parse_integer("customerId", "long"),
         "primaryContactId": parse_integer("primaryContactId", "long"),
+        "productGroupId": parse_integer("productGroupId", "long"),
         "leadNumber": F.col("leadNumber"),
-    }, share=share)
+    }
+    cols = list(exprs) if columns is None else columns
+    if not cols:
+        return {}
+    return find_hot_keys(feed, {c: exprs[c] for c in cols}, share=share)
 
 
 def screen_leads(feed: DataFrame) -> DataFrame:
@@ -119,7 +145,7 @@ def check_keys(rows: DataFrame, keys: LeadKeySets, hot: dict[str, list] | None =
                        hot=hot.get("primaryContactId"), spread=spread)
     cont = cust & F.col("contact_ok")
     rows = flag_member(rows, F.when(cont, F.col("productGroupId")), keys.products, "product_ok",
-                       spread=spread)
+                       hot=hot.get("productGroupId"), spread=spread)
     reason = (
         F.when(~complete, F.lit(None))
         .when(~F.col("customer_ok"), "unknown_customer")
@@ -162,7 +188,10 @@ def pick_survivors(rows: DataFrame, hot: dict[str, list] | None = None,
     With ``file_rank``, candidates of a lead number in files after the first
     file that has one become updates: that file inserted the number first.
     """
-    hot = hot or {}
+    hot = dict(hot or {})
+    if "leadNumber" not in hot:
+        hot["leadNumber"] = find_hot_keys(
+            rows.filter(F.col("outcome") == CANDIDATE), {"leadNumber": F.col("leadNumber")})["leadNumber"]
     rank = file_rank if file_rank is not None else F.lit(0)
     rows = rows.withColumn(FILE_RANK, rank).withColumn("__order", survivor_order(F.col(FILE_RANK)))
     is_cand = F.col("outcome") == CANDIDATE
@@ -186,10 +215,15 @@ def classify_leads(feed: DataFrame, keys: LeadKeySets, hot: dict[str, list] | No
                    file_rank: Column | None = None) -> DataFrame:
     """The classification, one row per distinct feed row.
 
+    ``hot`` maps key columns to their hot values; by default the raw feed is
+    scanned once for the columns whose lookup is too large to broadcast.
+
     The checked frame is written once before survivors are picked: the
     survivor aggregate and the join back both read it, so the feed scan,
     the copy collapse and the four key joins run only once.
     """
+    if hot is None:
+        hot = lead_hot_keys(feed, keys.shuffled_lookups())
     rows = screen_leads(feed)
     rows = check_keys(rows, keys, hot)
     rows = stage(split_existing(rows, keys, hot), "lead-checked")
@@ -300,11 +334,12 @@ def load_key_snapshots(spark: SparkSession, snapshot_dir: str, parties, product_
                        clock: Clock = DEFAULT_CLOCK, refresh: bool = False) -> LeadKeySets:
     """Key sets from snapshots under ``snapshot_dir``, written on first use."""
     d = snapshot_dir.rstrip("/")
-    return LeadKeySets(
+    snaps = [
         lookup_snapshot(spark, f"{d}/party_keys", lambda: party_keys(parties, clock), refresh),
         lookup_snapshot(spark, f"{d}/product_group_keys", lambda: product_group_keys(product_groups), refresh),
         lookup_snapshot(spark, f"{d}/existing_lead_keys", lambda: existing_lead_keys(existing_leads, clock), refresh),
-    )
+    ]
+    return LeadKeySets(*[KeySet(s, s.count()) for s in snaps])
 
 
 def run_lead_import(
@@ -335,8 +370,7 @@ def run_lead_import(
     out = out_dir.rstrip("/")
     keys = load_key_snapshots(spark, snapshot_dir or f"{out}/snapshots", parties, product_groups,
                               existing_leads, clock, refresh_snapshots)
-    hot = lead_hot_keys(feed)
-    numbered = number_inserts(classify_leads(feed, keys, hot), start=start_id)
+    numbered = number_inserts(classify_leads(feed, keys), start=start_id)
     rows = expand_copies(numbered)
     paths = {
         "format_quarantine": f"{out}/quarantine/format",

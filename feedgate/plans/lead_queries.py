@@ -38,14 +38,14 @@ from feedgate.plans.lead_import import (
     split_existing,
 )
 from feedgate.sources.staging import new_path
-from feedgate.sources.tables import read_table
+from feedgate.sources.tables import read_feed, read_table
 
 REJECT_REASONS = ("malformed", "missing_required", "missing_product", "unknown_customer",
                   "unknown_contact", "unknown_product", "duplicate")
 
 
 def _tables(spark: SparkSession, base: str):
-    return (read_table(spark, base, "lead_feed"), read_table(spark, base, "parties"),
+    return (read_feed(spark, base, "lead_feed"), read_table(spark, base, "parties"),
             read_table(spark, base, "product_groups"), read_table(spark, base, "existing_leads"))
 
 
@@ -53,10 +53,15 @@ def _keys(parties, product_groups, existing) -> LeadKeySets:
     return LeadKeySets.from_tables(parties, product_groups, existing, DEFAULT_CLOCK)
 
 
+def _hot(spark: SparkSession, base: str, keys: LeadKeySets) -> dict[str, list]:
+    """Hot values of the key columns whose lookup needs a shuffle join."""
+    return lead_hot_keys(read_table(spark, base, "lead_feed"), keys.shuffled_lookups())
+
+
 def _checked(spark: SparkSession, base: str):
     feed, parties, groups, existing = _tables(spark, base)
-    hot = lead_hot_keys(feed)
     keys = _keys(parties, groups, existing)
+    hot = _hot(spark, base, keys)
     return check_keys(screen_leads(feed), keys, hot), keys, hot
 
 
@@ -67,8 +72,8 @@ def _split(spark, base):
 
 def _classified(spark, base):
     feed, parties, groups, existing = _tables(spark, base)
-    hot = lead_hot_keys(feed)
-    return classify_leads(feed, _keys(parties, groups, existing), hot)
+    keys = _keys(parties, groups, existing)
+    return classify_leads(feed, keys, _hot(spark, base, keys))
 
 
 def _numbered(spark, base):
@@ -227,7 +232,8 @@ def lookup_window_misses(spark, base):
     failing = rows.filter(F.col("fk_reason").isin("unknown_customer", "unknown_contact"))
     key = F.when(F.col("fk_reason") == "unknown_customer", F.col("customerId")).otherwise(F.col("primaryContactId"))
     hot_keys = sorted(set(hot.get("customerId", [])) | set(hot.get("primaryContactId", [])))
-    joined = lookup_join(failing, key, parties, "party_id", hot=hot_keys, spread=["feed_file", "line_no"])
+    joined = lookup_join(failing, key, parties, "party_id", hot=hot_keys, spread=["feed_file", "line_no"],
+                         max_rows=parties.count())
     return _rows(joined.filter(F.col("__rk").isNotNull())).select(
         "feed_file", "line_no", F.col("fk_reason").alias("outcome"),
         F.col("__rk").alias("party_id"), "status", "creation_date")
@@ -315,7 +321,8 @@ def leads_upsert_merge(spark, base):
     from feedgate.plans.upsert import merge_leads
 
     feed, parties, groups, existing = _tables(spark, base)
-    numbered = number_inserts(classify_leads(feed, _keys(parties, groups, existing), lead_hot_keys(feed)))
+    keys = _keys(parties, groups, existing)
+    numbered = number_inserts(classify_leads(feed, keys, _hot(spark, base, keys)))
     merged = merge_leads(existing, numbered, DEFAULT_CLOCK)
     path = new_path(spark, "leads-merged")
     merged.write.parquet(path)
@@ -327,7 +334,8 @@ def lead_import_incremental(spark, base):
     inserted by earlier files and de-duplicates within itself."""
     feed, parties, groups, existing = _tables(spark, base)
     rank = F.struct(F.col("received_at"), F.col("feed_file"))
-    classified = classify_leads(feed, _keys(parties, groups, existing), lead_hot_keys(feed), file_rank=rank)
+    keys = _keys(parties, groups, existing)
+    classified = classify_leads(feed, keys, _hot(spark, base, keys), file_rank=rank)
     return outcome_rows(number_inserts(classified))
 
 

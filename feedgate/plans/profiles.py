@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgate.functions.typing import LEAD_FEED, MALFORMED, is_bad_integer, parse_integer, type_feed
-from feedgate.operators.lookup import find_hot_keys, flag_member
+from feedgate.operators.lookup import KeySet, find_hot_keys, flag_member
 from feedgate.sources.tables import read_table
 
 ACCEPTANCE_FIELDS = ("leadNumber", "customerId", "primaryContactId", "leadName", "PartyUsageCode", "productGroupId")
@@ -112,9 +112,10 @@ def existing_lead_orphan_parties(spark, base):
         F.struct(F.lit("customer").alias("role"), F.col("customer_id").alias("party_id")),
         F.struct(F.lit("contact").alias("role"), F.col("primary_contact_id").alias("party_id")),
     )).alias("r")).select("lead_id", "r.role", "r.party_id").filter(F.col("party_id").isNotNull())
-    hot = find_hot_keys(roles, {"party_id": F.col("party_id")})["party_id"]
-    parties = read_table(spark, base, "parties").select("party_id")
-    flagged = flag_member(roles, F.col("party_id"), parties, "__known", hot=hot, spread=["lead_id", "role"])
+    parties = read_table(spark, base, "parties")
+    keys = KeySet(parties.select("party_id"), parties.count())
+    hot = [] if keys.broadcastable() else find_hot_keys(roles, {"party_id": F.col("party_id")})["party_id"]
+    flagged = flag_member(roles, F.col("party_id"), keys, "__known", hot=hot, spread=["lead_id", "role"])
     return flagged.filter(~F.col("__known")).select("lead_id", "role", "party_id")
 
 
@@ -123,9 +124,10 @@ def key_type_alignment(spark, base):
     feed = read_table(spark, base, "lead_feed").select("feed_file", "line_no", "customerId")
     rows = feed.groupBy("feed_file", "line_no", "customerId").agg(F.count(F.lit(1)).alias("copies"))
     rows = rows.withColumn("customer_key", parse_integer("customerId", "long"))
-    hot = find_hot_keys(feed, {"k": parse_integer("customerId", "long")})["k"]
-    parties = read_table(spark, base, "parties").select("party_id")
-    flagged = flag_member(rows, F.col("customer_key"), parties, "matched", hot=hot, spread=["feed_file", "line_no"])
+    parties = read_table(spark, base, "parties")
+    keys = KeySet(parties.select("party_id"), parties.count())
+    hot = [] if keys.broadcastable() else find_hot_keys(feed, {"k": parse_integer("customerId", "long")})["k"]
+    flagged = flag_member(rows, F.col("customer_key"), keys, "matched", hot=hot, spread=["feed_file", "line_no"])
     return (flagged.withColumn("__c", F.explode(F.sequence(F.lit(1), F.col("copies"))))
             .select("feed_file", "line_no", "customerId", "customer_key", "matched"))
 

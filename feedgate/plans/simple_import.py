@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 
 from feedgate.config import DEFAULT_CLOCK, SIMPLE_IMPORT_AUDIT, Audit, Clock
 from feedgate.functions.typing import MALFORMED, SIMPLE_LEAD_FEED, raw_text, type_feed
-from feedgate.operators.lookup import find_hot_keys, flag_member
+from feedgate.operators.lookup import KeySet, find_hot_keys, flag_member
 from feedgate.operators.numbering import number_rows
 from feedgate.operators.report import outcome_counts
 from feedgate.operators.sinks import csv_sink_append, csv_sink_overwrite
 from feedgate.plans.lookups import party_keys
 from feedgate.sources.staging import new_path
-from feedgate.sources.tables import read_table
+from feedgate.sources.tables import read_feed, read_table
 from feedgate.functions.typing import parse_integer
 
 SIMPLE_OUTCOMES = ("malformed", "missing_lead_number", "unknown_customer", "loaded")
@@ -30,13 +30,14 @@ LOCATION = ["feed_file", "line_no"]
 def classify_simple(feed: DataFrame, parties: DataFrame, clock: Clock = DEFAULT_CLOCK) -> DataFrame:
     """One row per distinct row of the eight fields, with ``copies`` and ``outcome``."""
     cols = ["feed_file", "line_no", "received_at", *SIMPLE_LEAD_FEED.names]
-    hot = find_hot_keys(feed, {"customerId": parse_integer("customerId", "long")})
+    keys = KeySet(party_keys(parties, clock), parties.count())
+    hot = {} if keys.broadcastable() else find_hot_keys(feed, {"customerId": parse_integer("customerId", "long")})
     rows = feed.select(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
     rows = type_feed(rows, SIMPLE_LEAD_FEED)
     early = F.when(F.col(MALFORMED), "malformed").when(F.col("leadNumber").isNull(), "missing_lead_number")
     rows = rows.withColumn("early", early)
-    rows = flag_member(rows, F.when(F.col("early").isNull(), F.col("customerId")), party_keys(parties, clock),
-                       "customer_ok", hot=hot["customerId"], spread=LOCATION)
+    rows = flag_member(rows, F.when(F.col("early").isNull(), F.col("customerId")), keys,
+                       "customer_ok", hot=hot.get("customerId"), spread=LOCATION)
     outcome = F.coalesce(F.col("early"),
                          F.when(F.col("customer_ok"), "loaded").otherwise("unknown_customer"))
     return rows.withColumn("outcome", outcome)
@@ -93,7 +94,7 @@ def run_simple_import(spark: SparkSession, feed: DataFrame, parties: DataFrame,
 
 
 def _inputs(spark, base):
-    return read_table(spark, base, "lead_feed"), read_table(spark, base, "parties")
+    return read_feed(spark, base, "lead_feed"), read_table(spark, base, "parties")
 
 
 def simple_lead_import(spark: SparkSession, base: str) -> DataFrame:

@@ -16,3 +16,10 @@ def table_path(base_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
+
+
+def read_feed(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """A feed table, spread over the cores when it is too small to split."""
+    from feedgate.operators.partitioning import spread_small_input
+
+    return spread_small_input(read_table(spark, base_dir, name))

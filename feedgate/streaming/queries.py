@@ -17,7 +17,7 @@ from feedgate.functions.typing import LEAD_FEED, MALFORMED, raw_text, type_feed
 from feedgate.operators.lookup import find_hot_keys, flag_member
 from feedgate.plans.lead_import import early_outcome, run_lead_import
 from feedgate.sources.staging import new_path, path_exists
-from feedgate.sources.tables import read_table
+from feedgate.sources.tables import read_feed, read_table
 from feedgate.streaming.notices import (
     decode_notices,
     dedup_notices,
@@ -189,7 +189,7 @@ def notice_triggered_import(spark, base, out_dir: str | None = None):
     imported_path = f"{out}/imported"
     if path_exists_any(spark, imported_path):
         files = files.join(spark.read.parquet(imported_path), "feed_file", "left_anti")
-    feed = read_table(spark, base, "lead_feed")
+    feed = read_feed(spark, base, "lead_feed")
     hot = find_hot_keys(feed, {"feed_file": F.col("feed_file")})["feed_file"]
     selected = flag_member(feed, F.col("feed_file"), files, "__announced", hot=hot,
                            spread=["feed_file", "line_no"]).filter(F.col("__announced")).drop("__announced")

@@ -157,3 +157,19 @@ def test_file_order_mode_inserts_in_first_file(spark):
     out = outcome_rows(number_inserts(classify_leads(feed, key_sets(spark), file_rank=rank)))
     got = sorted((r.feed_file, r.line_no, r.outcome, r.lead_id) for r in out.collect())
     assert got == [("b.csv", 2, "insert", 1), ("b.csv", 3, "duplicate", None), ("c.csv", 2, "update", None)]
+
+
+def test_shuffle_path_with_salting_equals_broadcast_path(spark, data_dir, monkeypatch):
+    from feedgate.operators import lookup
+    from feedgate.plans import lead_queries
+
+    base = os.path.join(data_dir, "odd")
+    want = sorted(tuple(r) for r in lead_queries.lead_import_incremental(spark, base).collect())
+    monkeypatch.setattr(lookup, "DEFAULT_BROADCAST_KEYS", 0)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got_df = lead_queries.lead_import_incremental(spark, base)
+        got = sorted(tuple(r) for r in got_df.collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert got == want
