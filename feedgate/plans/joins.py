@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from feedgate.config import DEFAULT_CLOCK
 from feedgate.functions.typing import MALFORMED, SIMPLE_LEAD_FEED, type_feed
 from feedgate.plans.lookups import party_keys
+from feedgate.operators.lookup import DEFAULT_BROADCAST_KEYS, find_hot_keys, lookup_join
 from feedgate.sources.tables import read_feed, read_table
 
 # The ten spellings Spark accepts for the join types used here.
@@ -29,12 +30,49 @@ def _sides(spark: SparkSession, base: str):
     return left, right
 
 
+def _left_matched(left: DataFrame, right: DataFrame, n_parties: int) -> DataFrame:
+    """Every left row with its matching party key or null (party keys are
+    unique, so each row matches at most once). Hot customers are salted when
+    the key set is too large to broadcast."""
+    small = n_parties <= DEFAULT_BROADCAST_KEYS
+    hot = [] if small else find_hot_keys(left, {"c": F.col("customerId")})["c"]
+    joined = lookup_join(left, F.col("customerId"), right.withColumn("party_id_", F.col("party_id")),
+                         "party_id", hot=hot, spread=["feed_file", "line_no"], max_rows=n_parties)
+    return joined.select("feed_file", "line_no", "leadNumber", "customerId", F.col("party_id_").alias("party_id"))
+
+
+def _unmatched_right(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Party keys no left row names; left keys are de-duplicated first
+    (map-side), so a hot customer is one row before the shuffle."""
+    named = left.select(F.col("customerId").alias("party_id")).filter(F.col("party_id").isNotNull()).distinct()
+    return right.join(named, "party_id", "left_anti").select(
+        F.lit(None).cast("string").alias("feed_file"), F.lit(None).cast("bigint").alias("line_no"),
+        F.lit(None).cast("string").alias("leadNumber"), F.lit(None).cast("bigint").alias("customerId"),
+        "party_id")
+
+
 def feed_party_join(spark: SparkSession, base: str, how: str) -> DataFrame:
+    """The customer join under ``how`` (inner, left, right or full).
+
+    Party keys are unique and never null, so null-safe equality is plain
+    equality, and right and full joins are the skew-safe left join plus the
+    party keys no feed row names. No join sends one customer's rows to a
+    single task.
+    """
     left, right = _sides(spark, base)
-    joined = left.join(right, left["customerId"].eqNullSafe(right["party_id"]), how)
-    if how in ("left_semi", "left_anti"):
-        return joined
-    return joined.select("feed_file", "line_no", "leadNumber", "customerId", "party_id")
+    n_parties = read_table(spark, base, "parties").count()
+    matched = _left_matched(left, right, n_parties)
+    if how == "left":
+        return matched
+    inner = matched.filter(F.col("party_id").isNotNull())
+    if how == "inner":
+        return inner
+    rest = _unmatched_right(left, right)
+    if how == "right":
+        return inner.unionByName(rest)
+    if how == "full":
+        return matched.unionByName(rest)
+    raise ValueError(how)
 
 
 def feed_party_inner_join(spark, base):
@@ -56,15 +94,26 @@ def feed_party_full_join(spark, base):
 def join_type_sweep(spark, base):
     """Rows produced by the customer join under each join-type spelling.
 
-    Spellings that mean the same join share one count; the five distinct
-    joins are counted in one job each and reported under every spelling.
+    Party keys are unique, so every count follows from three numbers: left
+    rows, left rows with a match, and party keys no left row names. Those
+    come from the skew-safe left join and one anti join, in one job.
     """
     left, right = _sides(spark, base)
-    on = left["customerId"].eqNullSafe(right["party_id"])
-    spark_ = left.sparkSession
-    canonical = {"inner": "inner", "outer": "full", "full": "full", "full_outer": "full",
-                 "left": "left", "left_outer": "left", "right": "right", "right_outer": "right",
-                 "left_semi": "left_semi", "left_anti": "left_anti"}
-    counts = {how: left.join(right, on, how).count() for how in sorted(set(canonical.values()))}
-    rows = [(t, counts[canonical[t]]) for t in JOIN_TYPES]
-    return spark_.createDataFrame(rows, "join_type string, n_rows bigint")
+    n_parties = read_table(spark, base, "parties").count()
+    m = _left_matched(left, right, n_parties).agg(
+        F.count(F.lit(1)).alias("n_left"), F.count("party_id").alias("n_inner"))
+    u = _unmatched_right(left, right).agg(F.count(F.lit(1)).alias("n_unmatched_right"))
+    both = m.unionByName(
+        u.select(F.lit(0).cast("bigint").alias("n_left"), F.lit(0).cast("bigint").alias("n_inner"),
+                 F.col("n_unmatched_right")), allowMissingColumns=True)
+    tot = both.agg(F.sum("n_left").alias("l"), F.sum("n_inner").alias("i"),
+                   F.sum(F.coalesce("n_unmatched_right", F.lit(0))).alias("u"))
+    counts = {
+        "inner": F.col("i"), "outer": F.col("l") + F.col("u"), "full": F.col("l") + F.col("u"),
+        "full_outer": F.col("l") + F.col("u"), "left": F.col("l"), "left_outer": F.col("l"),
+        "right": F.col("i") + F.col("u"), "right_outer": F.col("i") + F.col("u"),
+        "left_semi": F.col("i"), "left_anti": F.col("l") - F.col("i"),
+    }
+    pairs = F.array(*[F.struct(F.lit(t).alias("join_type"), counts[t].cast("bigint").alias("n_rows"))
+                      for t in JOIN_TYPES])
+    return tot.select(F.explode(pairs).alias("p")).select("p.join_type", "p.n_rows")

@@ -35,6 +35,7 @@ from feedgate.functions.ordering import nulls_last_struct
 from feedgate.functions.typing import LEAD_FEED, MALFORMED, corrupt_record_text, parse_integer, raw_text, type_feed
 from feedgate.operators.lookup import KeySet, find_hot_keys, flag_member, lookup_join
 from feedgate.operators.numbering import number_rows
+from feedgate.operators.partitioning import explode_copies
 from feedgate.operators.report import outcome_counts
 from feedgate.operators.sinks import csv_sink_append, csv_sink_overwrite
 from feedgate.plans.lookups import existing_lead_keys, party_keys, product_group_keys
@@ -230,10 +231,14 @@ def classify_leads(feed: DataFrame, keys: LeadKeySets, hot: dict[str, list] | No
     return pick_survivors(rows, hot, file_rank)
 
 
-def expand_copies(rows: DataFrame) -> DataFrame:
+def expand_copies(rows: DataFrame, staged: bool = False) -> DataFrame:
     """Back to one row per feed row. The first copy of a survivor is the
-    insert; its other copies, and every other candidate, are duplicates."""
-    out = rows.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col(COPIES))))
+    insert; its other copies, and every other candidate, are duplicates.
+    For a ``staged`` frame, huge groups of copies are expanded by many tasks."""
+    if staged:
+        out = explode_copies(rows, COPIES)
+    else:
+        out = rows.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col(COPIES))))
     is_insert = (F.col("outcome") == CANDIDATE) & F.col("is_survivor") & (F.col("__copy") == 1)
     if "lead_id" in rows.columns:
         out = out.withColumn("lead_id", F.when(is_insert, F.col("lead_id")))
@@ -245,6 +250,21 @@ def expand_copies(rows: DataFrame) -> DataFrame:
     return out.drop("__copy")
 
 
+def outcome_weights(rows: DataFrame) -> DataFrame:
+    """Per distinct row, its final outcomes with the number of feed rows each,
+    without expanding copies: a survivor is one insert and copies - 1
+    duplicates; any other candidate is copies duplicates."""
+    cand = F.col("outcome") == CANDIDATE
+    surv = F.col("is_survivor").cast("bigint")
+    pairs = F.when(cand, F.array(
+        F.struct(F.lit("insert").alias("o"), surv.alias("w")),
+        F.struct(F.lit("duplicate").alias("o"), (F.col(COPIES) - surv).alias("w")),
+    )).otherwise(F.array(F.struct(F.col("outcome").alias("o"), F.col(COPIES).cast("bigint").alias("w"))))
+    return (rows.withColumn("__p", F.explode(pairs))
+            .select("*", F.col("__p.o").alias("final_outcome"), F.col("__p.w").alias("n_rows"))
+            .drop("__p").filter(F.col("n_rows") > 0))
+
+
 def number_inserts(classified: DataFrame, start: int = 1) -> DataFrame:
     """Stage the classification once and give each survivor its ``lead_id``:
     ``start`` onwards in (file order, lead number) order."""
@@ -259,7 +279,7 @@ def number_inserts(classified: DataFrame, start: int = 1) -> DataFrame:
 
 def lead_report(classified: DataFrame) -> DataFrame:
     """Feed rows per outcome, all nine present."""
-    return outcome_counts(expand_copies(classified), LEAD_OUTCOMES)
+    return outcome_counts(outcome_weights(classified), LEAD_OUTCOMES, "final_outcome", weight=F.col("n_rows"))
 
 
 def lead_rows(inserts: DataFrame, audit: Audit = FULL_IMPORT_AUDIT) -> DataFrame:
@@ -311,7 +331,7 @@ def quarantine_rows(rows: DataFrame, with_corrupt_record: bool = False) -> DataF
 
 def outcome_rows(numbered: DataFrame) -> DataFrame:
     """One row per feed row: location, lead number, outcome and lead_id."""
-    return expand_copies(numbered).select("feed_file", "line_no", "leadNumber", "outcome", "lead_id")
+    return expand_copies(numbered, staged=True).select("feed_file", "line_no", "leadNumber", "outcome", "lead_id")
 
 
 def parquet_target(base: str):
@@ -371,7 +391,7 @@ def run_lead_import(
     keys = load_key_snapshots(spark, snapshot_dir or f"{out}/snapshots", parties, product_groups,
                               existing_leads, clock, refresh_snapshots)
     numbered = number_inserts(classify_leads(feed, keys), start=start_id)
-    rows = expand_copies(numbered)
+    rows = expand_copies(numbered, staged=True)
     paths = {
         "format_quarantine": f"{out}/quarantine/format",
         "invalid_quarantine": f"{out}/quarantine/invalid",
@@ -392,7 +412,7 @@ def run_lead_import(
         writer(lead_rows(inserts, audit), "leads")
         writer(lead_resource_rows(inserts, audit), "lead_resources")
         writer(lead_item_rows(inserts, audit), "lead_items")
-    report = outcome_counts(rows, LEAD_OUTCOMES)
+    report = lead_report(numbered)
     report.write.mode("overwrite").parquet(paths["report"])
     return LeadImportResult(
         outcomes=rows.select("feed_file", "line_no", "leadNumber", "outcome", "lead_id"),

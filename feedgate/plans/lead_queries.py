@@ -31,6 +31,7 @@ from feedgate.plans.lead_import import (
     lead_rows,
     number_inserts,
     outcome_rows,
+    outcome_weights,
     pick_survivors,
     quarantine_rows,
     run_lead_import,
@@ -99,8 +100,9 @@ def lead_import_report(spark, base):
 
 def import_report_by_file(spark, base):
     """Outcome counts per source file, classified once over the whole feed."""
-    rows = expand_copies(_classified(spark, base))
-    return rows.groupBy("feed_file", "outcome").agg(F.count(F.lit(1)).alias("n"))
+    rows = outcome_weights(_classified(spark, base))
+    return rows.groupBy("feed_file", F.col("final_outcome").alias("outcome")).agg(
+        F.sum("n_rows").cast("bigint").alias("n"))
 
 
 def lead_targets_leads(spark, base):
@@ -298,7 +300,10 @@ def customer_lead_summary(spark, base):
 
 def reject_sample(spark, base):
     """The first 20 rows of each reject reason by file and line."""
-    rows = expand_copies(_classified(spark, base)).filter(F.col("outcome").isin(*REJECT_REASONS))
+    # a row needs at most 20 of its copies to fill its reason's sample
+    weighted = outcome_weights(_classified(spark, base)).filter(F.col("final_outcome").isin(*REJECT_REASONS))
+    rows = (weighted.withColumn("__c", F.explode(F.sequence(F.lit(1), F.least(F.col("n_rows"), F.lit(20)))))
+            .withColumn("outcome", F.col("final_outcome")))
     picked = first_rows_per_group(rows, "outcome", [F.col("feed_file").asc(), F.col("line_no").asc()], 20)
     return picked.select(F.col("outcome").alias("reason"), F.col("rank").cast("int"),
                          "feed_file", "line_no", "leadNumber")

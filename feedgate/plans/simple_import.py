@@ -16,6 +16,7 @@ from feedgate.config import DEFAULT_CLOCK, SIMPLE_IMPORT_AUDIT, Audit, Clock
 from feedgate.functions.typing import MALFORMED, SIMPLE_LEAD_FEED, raw_text, type_feed
 from feedgate.operators.lookup import KeySet, find_hot_keys, flag_member
 from feedgate.operators.numbering import number_rows
+from feedgate.operators.partitioning import explode_copies
 from feedgate.operators.report import outcome_counts
 from feedgate.operators.sinks import csv_sink_append, csv_sink_overwrite
 from feedgate.plans.lookups import party_keys
@@ -43,11 +44,14 @@ def classify_simple(feed: DataFrame, parties: DataFrame, clock: Clock = DEFAULT_
     return rows.withColumn("outcome", outcome)
 
 
-def expand(rows: DataFrame) -> DataFrame:
+def expand(rows: DataFrame, staged: bool = False) -> DataFrame:
     """One row per feed row; copies of a numbered row take consecutive ids."""
-    out = rows.withColumn("__copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
+    if staged:
+        out = explode_copies(rows, "copies")
+    else:
+        out = rows.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
     if "LEAD_ID" in rows.columns:
-        out = out.withColumn("LEAD_ID", F.col("LEAD_ID") + F.col("__copy"))
+        out = out.withColumn("LEAD_ID", F.col("LEAD_ID") + F.col("__copy") - 1)
     return out.drop("__copy")
 
 
@@ -59,7 +63,7 @@ def number_loaded(rows: DataFrame, start: int = 1) -> DataFrame:
 
 
 def simple_lead_rows(numbered: DataFrame, audit: Audit = SIMPLE_IMPORT_AUDIT) -> DataFrame:
-    return expand(numbered).select(
+    return expand(numbered, staged=True).select(
         F.col("leadNumber").alias("LEAD_NUMBER"),
         F.col("customerId").alias("CUSTOMER_ID"),
         F.col("primaryContactId").alias("PRIMARY_CONTACT_ID"),
@@ -79,7 +83,7 @@ def run_simple_import(spark: SparkSession, feed: DataFrame, parties: DataFrame,
     from feedgate.sources.staging import stage
 
     rows = stage(rows, "simple-classified")
-    per_row = expand(rows)
+    per_row = expand(rows, staged=True)
     q = lambda o: per_row.filter(F.col("outcome") == o).select(
         *LOCATION, *raw_text(SIMPLE_LEAD_FEED), F.col("outcome").alias("reason"))
     csv_sink_overwrite(q("malformed"), f"{out}/quarantine/format")

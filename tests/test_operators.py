@@ -69,3 +69,13 @@ def test_first_rows_per_group_against_brute_force(spark):
         sel = sorted([(f, l) for gg, f, l in rows if gg == g])[:5]
         want += [(g, i + 1, f, l) for i, (f, l) in enumerate(sel)]
     assert got == sorted(want)
+
+
+def test_explode_copies_spreads_huge_groups(spark):
+    from feedgate.operators.partitioning import explode_copies
+
+    df = spark.createDataFrame([("a", 7), ("b", 1), ("c", 3)], "k string, copies bigint")
+    for chunk in (2, 100):
+        got = sorted((r.k, r.__copy) for r in explode_copies(df, "copies", chunk=chunk).collect())
+        want = sorted([("a", i) for i in range(1, 8)] + [("b", 1)] + [("c", i) for i in range(1, 4)])
+        assert got == want
