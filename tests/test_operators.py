@@ -76,6 +76,6 @@ def test_explode_copies_spreads_huge_groups(spark):
 
     df = spark.createDataFrame([("a", 7), ("b", 1), ("c", 3)], "k string, copies bigint")
     for chunk in (2, 100):
-        got = sorted((r.k, r.__copy) for r in explode_copies(df, "copies", chunk=chunk).collect())
+        got = sorted((r["k"], r["__copy"]) for r in explode_copies(df, "copies", chunk=chunk).collect())
         want = sorted([("a", i) for i in range(1, 8)] + [("b", 1)] + [("c", i) for i in range(1, 4)])
         assert got == want
