@@ -394,3 +394,44 @@ def target_load_retry(spark, base):
              .withColumn("target", F.lit(t)) for t in ("leads", "lead_resources", "lead_items")]
     res = parts[0].unionByName(parts[1]).unionByName(parts[2])
     return res.select("target", "n_rows", "n_leads")
+
+
+REJECTED = ("malformed", "missing_required", "unknown_customer", "unknown_contact", "unknown_product")
+
+
+def feed_file_quality(spark, base):
+    """Per lead file: rows, rows refused, rows inserted, the refused share and
+    the most frequent refusal reason (ties to the least name) - which source
+    files send bad data."""
+    w = outcome_weights(_classified(spark, base))
+    per = w.groupBy("feed_file", "final_outcome").agg(F.sum("n_rows").alias("n"))
+    refused = F.col("final_outcome").isin(*REJECTED)
+    out = per.groupBy("feed_file").agg(
+        F.sum("n").cast("bigint").alias("n_rows"),
+        F.sum(F.when(refused, F.col("n")).otherwise(0)).cast("bigint").alias("n_refused"),
+        F.sum(F.when(F.col("final_outcome") == "insert", F.col("n")).otherwise(0)).cast("bigint").alias("n_inserted"),
+        F.min(F.when(refused, F.struct((-F.col("n")).alias("neg"), F.col("final_outcome").alias("r")))).alias("top"),
+    )
+    return out.select("feed_file", "n_rows", "n_refused", "n_inserted",
+                      (F.col("n_refused") / F.col("n_rows")).cast("double").alias("refused_share"),
+                      F.col("top.r").alias("top_reason"))
+
+
+def update_conflicts(spark, base):
+    """Lead numbers whose update rows disagree: more than one distinct version
+    of the fields an update writes. The merge applies the least row; these
+    are the numbers an operator should review."""
+    from feedgate.plans.upsert import UPDATED
+
+    rows, _ = _split(spark, base)
+    upd = rows.filter(F.col("outcome") == "update")
+    version = F.struct(*[F.col(src) for _, src in UPDATED])
+    from feedgate.plans.lead_import import survivor_order
+
+    return (upd.groupBy("leadNumber")
+            .agg(F.sum(COPIES).cast("bigint").alias("n_update_rows"),
+                 F.count_distinct(version).alias("n_versions"),
+                 F.min(survivor_order(F.lit(0))).alias("w"))
+            .filter(F.col("n_versions") >= 2)
+            .select("leadNumber", "n_update_rows", "n_versions",
+                    F.col("w.f").alias("winning_file"), F.col("w.l").alias("winning_line")))
