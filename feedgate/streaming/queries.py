@@ -89,50 +89,42 @@ def notice_dedup_stream(spark, base, out_dir: str | None = None):
     return spark.read.parquet(f"{out}/records")
 
 
-def _complete_result(spark, stream: DataFrame, out: str) -> DataFrame:
+def _latest_versions(spark, stream: DataFrame, out: str, keys: list[str], empty: DataFrame) -> DataFrame:
+    """Run a streaming aggregation in update mode and return its current result.
+
+    Each micro-batch writes only the groups it changed to
+    ``versions/batch=<id>`` (a replayed batch rewrites its own folder); the
+    current value of a group is its version from the latest batch. The
+    read-back is one partially aggregated ``max`` per group.
+    """
     versions = f"{out}/versions"
-    last: dict[str, int] = {}
 
     def handler(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{versions}/v={batch_id:012d}")
-        last["id"] = batch_id
-
-    drain_with(stream, handler, f"{out}/checkpoint", output_mode="complete")
-    if "id" not in last:
-        found = sorted(p for p in _list(spark, versions) if p.startswith("v="))
-        if not found:
-            return None
-        return spark.read.parquet(f"{versions}/{found[-1]}")
-    return spark.read.parquet(f"{versions}/v={last['id']:012d}")
-
+        df.write.mode("overwrite").parquet(f"{versions}/batch={batch_id}")
 
-def _list(spark, path):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return []
-    return [s.getPath().getName() for s in fs.listStatus(p)]
+    drain_with(stream, handler, f"{out}/checkpoint", output_mode="update")
+    if not path_exists_any(spark, versions):
+        return empty
+    v = spark.read.parquet(versions)
+    values = [c for c in empty.columns if c not in keys]
+    latest = v.groupBy(*keys).agg(F.max(F.struct(F.col("batch"), *[F.col(c) for c in values])).alias("m"))
+    return latest.select(*keys, *[F.col(f"m.{c}").alias(c) for c in values]).select(*empty.columns)
 
 
 def notice_window_counts(spark, base, out_dir: str | None = None):
     """Hourly event counts per job and event over distinct decoded records."""
     out = out_dir or new_path(spark, "notice-windows")
     stream = hourly_event_counts(decode_notices(dedup_notices(_notices(spark, base))))
-    res = _complete_result(spark, stream, out)
-    if res is None:
-        return hourly_event_counts(decode_notices(read_table(spark, base, "import_notices").limit(0)))
-    return res
+    empty = hourly_event_counts(decode_notices(read_table(spark, base, "import_notices").limit(0)))
+    return _latest_versions(spark, stream, out, ["window_start", "job", "event"], empty)
 
 
 def notice_latest_status(spark, base, out_dir: str | None = None):
     """Latest status and event count of each feed file from the stream."""
     out = out_dir or new_path(spark, "notice-latest")
     stream = latest_feed_status(decode_notices(dedup_notices(_notices(spark, base))))
-    res = _complete_result(spark, stream, out)
-    if res is None:
-        return latest_feed_status(decode_notices(read_table(spark, base, "import_notices").limit(0)))
-    return res
+    empty = latest_feed_status(decode_notices(read_table(spark, base, "import_notices").limit(0)))
+    return _latest_versions(spark, stream, out, ["feed"], empty)
 
 
 def notice_offset_gaps(spark, base):

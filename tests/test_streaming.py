@@ -67,3 +67,27 @@ def test_strict_json_object_check(spark):
         .withColumn("timestampType", F.lit(0))
     reasons = {r.offset: r.reason for r in quarantine_notices(df).collect()}
     assert reasons == {2: "bad_json", 3: "bad_json", 4: "bad_json", 5: "bad_json", 6: "bad_json", 7: "null_value"}
+
+
+def test_update_mode_aggregates_survive_restarts(spark, notices, tmp_path):
+    from feedgate.streaming.notices import hourly_event_counts, latest_feed_status
+    from feedgate.streaming.queries import _latest_versions
+
+    src = str(tmp_path / "src")
+    staged = _split_into_files(notices, str(tmp_path / "staged"))
+    os.makedirs(src)
+    empty_w = hourly_event_counts(decode_notices(notices.limit(0)))
+    empty_l = latest_feed_status(decode_notices(notices.limit(0)))
+    for i, part in enumerate(staged):
+        for f in os.listdir(part):
+            if f.endswith(".parquet"):
+                os.link(os.path.join(part, f), os.path.join(src, f"b{i}-{f}"))
+        stream = dedup_notices(file_notice_stream(spark, src, max_files_per_trigger=1))
+        w = _latest_versions(spark, hourly_event_counts(decode_notices(stream)), str(tmp_path / "w"),
+                             ["window_start", "job", "event"], empty_w)
+        stream = dedup_notices(file_notice_stream(spark, src, max_files_per_trigger=1))
+        l = _latest_versions(spark, latest_feed_status(decode_notices(stream)), str(tmp_path / "l"), ["feed"], empty_l)
+    batch_w = hourly_event_counts(decode_notices(dedup_notices(notices)))
+    batch_l = latest_feed_status(decode_notices(dedup_notices(notices)))
+    assert sorted(map(tuple, w.collect()), key=repr) == sorted(map(tuple, batch_w.collect()), key=repr)
+    assert sorted(map(tuple, l.collect()), key=repr) == sorted(map(tuple, batch_l.collect()), key=repr)
