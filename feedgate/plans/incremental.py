@@ -33,18 +33,12 @@ from feedgate.plans.lead_import import (
     outcome_rows,
 )
 from feedgate.plans.lookups import existing_lead_keys, party_keys, product_group_keys
-from feedgate.sources.staging import path_exists
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+from feedgate.sources.staging import path_exists, write_completed
 
 
 def committed_batches(spark: SparkSession, state_dir: str) -> DataFrame | None:
     path = f"{state_dir}/progress"
-    return spark.read.parquet(path) if _exists(spark, path) else None
+    return spark.read.parquet(path) if path_exists(spark, path) else None
 
 
 def read_committed(spark: SparkSession, state_dir: str, what: str) -> DataFrame | None:
@@ -73,7 +67,7 @@ def run_incremental_import(
     state = state_dir.rstrip("/")
     files = feed.groupBy("feed_file").agg(F.min("received_at").alias("received_at"))
     order_path = f"{state}/file_order"
-    if not path_exists(spark, order_path):
+    if not write_completed(spark, order_path):
         ranked = number_rows(files, [F.col("received_at").asc(), F.col("feed_file").asc()], "file_seq")
         ranked.write.mode("overwrite").parquet(order_path)
     ranked = spark.read.parquet(order_path)

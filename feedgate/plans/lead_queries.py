@@ -12,10 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedgate.config import DEFAULT_CLOCK, instant
-from feedgate.functions.ordering import nulls_last_struct
+from feedgate.config import DEFAULT_CLOCK
 from feedgate.functions.typing import LEAD_FEED, MALFORMED, raw_text, type_feed
-from feedgate.operators.lookup import find_hot_keys, lookup_join
+from feedgate.operators.lookup import lookup_join
 from feedgate.operators.report import first_rows_per_group, outcome_counts
 from feedgate.plans.lead_import import (
     CANDIDATE,
@@ -32,7 +31,6 @@ from feedgate.plans.lead_import import (
     number_inserts,
     outcome_rows,
     outcome_weights,
-    pick_survivors,
     quarantine_rows,
     run_lead_import,
     screen_leads,
@@ -86,10 +84,18 @@ def _rows(df: DataFrame) -> DataFrame:
     return df.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col(COPIES)))).drop("__copy")
 
 
-def lead_import(spark: SparkSession, base: str) -> DataFrame:
-    """Run the full import into a fresh folder; outcome and lead_id per feed row."""
+def lead_import(spark: SparkSession, base: str, refresh_snapshots: bool = False) -> DataFrame:
+    """Run the full import into a fresh folder; outcome and lead_id per feed row.
+
+    Lookup snapshots are kept per input folder and clock under the staging
+    area, so later runs over the same tables reuse them.
+    """
+    from feedgate.plans.lookup_queries import snapshot_folder
+
     feed, parties, groups, existing = _tables(spark, base)
-    result = run_lead_import(spark, feed, parties, groups, existing, new_path(spark, "lead-import"))
+    result = run_lead_import(spark, feed, parties, groups, existing, new_path(spark, "lead-import"),
+                             snapshot_dir=snapshot_folder(spark, base, "lead-import"),
+                             refresh_snapshots=refresh_snapshots)
     return result.outcomes
 
 

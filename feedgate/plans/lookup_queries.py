@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgate.config import DEFAULT_CLOCK
@@ -13,14 +13,19 @@ from feedgate.plans.lookups import existing_lead_keys, party_keys, product_group
 from feedgate.sources.jdbc import key_ranges
 from feedgate.sources.snapshot import lookup_snapshot
 from feedgate.sources.staging import staging_root
-from feedgate.sources.tables import read_table, table_path
+from feedgate.sources.tables import read_table
 
 
-def _snapshot_path(spark: SparkSession, base: str, name: str) -> str:
-    tag = hashlib.sha1(f"{table_path(base, name)}|{DEFAULT_CLOCK}".encode()).hexdigest()[:16]
+def snapshot_folder(spark: SparkSession, base: str, name: str) -> str:
+    """Where snapshots derived from the tables under ``base`` are kept."""
+    tag = hashlib.sha1(f"{base.rstrip('/')}|{DEFAULT_CLOCK}".encode()).hexdigest()[:16]
     return f"{staging_root(spark)}/snapshots/{name}-{tag}"
 
 
+def _snapshot_path(spark: SparkSession, base: str, name: str) -> str:
+    return snapshot_folder(spark, base, name)
+
+
 def party_key_lookup(spark: SparkSession, base: str, refresh: bool = False) -> DataFrame:
     """Active parties created inside the window, kept as a reusable snapshot."""
     parties = read_table(spark, base, "parties")

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from feedgate.sources.staging import path_exists
 
+
 TARGET_ORDER = ("leads", "lead_resources", "lead_items")
 
 
@@ -38,18 +39,12 @@ def read_committed(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Rows of a file target from committed runs only."""
     b = base.rstrip("/")
     rows = spark.read.parquet(f"{b}/{name}")
-    if not path_exists(spark, f"{b}/_commits") and not _has_any(spark, f"{b}/_commits"):
+    if not path_exists(spark, f"{b}/_commits"):
         return rows.limit(0)
     committed = spark.read.parquet(f"{b}/_commits").select("run_id").distinct()
     return rows.join(F.broadcast(committed), "run_id", "left_semi")
 
 
-def _has_any(spark, path):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def load_targets_to_database(spark: SparkSession, url: str, run_id: str, targets: dict[str, DataFrame],
                              props: dict[str, str] | None = None, num_partitions: int = 10) -> None:
     """Stage each target per run, then move all of them in one transaction."""

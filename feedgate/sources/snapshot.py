@@ -13,7 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedgate.sources.staging import path_exists
+from feedgate.sources.staging import write_completed
 
 
 def lookup_snapshot(
@@ -23,6 +23,6 @@ def lookup_snapshot(
     refresh: bool = False,
 ) -> DataFrame:
     """Read the snapshot at ``path``, writing it from ``loader()`` first if needed."""
-    if refresh or not path_exists(spark, path):
+    if refresh or not write_completed(spark, path):
         loader().write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

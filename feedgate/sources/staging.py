@@ -44,8 +44,13 @@ def stage(df: DataFrame, name: str) -> DataFrame:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when a completed Spark write (with ``_SUCCESS``) exists at path."""
+    """True when anything exists at ``path`` in the cluster's file system."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_SUCCESS")
+    p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(conf).exists(p)
+
+
+def write_completed(spark: SparkSession, path: str) -> bool:
+    """True when a completed Spark write (with ``_SUCCESS``) exists at path."""
+    return path_exists(spark, path.rstrip("/") + "/_SUCCESS")

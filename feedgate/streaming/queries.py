@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedgate.functions.typing import LEAD_FEED, MALFORMED, raw_text, type_feed
+from feedgate.functions.typing import LEAD_FEED, raw_text, type_feed
 from feedgate.operators.lookup import find_hot_keys, flag_member
 from feedgate.plans.lead_import import early_outcome, run_lead_import
 from feedgate.sources.staging import new_path, path_exists
@@ -38,17 +38,11 @@ def _notices(spark: SparkSession, base: str) -> DataFrame:
 def _read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
     """Union of the per-batch folders under ``path``, without the batch column."""
     empty = spark.createDataFrame([], schema)
-    if not path_exists_any(spark, path):
+    if not path_exists(spark, path):
         return empty
     return spark.read.parquet(path).select(*empty.columns)
 
 
-def path_exists_any(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def import_notice_passthrough(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Every record unchanged into a Parquet sink, exactly once per record."""
     out = out_dir or new_path(spark, "notice-passthrough")
@@ -103,7 +97,7 @@ def _latest_versions(spark, stream: DataFrame, out: str, keys: list[str], empty:
         df.write.mode("overwrite").parquet(f"{versions}/batch={batch_id}")
 
     drain_with(stream, handler, f"{out}/checkpoint", output_mode="update")
-    if not path_exists_any(spark, versions):
+    if not path_exists(spark, versions):
         return empty
     v = spark.read.parquet(versions)
     values = [c for c in empty.columns if c not in keys]
@@ -179,7 +173,7 @@ def notice_triggered_import(spark, base, out_dir: str | None = None):
     drain_with(_notices(spark, base), handler, f"{out}/checkpoint")
     files = _read_batches(spark, announced, "feed_file string").distinct()
     imported_path = f"{out}/imported"
-    if path_exists_any(spark, imported_path):
+    if path_exists(spark, imported_path):
         files = files.join(spark.read.parquet(imported_path), "feed_file", "left_anti")
     feed = read_feed(spark, base, "lead_feed")
     hot = find_hot_keys(feed, {"feed_file": F.col("feed_file")})["feed_file"]
