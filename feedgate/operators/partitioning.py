@@ -13,9 +13,13 @@ from pyspark.sql import DataFrame
 
 
 def spread_small_input(df: DataFrame) -> DataFrame:
-    sc = df.sparkSession.sparkContext
-    target = sc.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        # sessions without direct access to the cluster context keep the input as is
+        return df
+    if current < target:
         return df.repartition(target)
     return df
 

@@ -98,7 +98,8 @@ def late_feed_files(spark, base, max_delay_hours: float = 24.0):
                 .agg(F.min("received_at").alias("received_at"))
                 .withColumn("source", F.lit(source)))
     both = files("lead_feed", "lead").unionByName(files("account_feed", "account"))
-    day = F.to_timestamp(F.concat(F.regexp_extract("feed_file", FILE_DATE, 1), F.lit(" UTC")), "yyyyMMdd z")
+    day = F.try_to_timestamp(F.concat(F.regexp_extract("feed_file", FILE_DATE, 1), F.lit(" UTC")),
+                             F.lit("yyyyMMdd z"))
     delay = (F.unix_micros("received_at") - F.unix_micros(day)) / F.lit(3.6e9)
     return (both.withColumn("delay_hours", delay.cast("double"))
             .filter(F.col("delay_hours") > max_delay_hours)

@@ -69,3 +69,23 @@ def test_join_type_sweep_laws(spark, base):
     left, _ = joins._sides(spark, base)
     assert c["left_semi"] + c["left_anti"] == left.count()
     assert c["inner"] == joins.feed_party_inner_join(spark, base).count()
+
+
+def test_late_files_ignore_names_without_a_valid_date(spark, tmp_path):
+    import datetime as dt
+
+    from feedgate.plans.profiles import late_feed_files
+
+    utc = dt.timezone.utc
+    # file names made up for the test
+    lead = spark.createDataFrame(
+        [("lead_import_20260701_000001.csv", dt.datetime(2026, 7, 3, 6, tzinfo=utc)),
+         ("lead_import_nodate.csv", dt.datetime(2026, 7, 3, tzinfo=utc)),
+         ("lead_import_20261399_000002.csv", dt.datetime(2026, 7, 3, tzinfo=utc)),
+         ("lead_import_20260701_000003.csv", dt.datetime(2026, 7, 1, 23, tzinfo=utc))],
+        "feed_file string, received_at timestamp")
+    base = tmp_path / "t"
+    lead.write.parquet(str(base / "lead_feed.parquet"))
+    lead.limit(0).write.parquet(str(base / "account_feed.parquet"))
+    got = {r.feed_file: r.delay_hours for r in late_feed_files(spark, str(base)).collect()}
+    assert got == {"lead_import_20260701_000001.csv": 54.0}
