@@ -23,6 +23,9 @@ from pyspark.sql import functions as F
 
 SALT = "__salt"
 
+# Below this many rows no key can overload a task, so no hot-key pass runs.
+HOT_KEY_MIN_ROWS = 1_000_000
+
 # Largest lookup sent whole to every task: a million 64-bit keys is a few
 # tens of megabytes in a broadcast hash relation.
 DEFAULT_BROADCAST_KEYS = 1_000_000
@@ -36,14 +39,18 @@ def find_hot_keys(
 ) -> dict[str, list]:
     """Values holding at least ``share`` of the rows, per named key expression.
 
-    One job counts the rows (weighted by ``weight`` if given) and one
-    partially aggregated job counts each key value; only values above the
-    threshold reach the driver, at most ``1 / share`` per key.
+    One job counts the rows (weighted by ``weight`` if given; a metadata
+    read for a Parquet table) and one partially aggregated job counts each
+    key value; only values above the threshold reach the driver, at most
+    ``1 / share`` per key. Inputs under ``HOT_KEY_MIN_ROWS`` rows have no
+    hot keys worth salting.
     """
     w = F.col(weight) if weight else F.lit(1)
+    names = list(keys)
     total = df.count() if weight is None else (df.agg(F.sum(w).alias("t")).first()["t"] or 0)
+    if total < HOT_KEY_MIN_ROWS:
+        return {n: [] for n in names}
     threshold = max(2, math.ceil(total * share))
-    names = list(keys)
     stacked = df.select(
         F.explode(
             F.array(*[

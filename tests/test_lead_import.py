@@ -166,6 +166,7 @@ def test_shuffle_path_with_salting_equals_broadcast_path(spark, data_dir, monkey
     base = os.path.join(data_dir, "odd")
     want = sorted(tuple(r) for r in lead_queries.lead_import_incremental(spark, base).collect())
     monkeypatch.setattr(lookup, "DEFAULT_BROADCAST_KEYS", 0)
+    monkeypatch.setattr(lookup, "HOT_KEY_MIN_ROWS", 0)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         got_df = lead_queries.lead_import_incremental(spark, base)

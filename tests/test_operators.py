@@ -10,7 +10,10 @@ def _feed(spark):
     return spark.createDataFrame(rows, "id bigint, k bigint, v string")
 
 
-def test_hot_keys_are_bounded_and_found(spark):
+def test_hot_keys_are_bounded_and_found(spark, monkeypatch):
+    from feedgate.operators import lookup
+
+    monkeypatch.setattr(lookup, "HOT_KEY_MIN_ROWS", 0)
     hot = find_hot_keys(_feed(spark), {"k": F.col("k")}, share=0.1)
     assert hot["k"] == ["7"]
 
