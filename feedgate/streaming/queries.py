@@ -10,6 +10,8 @@ same checkpoint resumes where it stopped without losing or repeating rows.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -158,8 +160,12 @@ def notice_triggered_import(spark, base, out_dir: str | None = None):
     """Run the full lead import over the lead files announced as completed.
 
     The stream records announced files in a registry (idempotent per
-    micro-batch); the import then runs once, as one feed, over the rows of
-    announced files not imported before, and records them as imported.
+    micro-batch). Files announced but not yet imported are then imported
+    as one feed in a run folder of their own; a run counts as committed
+    once its outcomes are written, and only committed runs count as
+    imported, so a restart after a failure imports the files again in a new
+    run and no file is ever imported twice. Returns the outcomes of all
+    committed runs.
     """
     out = out_dir or new_path(spark, "triggered-import")
     announced = f"{out}/announced"
@@ -172,15 +178,34 @@ def notice_triggered_import(spark, base, out_dir: str | None = None):
 
     drain_with(_notices(spark, base), handler, f"{out}/checkpoint")
     files = _read_batches(spark, announced, "feed_file string").distinct()
-    imported_path = f"{out}/imported"
-    if path_exists(spark, imported_path):
-        files = files.join(spark.read.parquet(imported_path), "feed_file", "left_anti")
+    runs = f"{out}/runs"
+    outcome_schema = "feed_file string, line_no bigint, leadNumber string, outcome string, lead_id bigint"
+    done = _committed_outcomes(spark, runs, outcome_schema)
+    files = files.join(done.select("feed_file").distinct(), "feed_file", "left_anti")
     feed = read_feed(spark, base, "lead_feed")
-    hot = find_hot_keys(feed, {"feed_file": F.col("feed_file")})["feed_file"]
+    hot = find_hot_keys(read_table(spark, base, "lead_feed"), {"feed_file": F.col("feed_file")})["feed_file"]
     selected = flag_member(feed, F.col("feed_file"), files, "__announced", hot=hot,
                            spread=["feed_file", "line_no"]).filter(F.col("__announced")).drop("__announced")
-    result = run_lead_import(spark, selected, read_table(spark, base, "parties"),
-                             read_table(spark, base, "product_groups"), read_table(spark, base, "existing_leads"),
-                             f"{out}/import")
-    result.outcomes.select("feed_file").distinct().write.mode("append").parquet(imported_path)
-    return result.outcomes
+    if not selected.isEmpty():
+        run_dir = f"{runs}/{uuid.uuid4().hex}"
+        result = run_lead_import(spark, selected, read_table(spark, base, "parties"),
+                                 read_table(spark, base, "product_groups"),
+                                 read_table(spark, base, "existing_leads"), f"{run_dir}/import")
+        result.outcomes.write.parquet(f"{run_dir}/outcomes")
+    return _committed_outcomes(spark, runs, outcome_schema)
+
+
+def _committed_outcomes(spark: SparkSession, runs: str, schema: str) -> DataFrame:
+    """Outcomes of every run whose outcome table was completely written."""
+    from feedgate.sources.staging import write_completed
+
+    if not path_exists(spark, runs):
+        return spark.createDataFrame([], schema)
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(runs)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    done = [f"{runs}/{st.getPath().getName()}/outcomes" for st in fs.listStatus(root)
+            if write_completed(spark, f"{runs}/{st.getPath().getName()}/outcomes")]
+    if not done:
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(*done)

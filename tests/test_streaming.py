@@ -91,3 +91,14 @@ def test_update_mode_aggregates_survive_restarts(spark, notices, tmp_path):
     batch_l = latest_feed_status(decode_notices(dedup_notices(notices)))
     assert sorted(map(tuple, w.collect()), key=repr) == sorted(map(tuple, batch_w.collect()), key=repr)
     assert sorted(map(tuple, l.collect()), key=repr) == sorted(map(tuple, batch_l.collect()), key=repr)
+
+
+def test_triggered_import_never_imports_a_file_twice(spark, data_dir, tmp_path):
+    from feedgate.streaming.queries import notice_triggered_import
+
+    base = os.path.join(data_dir, "odd")
+    out = str(tmp_path / "triggered")
+    first = sorted(map(tuple, notice_triggered_import(spark, base, out).collect()), key=repr)
+    again = sorted(map(tuple, notice_triggered_import(spark, base, out).collect()), key=repr)
+    assert first == again and len(first) > 0
+    assert len(os.listdir(os.path.join(out, "runs"))) == 1
