@@ -36,7 +36,8 @@ from feedgate.plans.lead_import import (
     screen_leads,
     split_existing,
 )
-from feedgate.sources.staging import new_path
+from feedgate.operators.partitioning import explode_copies
+from feedgate.sources.staging import new_path, stage
 from feedgate.sources.tables import read_feed, read_table
 
 REJECT_REASONS = ("malformed", "missing_required", "missing_product", "unknown_customer",
@@ -58,10 +59,11 @@ def _hot(spark: SparkSession, base: str, keys: LeadKeySets) -> dict[str, list]:
 
 
 def _checked(spark: SparkSession, base: str):
+    """Typed rows after the three key checks, written once to staging."""
     feed, parties, groups, existing = _tables(spark, base)
     keys = _keys(parties, groups, existing)
     hot = _hot(spark, base, keys)
-    return check_keys(screen_leads(feed), keys, hot), keys, hot
+    return stage(check_keys(screen_leads(feed), keys, hot), "lead-key-checked"), keys, hot
 
 
 def _split(spark, base):
@@ -80,8 +82,9 @@ def _numbered(spark, base):
 
 
 def _rows(df: DataFrame) -> DataFrame:
-    """Rows per copy for a frame without survivor information."""
-    return df.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col(COPIES)))).drop("__copy")
+    """One row per feed row of a frame of collapsed copies (read from
+    staging), splitting huge copy groups over tasks."""
+    return explode_copies(df, COPIES).drop("__copy")
 
 
 def lead_import(spark: SparkSession, base: str, refresh_snapshots: bool = False) -> DataFrame:
@@ -263,7 +266,7 @@ def insert_dedup(spark, base):
 
 def duplicate_inserts(spark, base):
     """Every insert candidate except the survivor of its lead number."""
-    rows = expand_copies(_classified(spark, base))
+    rows = expand_copies(_classified(spark, base), staged=True)
     return rows.filter(F.col("outcome") == "duplicate").select("feed_file", "line_no", "leadNumber")
 
 

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from feedgate.functions.typing import LEAD_FEED, MALFORMED, is_bad_integer, parse_integer, type_feed
 from feedgate.operators.lookup import KeySet, find_hot_keys, flag_member
+from feedgate.operators.partitioning import explode_copies
+from feedgate.sources.staging import stage
 from feedgate.sources.tables import read_table
 
 ACCEPTANCE_FIELDS = ("leadNumber", "customerId", "primaryContactId", "leadName", "PartyUsageCode", "productGroupId")
@@ -128,8 +130,9 @@ def key_type_alignment(spark, base):
     parties = read_table(spark, base, "parties")
     keys = KeySet(parties.select("party_id"), parties.count())
     hot = [] if keys.broadcastable() else find_hot_keys(feed, {"k": parse_integer("customerId", "long")})["k"]
-    flagged = flag_member(rows, F.col("customer_key"), keys, "matched", hot=hot, spread=["feed_file", "line_no"])
-    return (flagged.withColumn("__c", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    flagged = stage(flag_member(rows, F.col("customer_key"), keys, "matched", hot=hot,
+                                spread=["feed_file", "line_no"]), "key-alignment")
+    return (explode_copies(flagged, "copies")
             .select("feed_file", "line_no", "customerId", "customer_key", "matched"))
 
 

@@ -13,16 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgate.config import DEFAULT_CLOCK, SIMPLE_IMPORT_AUDIT, Audit, Clock
-from feedgate.functions.typing import MALFORMED, SIMPLE_LEAD_FEED, raw_text, type_feed
+from feedgate.functions.typing import MALFORMED, SIMPLE_LEAD_FEED, parse_integer, raw_text, type_feed
 from feedgate.operators.lookup import KeySet, find_hot_keys, flag_member
 from feedgate.operators.numbering import number_rows
 from feedgate.operators.partitioning import explode_copies
 from feedgate.operators.report import outcome_counts
 from feedgate.operators.sinks import csv_sink_append, csv_sink_overwrite
 from feedgate.plans.lookups import party_keys
-from feedgate.sources.staging import new_path
+from feedgate.sources.staging import new_path, stage
 from feedgate.sources.tables import read_feed, read_table
-from feedgate.functions.typing import parse_integer
 
 SIMPLE_OUTCOMES = ("malformed", "missing_lead_number", "unknown_customer", "loaded")
 LOCATION = ["feed_file", "line_no"]
@@ -79,10 +78,7 @@ def run_simple_import(spark: SparkSession, feed: DataFrame, parties: DataFrame,
     """Quarantine malformed rows, null lead numbers and unknown customers, then
     append the loaded rows to the leads target. Returns the loaded rows."""
     out = out_dir.rstrip("/")
-    rows = classify_simple(feed, parties, clock)
-    from feedgate.sources.staging import stage
-
-    rows = stage(rows, "simple-classified")
+    rows = stage(classify_simple(feed, parties, clock), "simple-classified")
     per_row = expand(rows, staged=True)
     q = lambda o: per_row.filter(F.col("outcome") == o).select(
         *LOCATION, *raw_text(SIMPLE_LEAD_FEED), F.col("outcome").alias("reason"))
@@ -109,7 +105,7 @@ def simple_lead_import(spark: SparkSession, base: str) -> DataFrame:
 
 def simple_lead_import_rejects(spark, base):
     """Refused rows of the simple import with their first reason."""
-    rows = expand(classify_simple(*_inputs(spark, base)))
+    rows = expand(stage(classify_simple(*_inputs(spark, base)), "simple-classified"), staged=True)
     return rows.filter(F.col("outcome") != "loaded").select(
         *LOCATION, "leadNumber", F.col("outcome").alias("reason"))
 
