@@ -102,3 +102,18 @@ def test_triggered_import_never_imports_a_file_twice(spark, data_dir, tmp_path):
     again = sorted(map(tuple, notice_triggered_import(spark, base, out).collect()), key=repr)
     assert first == again and len(first) > 0
     assert len(os.listdir(os.path.join(out, "runs"))) == 1
+
+
+def test_stream_validation_restart_repeats_no_row(spark, data_dir, tmp_path):
+    from feedgate.plans.lead_queries import _well_formed
+    from feedgate.streaming.queries import lead_feed_stream_validation
+
+    base = os.path.join(data_dir, "odd")
+    out = str(tmp_path / "validation")
+    first = lead_feed_stream_validation(spark, base, out)
+    n = first.count()
+    again = lead_feed_stream_validation(spark, base, out)
+    assert again.count() == n == spark.read.parquet(f"{base}/lead_feed.parquet").count()
+    fmt = spark.read.option("header", True).csv(f"{out}/quarantine/format")
+    assert fmt.count() == first.filter(F.col("outcome") == "malformed").count()
+    assert first.filter(F.col("outcome") == "valid").count() <= _well_formed(spark, base).count()
