@@ -34,7 +34,8 @@ def csv_text_scan(spark: SparkSession, path: str, schema: FeedSchema) -> DataFra
     """Every record of the CSV files as text fields, staged once.
 
     ``_corrupt_record`` holds the raw line of a record with the wrong number
-    of fields; blank lines are skipped. ``received_at`` is the file's
+    of fields; blank lines are skipped. An empty field, bare or quoted, is
+    null: CSV text cannot tell an empty value from a missing one. ``received_at`` is the file's
     modification time and ``line_no`` is null (CSV records carry no number).
     """
     text_schema = T.StructType(

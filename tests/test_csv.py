@@ -28,3 +28,28 @@ def test_csv_rows_are_typed_by_position(spark, tmp_path):
     assert rows["L2"][MALFORMED] and rows["L3"][MALFORMED] and rows["L4"][MALFORMED]
     assert rows["L5"][MALFORMED] and rows["L5"].leadName == " "
     assert line_count(spark, str(path)).first().n_lines == len(LINES)
+
+
+def test_import_from_csv_files_matches_the_table_path(spark, data_dir, tmp_path):
+    """Write the smallest lead feed out as headered CSV, read it back with the
+    CSV scan and import it: outcome counts equal those of the table rows once
+    empty values are null, as an empty CSV field always is."""
+    import os
+
+    from feedgate.plans.lead_import import LEAD_OUTCOMES, LeadKeySets, classify_leads, lead_report
+    from feedgate.sources.csv import csv_text_scan
+
+    base = os.path.join(data_dir, "sf0.001")
+    read = lambda n: spark.read.parquet(f"{base}/{n}.parquet")
+    feed = read("lead_feed")
+    csv_dir = str(tmp_path / "csv")
+    (feed.select(*LEAD_FEED.names).write.option("header", True).option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).option("quoteAll", True).csv(csv_dir))
+    text = csv_text_scan(spark, csv_dir, LEAD_FEED)
+    assert text.count() == feed.count()
+    keys = LeadKeySets.from_tables(read("parties"), read("product_groups"), read("existing_leads"))
+    from_csv = {r.outcome: r.n for r in lead_report(classify_leads(text, keys)).collect()}
+    empty_as_null = feed.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) if c in LEAD_FEED.names else F.col(c)
+                                  for c in feed.columns])
+    from_table = {r.outcome: r.n for r in lead_report(classify_leads(empty_as_null, keys)).collect()}
+    assert set(from_csv) == set(LEAD_OUTCOMES) and from_csv == from_table
