@@ -74,3 +74,37 @@ def test_simple_import_matches_brute_force(spark, feed):
     key = lambda t: tuple((v is None, v if v is not None else 0) for v in t)
     want = sorted(((*t[:7], i + 1) for i, t in enumerate(sorted(loaded, key=key))), key=repr)
     assert got == want
+
+
+ACC = ["PartyNumber", "OrganizationName", "YearEstablished", "YearIncorporated", "StockSymbol", "CEOName",
+       "ControlYear", "DUNSNumber", "DomesticUltimateDUNSNumber", "GlobalUltimateDUNSNumber"]
+INTS = {"YearEstablished", "YearIncorporated", "ControlYear", "DUNSNumber", "DomesticUltimateDUNSNumber",
+        "GlobalUltimateDUNSNumber"}
+acc_row = st.fixed_dictionaries({
+    "PartyNumber": st.sampled_from(["PTY1", " PTY1", "pty1", None]),
+    "OrganizationName": st.sampled_from(["Org", None]),
+    "YearEstablished": st.sampled_from(["1999", "2001", "19xx", "MCMXC", "2000.5", None]),
+    "YearIncorporated": st.sampled_from(["2000", None]),
+    "StockSymbol": st.sampled_from(["AB", None]), "CEOName": st.sampled_from(["N", None]),
+    "ControlYear": st.sampled_from(["2020", "+2020", None]),
+    "DUNSNumber": st.sampled_from(["123456789", "3000000000", "12-345", None]),
+    "DomesticUltimateDUNSNumber": st.sampled_from(["1", None]),
+    "GlobalUltimateDUNSNumber": st.sampled_from(["2", "x", None]),
+})
+
+
+@settings(**SETTINGS)
+@given(st.lists(acc_row, min_size=1, max_size=25))
+def test_account_import_matches_brute_force(spark, feed):
+    from feedgate.plans.account_import import classify_accounts
+
+    rows = [dict(r, feed_file="a", line_no=i + 2) for i, r in enumerate(feed)]
+    cols = "feed_file string, line_no bigint, " + ", ".join(f"{c} string" for c in ACC)
+    df = spark.createDataFrame([(r["feed_file"], r["line_no"], *[r[c] for c in ACC]) for r in rows], cols)
+    got = sorted((r.line_no, r.outcome) for r in classify_accounts(df).select("line_no", "outcome").collect())
+    want = []
+    for r in rows:
+        bad = any(not typed(r[c], 2 ** 31)[1] for c in INTS)
+        want.append((r["line_no"], "malformed" if bad else "missing_party_number" if r["PartyNumber"] is None
+                     else "loaded"))
+    assert got == sorted(want)
