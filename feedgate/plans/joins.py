@@ -76,18 +76,22 @@ def feed_party_join(spark: SparkSession, base: str, how: str) -> DataFrame:
 
 
 def feed_party_inner_join(spark, base):
+    """Pairs of valid simple-feed rows and active recent party keys matching on customer."""
     return feed_party_join(spark, base, "inner")
 
 
 def feed_party_left_join(spark, base):
+    """Every valid simple-feed row with its matching party key, or null."""
     return feed_party_join(spark, base, "left")
 
 
 def feed_party_right_join(spark, base):
+    """Every active recent party key with the feed rows naming it as customer, or nulls."""
     return feed_party_join(spark, base, "right")
 
 
 def feed_party_full_join(spark, base):
+    """Matching pairs, plus unmatched feed rows and unmatched party keys."""
     return feed_party_join(spark, base, "full")
 
 
