@@ -209,3 +209,19 @@ def _committed_outcomes(spark: SparkSession, runs: str, schema: str) -> DataFram
     if not done:
         return spark.createDataFrame([], schema)
     return spark.read.parquet(*done)
+
+
+def notice_import_lag(spark, base):
+    """Per lead or account file, its arrival, the first COMPLETED notice that
+    names it and the hours in between; files never reported complete have
+    null completion and lag."""
+    def files(name, source):
+        return (read_table(spark, base, name).groupBy("feed_file")
+                .agg(F.min("received_at").alias("received_at")).withColumn("source", F.lit(source)))
+    arrived = files("lead_feed", "lead").unionByName(files("account_feed", "account"))
+    done = (decode_notices(read_table(spark, base, "import_notices"))
+            .filter((F.col("event") == "COMPLETED") & F.col("feed").isNotNull())
+            .groupBy(F.col("feed").alias("feed_file")).agg(F.min("event_time").alias("completed_at")))
+    lag = (F.unix_micros("completed_at") - F.unix_micros("received_at")) / F.lit(3.6e9)
+    return (arrived.join(done, "feed_file", "left")
+            .select("source", "feed_file", "received_at", "completed_at", lag.cast("double").alias("lag_hours")))
