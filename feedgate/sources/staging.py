@@ -39,8 +39,20 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet and return a scan of the written table."""
     spark = df.sparkSession
     path = new_path(spark, name)
+    remove_at_exit(spark, path)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def remove_at_exit(spark: SparkSession, path: str) -> None:
+    """Have the file system delete a folder that this run makes when Spark ends.
+
+    A result may be read long after the query returned it, so its staged
+    tables must live as long as the session, but no longer.
+    """
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(conf).deleteOnExit(p)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
