@@ -55,7 +55,8 @@ def find_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES, phrase
     span = max((len(text.split()) for text in templates.values()), default=1) * 2
     vocabulary = sorted({w for _, words in known for w in words})
     words = docs.select("doc_id", letter_words("text").alias("words"))
-    seen = words.select(F.explode(F.filter("words", lambda w: w.isin(vocabulary))).alias("word")).groupBy("word").count().collect()
+    listed = lambda some: F.array(*map(F.lit, some)).cast("array<string>")
+    seen = words.select(F.explode(F.array_intersect(listed(vocabulary), "words")).alias("word")).groupBy("word").count().collect()
     counts = {r["word"]: r["count"] for r in seen}
     order = sorted(vocabulary, key=lambda w: (counts.get(w, 0), w))
     place = {w: i for i, w in enumerate(order)}
@@ -87,12 +88,13 @@ def find_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES, phrase
         F.array_compact(F.transform("words", lambda w, i: F.when(w.isin(rare), i))),
         lambda i: F.array(F.greatest(F.floor(i / span) - 1, F.lit(0)), F.floor(i / span)),
     )))
-    stretch = lambda b: F.array_intersect(F.array(*[F.lit(w) for w in order]), F.slice("words", (b * span + 1).cast("int"), 2 * span))
+    stretch = lambda b: F.array_intersect(listed(order), F.slice("words", (b * span + 1).cast("int"), 2 * span))
+    only_with = lambda some, found, kind: F.when(F.arrays_overlap("words", listed(some)), found).otherwise(F.array().cast(kind))
     scanned = words.select(
         "doc_id",
         F.size("words").cast("bigint").alias("n_words"),
-        F.array_compact(F.transform("words", phrase_at)).alias("phrases"),
-        F.transform(numbers, stretch).alias("stretches"),
+        only_with(starts, F.array_compact(F.transform("words", phrase_at)), "array<struct<at:bigint,label:string>>").alias("phrases"),
+        only_with(rare, F.transform(numbers, stretch), "array<array<string>>").alias("stretches"),
     )
     scanned = stage(scanned, "license-scan")
 

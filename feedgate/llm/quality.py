@@ -10,6 +10,9 @@ histograms, so each distance counts only from a minimum length on.
 
 from __future__ import annotations
 
+import re
+import string
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,9 +27,9 @@ COMMON_WORDS = (
     "le la les et des que dans un "
     "el los de y en las por con"
 ).split()
-#: Classes counted by pattern; blanks, symbols, other alphabets and the rest come from lengths.
-CLASS_PATTERNS = ("[A-Z]", "[0-9]", "[.,;:!?'\"()-]")
-SYMBOLS = "[#*$%&|<>]"
+SYMBOLS = "#*$%&|<>"
+#: Characters counted by class; blanks, other alphabets and the rest come from lengths.
+CLASSES = (SYMBOLS, string.ascii_uppercase, string.digits, ".,;:!?'\"()-")
 BLANKS = " \t\n\x0b\x0c\r"
 REPEAT_WINDOW = 8
 
@@ -66,24 +69,24 @@ def measure(docs: DataFrame, lang: str = "lang") -> DataFrame:
         "lang",
         "text",
         F.size("words").alias("n_words"),
-        F.aggregate("words", F.lit(0), lambda n, w: n + F.length(w)).alias("word_chars"),
-        F.regexp_count("text", F.lit(SYMBOLS)).alias("n_symbols"),
+        F.char_length(F.array_join("words", "")).alias("word_chars"),
+        F.array_join(F.regexp_extract_all("text", F.lit("[" + re.escape("".join(CLASSES)) + "]+"), F.lit(0)), "").alias("signs"),
         lines.alias("lines"),
         run_hashes(F.col("words")).alias("runs"),
         F.filter("words", lambda w: w.isin(COMMON_WORDS)).alias("common"),
     )
     chars = F.char_length("text")
     wide = F.octet_length("text") - chars
-    patterns = [F.regexp_count("text", F.lit(p)) for p in CLASS_PATTERNS]
-    classes = [*patterns, F.col("n_symbols"), chars - F.col("word_chars"), wide]
+    signs = [F.char_length("signs") - F.char_length(F.translate("signs", c, "")) for c in CLASSES]
+    classes = [*signs, chars - F.col("word_chars"), wide]
     counts = F.struct(
         F.col("n_words").cast("bigint").alias("n_words"),
         F.col("word_chars").cast("bigint").alias("word_chars"),
-        F.col("n_symbols").cast("bigint").alias("n_symbols"),
+        signs[0].cast("bigint").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("bigint").alias("n_dup_lines"),
         repeated_words(F.col("runs")).cast("bigint").alias("n_repeat_words"),
     )
-    each = F.transform(F.array(*[F.lit(w) for w in COMMON_WORDS]), lambda c: F.size(F.filter("common", lambda w: w == c)))
+    each = F.array(*[F.size("common") - F.size(F.array_remove("common", w)) for w in COMMON_WORDS])
     return rows.select(
         "doc_id",
         "lang",
@@ -107,7 +110,7 @@ def jensen_shannon(p: Column, q: Column) -> Column:
 
 def language_references(measured: DataFrame) -> DataFrame:
     """(lang, ref_classes, ref_commons): the shares over all documents of each language."""
-    n, m = len(CLASS_PATTERNS) + 4, len(COMMON_WORDS) + 1
+    n, m = len(CLASSES) + 3, len(COMMON_WORDS) + 1
     sums = [F.sum(F.get("classes", F.lit(i))).alias(f"c{i}") for i in range(n)] + [F.sum(F.get("commons", F.lit(i))).alias(f"w{i}") for i in range(m)]
     pooled = measured.where(F.col("lang").isNotNull()).groupBy("lang").agg(*sums)
     return pooled.select("lang", shares(F.array(*[f"c{i}" for i in range(n)])).alias("ref_classes"), shares(F.array(*[f"w{i}" for i in range(m)])).alias("ref_commons"))
@@ -125,7 +128,7 @@ def judge(
     """
     measured = stage(measure(docs, lang), "text-measures")
     rows = attach(measured, "lang", stage(language_references(measured), "language-references"))
-    long = F.get("classes", F.lit(len(CLASS_PATTERNS) + 3)) >= min_chars
+    long = F.get("classes", F.lit(len(CLASSES) + 2)) >= min_chars
     wordy = F.col("counts.n_words") >= min_words
     rows = rows.select(
         "doc_id",

@@ -7,10 +7,10 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: A word between ASCII blanks (space, tab, line breaks).
-SPACED_WORD = r"[^\x20\x09-\x0D]+"
-#: A word of lower-cased text made of ASCII letters, digits and any other alphabet.
-LETTER_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: What separates words between blanks: spaces, tabs and line breaks of ASCII.
+BLANKS = r"[\x20\x09-\x0D]+"
+#: What separates words of letters, digits and characters of other alphabets in lower-cased text.
+SIGNS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
 def text_or_empty(text: str | Column) -> Column:
@@ -29,9 +29,9 @@ def ascii_lower(text: Column) -> Column:
 
 def letter_words(text: str | Column) -> Column:
     """The words of a text in order, lower-cased; none for null."""
-    return F.regexp_extract_all(ascii_lower(text_or_empty(text)), F.lit(LETTER_WORD), F.lit(0))
+    return F.array_remove(F.split(ascii_lower(text_or_empty(text)), SIGNS), "")
 
 
 def spaced_words(text: str | Column) -> Column:
     """The words between blanks in order, case kept; none for null."""
-    return F.regexp_extract_all(text_or_empty(text), F.lit(SPACED_WORD), F.lit(0))
+    return F.array_remove(F.split(text_or_empty(text), BLANKS), "")
