@@ -25,8 +25,8 @@ from feedgate.sources.tables import read_table
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose probability of being toxic is below one half."""
     model = toxicity.train(docs, read_table(spark, sf_dir, "labels"))
-    scored = toxicity.score(docs.withColumn("copy", F.col("text")), model)
-    return scored.where("toxicity < 0.5").select(*[F.col("copy").alias(c) if c == "text" else c for c in docs.columns])
+    toxic = stage(toxicity.score(docs.select("doc_id", "text"), model).where("toxicity >= 0.5").select("doc_id"), "toxic")
+    return docs.join(broadcast_if_small(toxic), "doc_id", "left_anti").select(docs.columns)
 
 
 def cut_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,14 +39,14 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """The document with the smallest id of each group of near-duplicates."""
     groups = simhash.near_duplicates(docs, shingle_words=3, max_bits=3)
     others = groups.where("doc_id <> component_id").select("doc_id")
-    return docs.join(broadcast_if_small(stage(others, "near-duplicates")), "doc_id", "left_anti")
+    return docs.join(broadcast_if_small(stage(others, "near-duplicates")), "doc_id", "left_anti").select(docs.columns)
 
 
 def reject_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without any passage of the benchmark."""
     found = contamination.find_benchmark(docs, read_table(spark, sf_dir, "benchmark"))
     hit = stage(found.where("n_hit > 0").select("doc_id"), "contaminated")
-    return docs.join(broadcast_if_small(hit), "doc_id", "left_anti")
+    return docs.join(broadcast_if_small(hit), "doc_id", "left_anti").select(docs.columns)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -103,7 +103,8 @@ def warc_records(pages: DataFrame, key: str, segment_bytes: int = SEGMENT_BYTES,
 
 def write_archives(records: DataFrame, path: str, max_records: int = 20_000) -> None:
     """Write records as compressed WARC files of at most ``max_records`` each."""
-    records.write.option("lineSep", "\r\n\r\n").option("compression", "gzip").option("maxRecordsPerFile", max_records).text(path)
+    files = records.write.option("lineSep", "\r\n\r\n").option("compression", "gzip").option("zlib.compress.level", "BEST_SPEED")
+    files.option("maxRecordsPerFile", max_records).text(path)
 
 
 def _fields(head: bytes) -> dict[str, str]:
@@ -227,10 +228,11 @@ def decode_payloads(records: DataFrame) -> DataFrame:
 def archive(pages: DataFrame, key: str) -> str:
     """Write ``pages`` (``key``, ``url``, ``payload``) to new archives; returns their folder.
 
-    Null payloads are stored as empty ones.
+    Null payloads are stored as empty ones. A row that is repeated is stored
+    again under the same record id.
     """
     spark = pages.sparkSession
-    planned = pages.join(plan_revisits(pages, key), key)
+    planned = attach(pages, key, stage(plan_revisits(pages, key).dropDuplicates([key]), "revisits"))
     path = new_path(spark, "archives")
     remove_at_exit(spark, path)
     write_archives(warc_records(planned, key), path)
