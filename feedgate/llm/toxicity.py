@@ -32,7 +32,7 @@ from feedgate.sources.staging import stage
 TRAINING_ROWS = 20_000
 LEXICON_TERMS = 2_000
 #: Least log-likelihood ratio of a lexicon term; chance rarely gives as much.
-LEAST_EVIDENCE = 20.0
+LEAST_EVIDENCE = 25.0
 STEMS = (4, 5, 6)
 YOU = frozenset("you your yours yourself u ur du dich dir dein deine ihr euch tu te toi ton ta tes vous votre tú ti tuyo usted ustedes vosotros".split())
 NEAR_WORDS = 5
@@ -49,18 +49,18 @@ def terms(word: str) -> list[str]:
 
 
 class WordKinds(dict):
-    """Maps a spelling to (in the lexicon, second person, disguised, all capitals)."""
+    """Maps a spelling to (weight in the lexicon, second person, disguised, all capitals)."""
 
-    def __init__(self, lexicon: frozenset[str]):
+    def __init__(self, lexicon: dict[str, float]):
         self.lexicon = lexicon
 
-    def __missing__(self, spelled: str) -> tuple[bool, bool, bool, bool]:
+    def __missing__(self, spelled: str) -> tuple[float, bool, bool, bool]:
         if len(self) >= STORED_WORDS:
             self.clear()
         word = spelled.strip(SIGNS).lower()
         disguised = bool(INNER_SIGN.search(spelled))
         plain = word.translate(DISGUISES).replace("*", "") if disguised else word
-        kinds = any(t in self.lexicon for t in terms(plain)), word in YOU, disguised, len(word) > 2 and spelled.isupper()
+        kinds = max(self.lexicon.get(t, 0.0) for t in terms(plain)), word in YOU, disguised, len(word) > 2 and spelled.isupper()
         self[spelled] = kinds
         return kinds
 
@@ -77,14 +77,17 @@ def features(text: str | None, kinds: WordKinds) -> list[float]:
             j += 1
         close += j < len(you) and you[j] <= i + NEAR_WORDS
     size = max(len(text), 1)
+    heaviest = sorted(k[0] for k in found)[-2:]
     return [
+        max(heaviest, default=0.0),
+        sum(heaviest),
         math.log1p(len(found)),
         math.log1p(len(hits)),
         len(hits) / n,
         close / max(len(hits), 1),
         len(you) / n,
         sum(k[2] for k in found) / n,
-        sum(k[0] and k[2] for k in found) / n,
+        sum(k[0] > 0 and k[2] for k in found) / n,
         sum(k[3] for k in found) / n,
         text.count("!") / size,
         text.count("?") / size,
@@ -92,7 +95,7 @@ def features(text: str | None, kinds: WordKinds) -> list[float]:
     ]
 
 
-def with_features(docs: DataFrame, lexicon: frozenset[str]) -> DataFrame:
+def with_features(docs: DataFrame, lexicon: dict[str, float]) -> DataFrame:
     """``docs`` with ``features`` in place of ``text``."""
     shared = docs.sparkSession.sparkContext.broadcast(lexicon)
     others = [c for c in docs.columns if c not in ("text", "features")]
@@ -109,8 +112,11 @@ def with_features(docs: DataFrame, lexicon: frozenset[str]) -> DataFrame:
     return rows.mapInArrow(of_batches, schema)
 
 
-def learn_lexicon(labelled: DataFrame) -> frozenset[str]:
-    """Terms that stand in toxic texts far more often than in others."""
+def learn_lexicon(labelled: DataFrame) -> dict[str, float]:
+    """Terms that stand in far more toxic texts than others, and after many different words there.
+
+    The more such words, the larger a term's weight.
+    """
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -122,19 +128,32 @@ def learn_lexicon(labelled: DataFrame) -> frozenset[str]:
     size = rows.groupBy("toxic").count().collect()
     bad, good = (sum(r["count"] for r in size if r["toxic"] == k) for k in (1, 0))
     if not bad or not good:
-        return frozenset()
+        return {}
     counts = rows.mapInArrow(of_batches, "term string, toxic int").groupBy("term").agg(F.sum("toxic").alias("a"), F.sum(1 - F.col("toxic")).alias("b"))
     whole, part = bad + good, F.col("a") + F.col("b")
     piece = lambda seen, expected: F.when(seen > 0, 2 * seen * F.log(seen / expected)).otherwise(0.0)
     evidence = piece(F.col("a"), part * bad / whole) + piece(F.col("b"), part * good / whole)
     evidence += piece(bad - F.col("a"), (whole - part) * bad / whole) + piece(good - F.col("b"), (whole - part) * good / whole)
     strong = (F.col("a") / bad > 5 * F.col("b") / good) & (evidence >= LEAST_EVIDENCE)
-    return frozenset(r[0] for r in counts.where(strong).orderBy(evidence.desc(), "term").limit(LEXICON_TERMS).select("term").collect())
+    likely = frozenset(r[0] for r in counts.where(strong).orderBy(evidence.desc(), "term").limit(LEXICON_TERMS).select("term").collect())
+
+    def settings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            for text in b.column("text"):
+                words = ["", *(w.strip(SIGNS).lower() for w in (text.as_py() or "").split())]
+                own = {(t, before) for before, w in zip(words, words[1:], strict=False) if w for t in terms(w) if t in likely}
+                pairs = list(zip(*own, strict=True)) or [(), ()]
+                yield pa.RecordBatch.from_arrays([pa.array(x, pa.string()) for x in pairs], ["term", "before"])
+
+    # Copies of one toxic text repeat all its words, but always after the same ones.
+    places = rows.where("toxic = 1").select("text").mapInArrow(settings, "term string, before string").distinct().groupBy("term").count()
+    enough = F.col("count") * 2 * math.log(whole / bad) >= LEAST_EVIDENCE
+    return {r["term"]: math.log(r["count"]) for r in places.where(enough).collect()}
 
 
 @dataclass
 class ToxicityModel:
-    lexicon: frozenset[str]
+    lexicon: dict[str, float]
     trees: GBTClassificationModel | None
     curve: IsotonicRegressionModel | None
     share: float

@@ -35,6 +35,6 @@ def test_odd_texts_and_missing_labels(spark, docs, no_docs, texts):
 
 
 def test_features_of_odd_texts(texts):
-    kinds = toxicity.WordKinds(frozenset({"flonk*"}))
+    kinds = toxicity.WordKinds({"flonk*": 2.0})
     assert len({len(toxicity.features(t, kinds)) for t in texts}) == 1
-    assert toxicity.features("you fl0nky thing", kinds)[2] > 0
+    assert toxicity.features("you fl0nky thing", kinds)[0] == 2.0
