@@ -51,9 +51,13 @@ def attach(df: DataFrame, key: str, lookup: DataFrame, limit: int = BROADCAST_BY
     """
     if text_bytes(lookup) <= limit:
         return df.join(F.broadcast(lookup), key, "left")
+    return attach_dealt(df, key, lookup, overfull_keys(df, key))
+
+
+def attach_dealt(df: DataFrame, key: str, lookup: DataFrame, hot: list) -> DataFrame:
+    """:func:`attach` for a lookup of any size, given the keys that would overfill a task."""
     added = [c for c in lookup.columns if c != key]
     packed = lookup.select(F.col(key).alias("__key"), F.struct(*added).alias("__cold"))
-    hot = overfull_keys(df, key)
     rows = df
     direct = F.lit(None).cast(packed.schema["__cold"].dataType)
     is_hot = F.lit(False)

@@ -1,74 +1,46 @@
 """Membership checks and lookups against key sets, safe under skew.
 
 A feed is checked against a lookup whose key is unique (parties, product
-groups, recent lead numbers). A plain shuffle join sends every row of one
-key to one task, and a feed where one customer holds a third of the rows
-would then run on one task. Here the few hot keys are found first with one
-partially aggregated pass (at most ``1 / share`` keys can reach a share, so
-the list is bounded), rows of hot keys and null keys are spread over
-``salt_buckets`` salts, and only the hot lookup keys are replicated across
-the salts. Null keys never match, and are spread so they cannot pile up in
-one task either. Spark still chooses a broadcast join when the lookup is
-below its broadcast threshold.
+groups, recent lead numbers). A lookup with a proven bound on its size is
+broadcast, and the feed stays where it is. Otherwise the few keys that would
+overfill a task are found with one partially aggregated pass; their lookup
+rows are broadcast, the other keys are joined by a shuffle, and rows with hot
+or null keys are dealt over all tasks by their whole content
+(:mod:`feedgate.operators.attach`).
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SALT = "__salt"
+from feedgate.operators.attach import BROADCAST_BYTES, attach_dealt, text_bytes
 
-# Below this many rows no key can overload a task, so no hot-key pass runs.
-HOT_KEY_MIN_ROWS = 1_000_000
+#: Bytes that a key of fixed width takes in a broadcast table.
+KEY_BYTES = 24
+#: A task holds this many rows of one key without trouble; below it no hot key is looked for.
+EASY_ROWS_PER_TASK = 50_000
 
-# Largest lookup sent whole to every task: a million 64-bit keys is a few
-# tens of megabytes in a broadcast hash relation.
-DEFAULT_BROADCAST_KEYS = 1_000_000
 
+def find_hot_keys(df: DataFrame, keys: dict[str, Column]) -> dict[str, list]:
+    """Values with more rows than an even share of one shuffle partition, per named key expression.
 
-def find_hot_keys(
-    df: DataFrame,
-    keys: dict[str, Column],
-    share: float = 0.01,
-    weight: str | None = None,
-) -> dict[str, list]:
-    """Values holding at least ``share`` of the rows, per named key expression.
-
-    One job counts the rows (weighted by ``weight`` if given; a metadata
-    read for a Parquet table) and one partially aggregated job counts each
-    key value; only values above the threshold reach the driver, at most
-    ``1 / share`` per key. Inputs under ``HOT_KEY_MIN_ROWS`` rows have no
-    hot keys worth salting.
+    At most as many values as partitions can be that frequent, so what
+    reaches the driver is bounded. One job counts the rows (a metadata read for
+    a Parquet table) and one partially aggregated job counts each value. Where
+    an even share is a small number of rows, no key is worth treating apart.
     """
-    w = F.col(weight) if weight else F.lit(1)
     names = list(keys)
-    total = df.count() if weight is None else (df.agg(F.sum(w).alias("t")).first()["t"] or 0)
-    if total < HOT_KEY_MIN_ROWS:
+    share = df.count() / int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if share < EASY_ROWS_PER_TASK:
         return {n: [] for n in names}
-    threshold = max(2, math.ceil(total * share))
-    stacked = df.select(
-        F.explode(
-            F.array(*[
-                F.struct(F.lit(i).alias("k"), keys[n].cast("string").alias("v"))
-                for i, n in enumerate(names)
-            ])
-        ).alias("kv"),
-        w.alias("__w"),
-    ).select("kv.k", "kv.v", "__w")
-    rows = (
-        stacked.filter(F.col("v").isNotNull())
-        .groupBy("k", "v")
-        .agg(F.sum("__w").alias("n"))
-        .filter(F.col("n") >= threshold)
-        .collect()
-    )
+    pairs = F.array(*[F.struct(F.lit(i).alias("k"), keys[n].cast("string").alias("v")) for i, n in enumerate(names)])
+    counts = df.select(F.explode(pairs).alias("kv")).select("kv.k", "kv.v").where(F.col("v").isNotNull()).groupBy("k", "v").count()
     out: dict[str, list] = {n: [] for n in names}
-    for r in rows:
+    for r in counts.where(F.col("count") > share).collect():
         out[names[r["k"]]].append(r["v"])
     return out
 
@@ -79,55 +51,25 @@ def _typed(values: Sequence, dtype: str) -> list:
     return list(values)
 
 
-def lookup_join(
-    df: DataFrame,
-    key: Column,
-    lookup: DataFrame,
-    lookup_key: str,
-    hot: Sequence | None = None,
-    spread: Sequence[str] = (),
-    salt_buckets: int = 32,
-    max_rows: int | None = None,
-) -> DataFrame:
+def fits_broadcast(lookup: DataFrame) -> bool:
+    """Whether the measured bytes of a lookup are few enough to send it to every executor."""
+    return text_bytes(lookup) <= BROADCAST_BYTES
+
+
+def lookup_join(df: DataFrame, key: Column, lookup: DataFrame, lookup_key: str, hot: Sequence | None = None, small: bool = False) -> DataFrame:
     """Left join of ``df`` to a lookup that is unique on ``lookup_key``.
 
     Every row of ``df`` appears exactly once, with the lookup columns null
     when the key is null or unmatched; the lookup key comes back as
-    ``__rk``. A lookup with a proven bound ``max_rows`` within the
-    broadcast limit is broadcast. Otherwise ``hot`` lists key values to
-    spread over ``salt_buckets`` salts, chosen by hashing the ``spread``
-    columns, and only those lookup rows are replicated.
+    ``__rk``. ``small`` says that the lookup's size is known to be fit for a
+    broadcast. Otherwise ``hot`` lists the keys that would overfill a task.
     """
-    left_key = "__lk"
-    if max_rows is not None and max_rows <= DEFAULT_BROADCAST_KEYS:
-        right = F.broadcast(lookup.withColumnRenamed(lookup_key, "__rk"))
-        return df.join(right, key == F.col("__rk"), "left")
-    df = df.withColumn(left_key, key)
-    dtype = dict(df.dtypes)[left_key]
-    hot_values = _typed(hot or [], dtype)
-    spread_cols = [F.col(c) for c in spread] or [F.col(c) for c in df.columns]
-    is_hot = F.col(left_key).isNull()
-    if hot_values:
-        is_hot = is_hot | F.col(left_key).isin(hot_values)
-    left = df.withColumn(
-        SALT,
-        F.when(is_hot, F.pmod(F.xxhash64(*spread_cols), F.lit(salt_buckets))).otherwise(F.lit(0)),
-    )
-    rk = "__rk"
-    right = lookup.withColumnRenamed(lookup_key, rk)
-    if hot_values:
-        salts = F.when(
-            F.col(rk).isin(hot_values), F.sequence(F.lit(0), F.lit(salt_buckets - 1))
-        ).otherwise(F.array(F.lit(0)))
-    else:
-        salts = F.array(F.lit(0))
-    right = right.withColumn(SALT, F.explode(salts))
-    joined = left.join(
-        right,
-        (left[left_key] == right[rk]) & (left[SALT] == right[SALT]),
-        "left",
-    )
-    return joined.drop(left[SALT]).drop(right[SALT]).drop(left_key)
+    right = lookup.withColumnRenamed(lookup_key, "__rk")
+    if small:
+        return df.join(F.broadcast(right), key == F.col("__rk"), "left")
+    rows = df.withColumn("__lk", key)
+    right = right.withColumn("__lk", F.col("__rk"))
+    return attach_dealt(rows, "__lk", right, _typed(hot or [], dict(rows.dtypes)["__lk"])).drop("__lk")
 
 
 @dataclass
@@ -141,10 +83,18 @@ class KeySet:
 
     df: DataFrame
     max_rows: int | None = None
+    _text_bytes: int | None = None
 
-    def broadcastable(self, limit: int | None = None) -> bool:
-        limit = DEFAULT_BROADCAST_KEYS if limit is None else limit
-        return self.max_rows is not None and self.max_rows <= limit
+    def broadcastable(self) -> bool:
+        """Whether the keys are proven to fit a broadcast: by their number if they
+        have a fixed width, by their measured bytes if they are text."""
+        if self.max_rows is None:
+            return False
+        if dict(self.df.dtypes)[self.df.columns[0]] != "string":
+            return self.max_rows * KEY_BYTES <= BROADCAST_BYTES
+        if self._text_bytes is None:
+            self._text_bytes = text_bytes(self.df)
+        return self._text_bytes <= BROADCAST_BYTES
 
 
 def flag_member(
@@ -153,15 +103,13 @@ def flag_member(
     keys: "DataFrame | KeySet",
     flag: str,
     hot: Sequence | None = None,
-    spread: Sequence[str] = (),
-    salt_buckets: int = 32,
 ) -> DataFrame:
     """Add boolean ``flag``: the key is non-null and present in ``keys``.
 
     ``keys`` has one column; repeated keys are collapsed so they never
     multiply rows. A :class:`KeySet` with a small proven bound is broadcast
     (no shuffle of ``df`` at all); otherwise the join is a shuffle join with
-    hot and null keys salted.
+    hot and null keys dealt over all tasks.
     """
     ks = keys if isinstance(keys, KeySet) else KeySet(keys)
     kcol = ks.df.columns[0]
@@ -169,5 +117,5 @@ def flag_member(
     if ks.broadcastable():
         out = df.join(F.broadcast(marker), key == F.col("__key"), "left").drop("__key")
     else:
-        out = lookup_join(df, key, marker, "__key", hot=hot, spread=spread, salt_buckets=salt_buckets)
+        out = lookup_join(df, key, marker, "__key", hot=hot)
     return out.withColumn(flag, F.coalesce(F.col("__hit"), F.lit(False))).drop("__hit", "__rk")

@@ -33,7 +33,7 @@ from feedgate.plans.lead_import import (
     outcome_rows,
 )
 from feedgate.plans.lookups import existing_lead_keys, party_keys, product_group_keys
-from feedgate.sources.staging import path_exists, write_completed
+from feedgate.sources.staging import list_folders, path_exists, write_completed
 
 
 def committed_batches(spark: SparkSession, state_dir: str) -> DataFrame | None:
@@ -47,7 +47,27 @@ def read_committed(spark: SparkSession, state_dir: str, what: str) -> DataFrame
     if progress is None:
         return None
     data = spark.read.parquet(f"{state_dir}/data/{what}")
-    return data.join(F.broadcast(progress.select("batch").distinct()), "batch", "left_semi").drop("batch")
+    return data.join(progress.select("batch").distinct(), "batch", "left_semi").drop("batch")
+
+
+def extend_file_order(spark: SparkSession, files: DataFrame, path: str) -> DataFrame:
+    """(feed_file, received_at, file_seq) of every file seen so far.
+
+    Files that are new since the last run are numbered after all known ones,
+    in arrival order, and written once to a folder named for their first number.
+    """
+    done = 0
+    if path_exists(spark, path):
+        parts = [p for p in list_folders(spark, path) if write_completed(spark, p)]
+        known = spark.read.option("basePath", path).parquet(*parts) if parts else None
+        if known is not None:
+            done = known.agg(F.max("file_seq")).first()[0] or 0
+            files = files.join(known.select("feed_file"), "feed_file", "left_anti")
+    if not files.isEmpty():
+        fresh = number_rows(files, [F.col("received_at").asc(), F.col("feed_file").asc()], "file_seq", start=done + 1)
+        fresh.write.mode("overwrite").parquet(f"{path}/since={done + 1}")
+    parts = [p for p in list_folders(spark, path) if write_completed(spark, p)]
+    return spark.read.parquet(*parts).select("feed_file", "received_at", "file_seq")
 
 
 def run_incremental_import(
@@ -66,11 +86,7 @@ def run_incremental_import(
     """Import uncommitted files in arrival order; returns committed outcomes."""
     state = state_dir.rstrip("/")
     files = feed.groupBy("feed_file").agg(F.min("received_at").alias("received_at"))
-    order_path = f"{state}/file_order"
-    if not write_completed(spark, order_path):
-        ranked = number_rows(files, [F.col("received_at").asc(), F.col("feed_file").asc()], "file_seq")
-        ranked.write.mode("overwrite").parquet(order_path)
-    ranked = spark.read.parquet(order_path)
+    ranked = extend_file_order(spark, files, f"{state}/file_order")
     n_files = ranked.count()
     progress = committed_batches(spark, state)
     done = 0 if progress is None else (progress.agg(F.max("last_seq")).first()[0] or 0)
@@ -86,7 +102,7 @@ def run_incremental_import(
     while done < n_files and (max_commits is None or commits < max_commits):
         first, last = done + 1, min(n_files, done + files_per_commit)
         batch_files = ranked.filter(F.col("file_seq").between(first, last)).select("feed_file")
-        selected = (flag_member(feed, F.col("feed_file"), batch_files, "__in", spread=["feed_file", "line_no"])
+        selected = (flag_member(feed, F.col("feed_file"), batch_files, "__in")
                     .filter(F.col("__in")).drop("__in"))
         inserted = read_committed(spark, state, "leads")
         existing = recent
@@ -114,4 +130,4 @@ def committed_outcomes(spark: SparkSession, state_dir: str) -> DataFrame | None:
     if progress is None:
         return None
     data = spark.read.parquet(f"{state_dir}/data/outcomes")
-    return data.join(F.broadcast(progress.select("batch").distinct()), "batch", "left_semi").drop("batch")
+    return data.join(progress.select("batch").distinct(), "batch", "left_semi").drop("batch")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from feedgate.config import DEFAULT_CLOCK
 from feedgate.functions.typing import MALFORMED, SIMPLE_LEAD_FEED, type_feed
 from feedgate.plans.lookups import party_keys
-from feedgate.operators.lookup import DEFAULT_BROADCAST_KEYS, find_hot_keys, lookup_join
+from feedgate.operators.lookup import find_hot_keys, fits_broadcast, lookup_join
 from feedgate.sources.tables import read_feed, read_table
 
 # The ten spellings Spark accepts for the join types used here.
@@ -30,14 +30,14 @@ def _sides(spark: SparkSession, base: str):
     return left, right
 
 
-def _left_matched(left: DataFrame, right: DataFrame, n_parties: int) -> DataFrame:
+def _left_matched(left: DataFrame, right: DataFrame) -> DataFrame:
     """Every left row with its matching party key or null (party keys are
-    unique, so each row matches at most once). Hot customers are salted when
+    unique, so each row matches at most once). Hot customers are treated apart when
     the key set is too large to broadcast."""
-    small = n_parties <= DEFAULT_BROADCAST_KEYS
+    small = fits_broadcast(right)
     hot = [] if small else find_hot_keys(left, {"c": F.col("customerId")})["c"]
     joined = lookup_join(left, F.col("customerId"), right.withColumn("party_id_", F.col("party_id")),
-                         "party_id", hot=hot, spread=["feed_file", "line_no"], max_rows=n_parties)
+                         "party_id", hot=hot, small=small)
     return joined.select("feed_file", "line_no", "leadNumber", "customerId", F.col("party_id_").alias("party_id"))
 
 
@@ -60,8 +60,7 @@ def feed_party_join(spark: SparkSession, base: str, how: str) -> DataFrame:
     single task.
     """
     left, right = _sides(spark, base)
-    n_parties = read_table(spark, base, "parties").count()
-    matched = _left_matched(left, right, n_parties)
+    matched = _left_matched(left, right)
     if how == "left":
         return matched
     inner = matched.filter(F.col("party_id").isNotNull())
@@ -103,8 +102,7 @@ def join_type_sweep(spark, base):
     come from the skew-safe left join and one anti join, in one job.
     """
     left, right = _sides(spark, base)
-    n_parties = read_table(spark, base, "parties").count()
-    m = _left_matched(left, right, n_parties).agg(
+    m = _left_matched(left, right).agg(
         F.count(F.lit(1)).alias("n_left"), F.count("party_id").alias("n_inner"))
     u = _unmatched_right(left, right).agg(F.count(F.lit(1)).alias("n_unmatched_right"))
     both = m.unionByName(

@@ -39,6 +39,7 @@ from feedgate.operators.partitioning import explode_copies
 from feedgate.operators.report import outcome_counts
 from feedgate.operators.sinks import csv_sink_append, csv_sink_overwrite
 from feedgate.plans.lookups import existing_lead_keys, party_keys, product_group_keys
+from feedgate.sources.csv import CORRUPT
 from feedgate.sources.snapshot import lookup_snapshot
 from feedgate.sources.staging import stage
 
@@ -96,9 +97,16 @@ class LeadKeySets:
         return cols
 
 
-def collapse_copies(feed: DataFrame) -> DataFrame:
-    """One row per distinct feed row, with its number of identical copies."""
-    return feed.groupBy(*feed.columns).agg(F.count(F.lit(1)).alias(COPIES))
+def collapse_candidates(rows: DataFrame) -> DataFrame:
+    """Identical insert candidates as one row with their number.
+
+    Only among them does it matter which rows are copies, so all other rows
+    stay where they are instead of being shuffled by their whole content.
+    """
+    candidate = F.col("outcome") == CANDIDATE
+    same = [c for c in rows.columns if c != COPIES]
+    merged = rows.where(candidate).groupBy(*same).agg(F.sum(COPIES).alias(COPIES))
+    return rows.where(~candidate).unionByName(merged)
 
 
 def early_outcome() -> Column:
@@ -113,9 +121,8 @@ def early_outcome() -> Column:
     )
 
 
-def lead_hot_keys(feed: DataFrame, columns: list[str] | None = None, share: float = 0.01) -> dict[str, list]:
-    """Key values holding at least ``share`` of the raw feed rows, for the
-    given key columns (all three by default; none means no pass at all)."""
+def lead_hot_keys(feed: DataFrame, columns: list[str] | None = None) -> dict[str, list]:
+    """Key values frequent enough to overfill a task, for the given key columns (all three by default; none means no pass at all)."""
     exprs = {
         "customerId": parse_integer("customerId", "long"),
         "primaryContactId": parse_integer("primaryContactId", "long"),
@@ -125,28 +132,27 @@ def lead_hot_keys(feed: DataFrame, columns: list[str] | None = None, share: floa
     cols = list(exprs) if columns is None else columns
     if not cols:
         return {}
-    return find_hot_keys(feed, {c: exprs[c] for c in cols}, share=share)
+    return find_hot_keys(feed, {c: exprs[c] for c in cols})
 
 
 def screen_leads(feed: DataFrame) -> DataFrame:
-    """Collapsed, typed rows with ``early`` set for malformed or incomplete rows."""
-    return type_feed(collapse_copies(feed), LEAD_FEED).withColumn("early", early_outcome())
+    """Typed rows with ``early`` set for malformed or incomplete rows, each standing for itself."""
+    return type_feed(feed, LEAD_FEED).withColumn(COPIES, F.lit(1).cast("bigint")).withColumn("early", early_outcome())
 
 
 def check_keys(rows: DataFrame, keys: LeadKeySets, hot: dict[str, list] | None = None) -> DataFrame:
     """Customer, then contact, then product check; each only for the survivors
     of the previous one, so the first failing check wins. Adds ``fk_reason``."""
     hot = hot or {}
-    spread = LOCATION
     complete = F.col("early").isNull()
     rows = flag_member(rows, F.when(complete, F.col("customerId")), keys.parties, "customer_ok",
-                       hot=hot.get("customerId"), spread=spread)
+                       hot=hot.get("customerId"))
     cust = complete & F.col("customer_ok")
     rows = flag_member(rows, F.when(cust, F.col("primaryContactId")), keys.parties, "contact_ok",
-                       hot=hot.get("primaryContactId"), spread=spread)
+                       hot=hot.get("primaryContactId"))
     cont = cust & F.col("contact_ok")
     rows = flag_member(rows, F.when(cont, F.col("productGroupId")), keys.products, "product_ok",
-                       hot=hot.get("productGroupId"), spread=spread)
+                       hot=hot.get("productGroupId"))
     reason = (
         F.when(~complete, F.lit(None))
         .when(~F.col("customer_ok"), "unknown_customer")
@@ -162,7 +168,7 @@ def split_existing(rows: DataFrame, keys: LeadKeySets, hot: dict[str, list] | No
     hot = hot or {}
     passed = F.col("early").isNull() & F.col("fk_reason").isNull()
     rows = flag_member(rows, F.when(passed, F.col("leadNumber")), keys.existing, "is_existing",
-                       hot=hot.get("leadNumber"), spread=LOCATION)
+                       hot=hot.get("leadNumber"))
     outcome = F.coalesce(
         F.col("early"), F.col("fk_reason"),
         F.when(F.col("is_existing"), F.lit("update")).otherwise(F.lit(CANDIDATE)),
@@ -172,13 +178,15 @@ def split_existing(rows: DataFrame, keys: LeadKeySets, hot: dict[str, list] | No
 
 def survivor_order(file_rank: Column) -> Column:
     """Sort struct: file order, the twelve other fields ascending nulls last,
-    then location; the least row survives."""
+    then location, then the text as received, which tells ``1`` from ``001``
+    where a feed has no line numbers; the least row survives."""
     return F.struct(
         file_rank.alias("r"),
         nulls_last_struct(SURVIVOR_FIELDS).alias("k"),
         F.col("feed_file").alias("f"),
         F.col("line_no").alias("l"),
         F.col("received_at").alias("t"),
+        F.struct(*raw_text(LEAD_FEED)).alias("x"),
     )
 
 
@@ -202,7 +210,7 @@ def pick_survivors(rows: DataFrame, hot: dict[str, list] | None = None,
         .agg(F.min("__order").alias("__best"))
     )
     rows = lookup_join(rows, F.when(is_cand, F.col("leadNumber")), best, "__best_key",
-                       hot=hot.get("leadNumber"), spread=LOCATION)
+                       hot=hot.get("leadNumber"))
     survivor = is_cand & F.coalesce(F.col("__best").eqNullSafe(F.col("__order")), F.lit(False))
     later_file = is_cand & ~survivor & (F.col("__best.r") != F.col(FILE_RANK))
     return (
@@ -214,21 +222,21 @@ def pick_survivors(rows: DataFrame, hot: dict[str, list] | None = None,
 
 def classify_leads(feed: DataFrame, keys: LeadKeySets, hot: dict[str, list] | None = None,
                    file_rank: Column | None = None) -> DataFrame:
-    """The classification, one row per distinct feed row.
+    """The classification, one row per feed row; identical insert candidates share one.
 
     ``hot`` maps key columns to their hot values; by default the raw feed is
     scanned once for the columns whose lookup is too large to broadcast.
 
     The checked frame is written once before survivors are picked: the
     survivor aggregate and the join back both read it, so the feed scan,
-    the copy collapse and the four key joins run only once.
+    the typing and the four key joins run only once.
     """
     if hot is None:
         hot = lead_hot_keys(feed, keys.shuffled_lookups())
     rows = screen_leads(feed)
     rows = check_keys(rows, keys, hot)
     rows = stage(split_existing(rows, keys, hot), "lead-checked")
-    return pick_survivors(rows, hot, file_rank)
+    return pick_survivors(collapse_candidates(rows), hot, file_rank)
 
 
 def expand_copies(rows: DataFrame, staged: bool = False) -> DataFrame:
@@ -325,7 +333,10 @@ def quarantine_rows(rows: DataFrame, with_corrupt_record: bool = False) -> DataF
     """Rejected rows with location, the feed fields as received and a reason."""
     cols = [F.col("feed_file"), F.col("line_no"), *raw_text(LEAD_FEED)]
     if with_corrupt_record:
-        cols.append(corrupt_record_text(LEAD_FEED).alias("raw_record"))
+        line = corrupt_record_text(LEAD_FEED)
+        if CORRUPT in rows.columns:
+            line = F.coalesce(F.col(CORRUPT), line)
+        cols.append(line.alias("raw_record"))
     return rows.select(*cols, F.col("outcome").alias("reason"))
 
 
@@ -335,9 +346,9 @@ def outcome_rows(numbered: DataFrame) -> DataFrame:
 
 
 def parquet_target(base: str):
-    """A target writer appending Parquet under ``base/<table>``."""
+    """A target writer for one run: Parquet under ``base/<table>``, replaced if the run is repeated."""
     def write(df: DataFrame, table: str) -> None:
-        df.write.mode("append").parquet(f"{base.rstrip('/')}/{table}")
+        df.write.mode("overwrite").parquet(f"{base.rstrip('/')}/{table}")
     return write
 
 
@@ -384,8 +395,8 @@ def run_lead_import(
     appended), then leads, lead_resources and lead_items (parent first;
     nothing when there is no insert) and the run report. The classified
     feed is materialised once; every output is a projection of it.
-    Targets are appended through ``write_target(df, table)``, Parquet under
-    ``out_dir/targets`` by default.
+    Targets are written through ``write_target(df, table)``, by default to
+    Parquet under ``out_dir/targets``, where a repeated run replaces its own rows.
     """
     out = out_dir.rstrip("/")
     keys = load_key_snapshots(spark, snapshot_dir or f"{out}/snapshots", parties, product_groups,

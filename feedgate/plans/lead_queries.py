@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from feedgate.config import DEFAULT_CLOCK
 from feedgate.functions.typing import LEAD_FEED, MALFORMED, raw_text, type_feed
-from feedgate.operators.lookup import lookup_join
+from feedgate.operators.lookup import fits_broadcast, lookup_join
 from feedgate.operators.report import first_rows_per_group, outcome_counts
 from feedgate.plans.lead_import import (
     CANDIDATE,
@@ -243,8 +243,7 @@ def lookup_window_misses(spark, base):
     failing = rows.filter(F.col("fk_reason").isin("unknown_customer", "unknown_contact"))
     key = F.when(F.col("fk_reason") == "unknown_customer", F.col("customerId")).otherwise(F.col("primaryContactId"))
     hot_keys = sorted(set(hot.get("customerId", [])) | set(hot.get("primaryContactId", [])))
-    joined = lookup_join(failing, key, parties, "party_id", hot=hot_keys, spread=["feed_file", "line_no"],
-                         max_rows=parties.count())
+    joined = lookup_join(failing, key, parties, "party_id", hot=hot_keys, small=fits_broadcast(parties))
     return _rows(joined.filter(F.col("__rk").isNotNull())).select(
         "feed_file", "line_no", F.col("fk_reason").alias("outcome"),
         F.col("__rk").alias("party_id"), "status", "creation_date")

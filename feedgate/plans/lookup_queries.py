@@ -12,14 +12,21 @@ from feedgate.operators.numbering import number_rows
 from feedgate.plans.lookups import existing_lead_keys, party_keys, product_group_keys
 from feedgate.sources.jdbc import key_ranges
 from feedgate.sources.snapshot import lookup_snapshot
-from feedgate.sources.staging import staging_root
-from feedgate.sources.tables import read_table
+from feedgate.sources.staging import table_state
+from feedgate.sources.tables import read_table, table_path
 
 
 def snapshot_folder(spark: SparkSession, base: str, name: str) -> str:
-    """Where snapshots derived from the tables under ``base`` are kept."""
-    tag = hashlib.sha1(f"{base.rstrip('/')}|{DEFAULT_CLOCK}".encode()).hexdigest()[:16]
-    return f"{staging_root(spark)}/snapshots/{name}-{tag}"
+    """Where snapshots derived from the tables under ``base`` are kept.
+
+    They lie under ``spark.feedgate.snapshots.dir``, by default in the
+    warehouse, so that later sessions find them. The name changes with the size
+    and time of the source tables: changed tables get a new snapshot.
+    """
+    root = spark.conf.get("spark.feedgate.snapshots.dir", None) or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/feedgate-snapshots"
+    state = [table_state(spark, table_path(base, t)) for t in ("parties", "product_groups", "existing_leads")]
+    tag = hashlib.sha1(f"{base.rstrip('/')}|{DEFAULT_CLOCK}|{state}".encode()).hexdigest()[:16]
+    return f"{root}/{name}-{tag}"
 
 
 def _snapshot_path(spark: SparkSession, base: str, name: str) -> str:

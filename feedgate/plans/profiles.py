@@ -118,7 +118,7 @@ def existing_lead_orphan_parties(spark, base):
     parties = read_table(spark, base, "parties")
     keys = KeySet(parties.select("party_id"), parties.count())
     hot = [] if keys.broadcastable() else find_hot_keys(roles, {"party_id": F.col("party_id")})["party_id"]
-    flagged = flag_member(roles, F.col("party_id"), keys, "__known", hot=hot, spread=["lead_id", "role"])
+    flagged = flag_member(roles, F.col("party_id"), keys, "__known", hot=hot)
     return flagged.filter(~F.col("__known")).select("lead_id", "role", "party_id")
 
 
@@ -130,8 +130,7 @@ def key_type_alignment(spark, base):
     parties = read_table(spark, base, "parties")
     keys = KeySet(parties.select("party_id"), parties.count())
     hot = [] if keys.broadcastable() else find_hot_keys(feed, {"k": parse_integer("customerId", "long")})["k"]
-    flagged = stage(flag_member(rows, F.col("customer_key"), keys, "matched", hot=hot,
-                                spread=["feed_file", "line_no"]), "key-alignment")
+    flagged = stage(flag_member(rows, F.col("customer_key"), keys, "matched", hot=hot), "key-alignment")
     return (explode_copies(flagged, "copies")
             .select("feed_file", "line_no", "customerId", "customer_key", "matched"))
 

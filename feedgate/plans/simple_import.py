@@ -37,7 +37,7 @@ def classify_simple(feed: DataFrame, parties: DataFrame, clock: Clock = DEFAULT_
     early = F.when(F.col(MALFORMED), "malformed").when(F.col("leadNumber").isNull(), "missing_lead_number")
     rows = rows.withColumn("early", early)
     rows = flag_member(rows, F.when(F.col("early").isNull(), F.col("customerId")), keys,
-                       "customer_ok", hot=hot.get("customerId"), spread=LOCATION)
+                       "customer_ok", hot=hot.get("customerId"))
     outcome = F.coalesce(F.col("early"),
                          F.when(F.col("customer_ok"), "loaded").otherwise("unknown_customer"))
     return rows.withColumn("outcome", outcome)

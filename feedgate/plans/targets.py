@@ -17,17 +17,22 @@ loaders here make a run's load all-or-nothing and repeatable:
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from feedgate.sources.staging import path_exists
+from feedgate.sources.staging import path_exists, write_completed
 
 
 TARGET_ORDER = ("leads", "lead_resources", "lead_items")
 
 
 def load_targets_to_files(spark: SparkSession, base: str, run_id: str, targets: dict[str, DataFrame]) -> None:
-    """Write the targets of one run, parent first, then commit the run."""
+    """Write the targets of one run, parent first, then commit the run.
+
+    A run that is already committed stays as it is, so a retry can only finish
+    what an earlier attempt left undone.
+    """
     b = base.rstrip("/")
+    if write_completed(spark, f"{b}/_commits/run_id={run_id}"):
+        return
     for name in TARGET_ORDER:
         if name in targets:
             targets[name].write.mode("overwrite").parquet(f"{b}/{name}/run_id={run_id}")
@@ -42,7 +47,7 @@ def read_committed(spark: SparkSession, base: str, name: str) -> DataFrame:
     if not path_exists(spark, f"{b}/_commits"):
         return rows.limit(0)
     committed = spark.read.parquet(f"{b}/_commits").select("run_id").distinct()
-    return rows.join(F.broadcast(committed), "run_id", "left_semi")
+    return rows.join(committed, "run_id", "left_semi")
 
 
 def load_targets_to_database(spark: SparkSession, url: str, run_id: str, targets: dict[str, DataFrame],

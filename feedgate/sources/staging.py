@@ -63,6 +63,23 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders directly under ``path``; none if it does not exist."""
+    if not path_exists(spark, path):
+        return []
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [f"{path}/{st.getPath().getName()}" for st in fs.listStatus(root) if st.isDirectory()]
+
+
+def table_state(spark: SparkSession, path: str) -> tuple[int, int, int]:
+    """(bytes, files, time of the last change) of a table; changes when the table is written again."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    size = fs.getContentSummary(p)
+    return size.getLength(), size.getFileCount(), fs.getFileStatus(p).getModificationTime()
+
+
 def write_completed(spark: SparkSession, path: str) -> bool:
     """True when a completed Spark write (with ``_SUCCESS``) exists at path."""
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedgate.functions.timeparse import parse_db_timestamp
+from feedgate.sources.tables import stream_table
 
 NOTICE_SCHEMA = T.StructType([
     T.StructField("key", T.BinaryType()),
@@ -35,15 +36,10 @@ PAYLOAD_SCHEMA = "job string, feed string, event string, at string, user string"
 RECORD_ID = ["topic", "partition", "offset"]
 
 
-def file_notice_stream(spark: SparkSession, directory: str, glob: str | None = None,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Notification records from Parquet files in Kafka's layout."""
-    r = spark.readStream.schema(NOTICE_SCHEMA)
-    if glob:
-        r = r.option("pathGlobFilter", glob)
-    if max_files_per_trigger:
-        r = r.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return r.parquet(directory)
+def file_notice_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Notification records from a Parquet file or folder in Kafka's layout."""
+    options = {"maxFilesPerTrigger": str(max_files_per_trigger)} if max_files_per_trigger else {}
+    return stream_table(spark, path, NOTICE_SCHEMA, **options)
 
 
 def kafka_notice_stream(spark: SparkSession, servers: str, topic: str, **options: str) -> DataFrame:
@@ -64,10 +60,12 @@ def payload_text() -> Column:
 def is_json_object(text: Column) -> Column:
     """True when the text is exactly one JSON object (white space allowed).
 
-    The outermost value must be an object, and wrapping the text in a JSON
-    array must give exactly one element, which rules out trailing content.
+    The outermost value must be an object. Followed by a mark of our own in a
+    JSON array, the text must give exactly one element before that mark, which
+    rules out anything after the object, a closing bracket included.
     """
-    one = F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")) == 1
+    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit(',"end"]')), "array<string>", {"allowSingleQuotes": "false"})
+    one = (F.size(wrapped) == 2) & (F.get(wrapped, F.lit(1)) == "end")
     return F.coalesce(F.json_object_keys(text).isNotNull() & one, F.lit(False))
 
 

@@ -1,8 +1,9 @@
 """Streaming jobs over the notification topic and the lead feed, each a
 function of (spark, tables_dir).
 
-The topic is read from ``import_notices.parquet`` as a file stream in
-Kafka's layout; against a broker, swap in :func:`kafka_notice_stream`.
+The topic is read from the table ``import_notices`` as a file stream in
+Kafka's layout, whether the table is one file or a folder of them. To follow a
+broker, pass ``notices=kafka_notice_stream(...)``.
 Each job drains what is available into a sink under a fresh folder with its
 own checkpoint and returns the sink's content. Running a job again on the
 same checkpoint resumes where it stopped without losing or repeating rows.
@@ -16,10 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgate.functions.typing import LEAD_FEED, raw_text, type_feed
-from feedgate.operators.lookup import find_hot_keys, flag_member
+from feedgate.operators.attach import broadcast_if_small
 from feedgate.plans.lead_import import early_outcome, run_lead_import
-from feedgate.sources.staging import new_path, path_exists
-from feedgate.sources.tables import read_feed, read_table
+from feedgate.sources.staging import list_folders, new_path, path_exists, write_completed
+from feedgate.sources.tables import read_feed, read_table, stream_table, table_path
 from feedgate.streaming.notices import (
     decode_notices,
     dedup_notices,
@@ -33,8 +34,8 @@ from feedgate.streaming.notices import (
 from feedgate.streaming.runner import drain_to_parquet, drain_with
 
 
-def _notices(spark: SparkSession, base: str) -> DataFrame:
-    return file_notice_stream(spark, base, glob="import_notices.parquet")
+def _notices(spark: SparkSession, base: str, notices: DataFrame | None) -> DataFrame:
+    return file_notice_stream(spark, table_path(base, "import_notices")) if notices is None else notices
 
 
 def _read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -45,43 +46,43 @@ def _read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.parquet(path).select(*empty.columns)
 
 
-def import_notice_passthrough(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+def import_notice_passthrough(spark: SparkSession, base: str, out_dir: str | None = None, notices: DataFrame | None = None) -> DataFrame:
     """Every record unchanged into a Parquet sink, exactly once per record."""
     out = out_dir or new_path(spark, "notice-passthrough")
-    drain_to_parquet(_notices(spark, base), f"{out}/records", f"{out}/checkpoint")
+    drain_to_parquet(_notices(spark, base, notices), f"{out}/records", f"{out}/checkpoint")
     return spark.read.parquet(f"{out}/records")
 
 
-def decode_with_quarantine(spark: SparkSession, base: str, out_dir: str) -> None:
+def decode_with_quarantine(spark: SparkSession, base: str, out_dir: str, notices: DataFrame | None = None) -> None:
     """Decode the stream; undecodable records go to the payload quarantine."""
     def handler(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         decode_notices(batch).write.mode("overwrite").parquet(f"{out_dir}/decoded/batch={batch_id}")
         quarantine_notices(batch).write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch={batch_id}")
         batch.unpersist()
-    drain_with(_notices(spark, base), handler, f"{out_dir}/checkpoint")
+    drain_with(_notices(spark, base, notices), handler, f"{out_dir}/checkpoint")
 
 
-def notice_decode_stream(spark, base, out_dir: str | None = None):
+def notice_decode_stream(spark, base, out_dir: str | None = None, notices: DataFrame | None = None):
     """Typed payload fields of every decodable record."""
     out = out_dir or new_path(spark, "notice-decode")
-    decode_with_quarantine(spark, base, out)
+    decode_with_quarantine(spark, base, out, notices)
     empty = decode_notices(spark.createDataFrame([], read_table(spark, base, "import_notices").schema))
     return _read_batches(spark, f"{out}/decoded", empty.schema)
 
 
-def notice_payload_quarantine(spark, base, out_dir: str | None = None):
+def notice_payload_quarantine(spark, base, out_dir: str | None = None, notices: DataFrame | None = None):
     """Records with a null or undecodable payload, with the reason."""
     out = out_dir or new_path(spark, "notice-decode")
-    decode_with_quarantine(spark, base, out)
+    decode_with_quarantine(spark, base, out, notices)
     empty = quarantine_notices(spark.createDataFrame([], read_table(spark, base, "import_notices").schema))
     return _read_batches(spark, f"{out}/quarantine", empty.schema)
 
 
-def notice_dedup_stream(spark, base, out_dir: str | None = None):
+def notice_dedup_stream(spark, base, out_dir: str | None = None, notices: DataFrame | None = None):
     """One record per (topic, partition, offset); seen offsets kept in state."""
     out = out_dir or new_path(spark, "notice-dedup")
-    drain_to_parquet(dedup_notices(_notices(spark, base)), f"{out}/records", f"{out}/checkpoint")
+    drain_to_parquet(dedup_notices(_notices(spark, base, notices)), f"{out}/records", f"{out}/checkpoint")
     return spark.read.parquet(f"{out}/records")
 
 
@@ -107,18 +108,18 @@ def _latest_versions(spark, stream: DataFrame, out: str, keys: list[str], empty:
     return latest.select(*keys, *[F.col(f"m.{c}").alias(c) for c in values]).select(*empty.columns)
 
 
-def notice_window_counts(spark, base, out_dir: str | None = None):
+def notice_window_counts(spark, base, out_dir: str | None = None, notices: DataFrame | None = None):
     """Hourly event counts per job and event over distinct decoded records."""
     out = out_dir or new_path(spark, "notice-windows")
-    stream = hourly_event_counts(decode_notices(dedup_notices(_notices(spark, base))))
+    stream = hourly_event_counts(decode_notices(dedup_notices(_notices(spark, base, notices))))
     empty = hourly_event_counts(decode_notices(read_table(spark, base, "import_notices").limit(0)))
     return _latest_versions(spark, stream, out, ["window_start", "job", "event"], empty)
 
 
-def notice_latest_status(spark, base, out_dir: str | None = None):
+def notice_latest_status(spark, base, out_dir: str | None = None, notices: DataFrame | None = None):
     """Latest status and event count of each feed file from the stream."""
     out = out_dir or new_path(spark, "notice-latest")
-    stream = latest_feed_status(decode_notices(dedup_notices(_notices(spark, base))))
+    stream = latest_feed_status(decode_notices(dedup_notices(_notices(spark, base, notices))))
     empty = latest_feed_status(decode_notices(read_table(spark, base, "import_notices").limit(0)))
     return _latest_versions(spark, stream, out, ["feed"], empty)
 
@@ -138,7 +139,7 @@ def lead_feed_stream_validation(spark, base, out_dir: str | None = None):
     are appended to the quarantines per micro-batch."""
     out = out_dir or new_path(spark, "feed-validation")
     schema = read_table(spark, base, "lead_feed").schema
-    stream = spark.readStream.schema(schema).option("pathGlobFilter", "lead_feed.parquet").parquet(base)
+    stream = stream_table(spark, table_path(base, "lead_feed"), schema)
 
     def handler(batch: DataFrame, batch_id: int) -> None:
         typed = type_feed(batch, LEAD_FEED).withColumn(
@@ -156,16 +157,16 @@ def lead_feed_stream_validation(spark, base, out_dir: str | None = None):
     return _read_batches(spark, f"{out}/outcomes", "feed_file string, line_no bigint, leadNumber string, outcome string")
 
 
-def notice_triggered_import(spark, base, out_dir: str | None = None):
+def notice_triggered_import(spark, base, out_dir: str | None = None, notices: DataFrame | None = None):
     """Run the full lead import over the lead files announced as completed.
 
     The stream records announced files in a registry (idempotent per
-    micro-batch). Files announced but not yet imported are then imported
-    as one feed in a run folder of their own; a run counts as committed
-    once its outcomes are written, and only committed runs count as
-    imported, so a restart after a failure imports the files again in a new
-    run and no file is ever imported twice. Returns the outcomes of all
-    committed runs.
+    micro-batch). Whenever it names new ones, all announced files are
+    imported as one feed into a run folder of their own, and the newest run
+    whose outcomes are complete replaces the earlier ones. Ids and outcomes
+    are therefore the same however the announcements were spread over time,
+    no file is in the result twice, and a run that failed leaves the previous
+    result in place.
     """
     out = out_dir or new_path(spark, "triggered-import")
     announced = f"{out}/announced"
@@ -176,39 +177,29 @@ def notice_triggered_import(spark, base, out_dir: str | None = None):
          .select(F.col("feed").alias("feed_file")).distinct()
          .write.mode("overwrite").parquet(f"{announced}/batch={batch_id}"))
 
-    drain_with(_notices(spark, base), handler, f"{out}/checkpoint")
+    drain_with(_notices(spark, base, notices), handler, f"{out}/checkpoint")
     files = _read_batches(spark, announced, "feed_file string").distinct()
-    runs = f"{out}/runs"
     outcome_schema = "feed_file string, line_no bigint, leadNumber string, outcome string, lead_id bigint"
-    done = _committed_outcomes(spark, runs, outcome_schema)
-    files = files.join(done.select("feed_file").distinct(), "feed_file", "left_anti")
-    feed = read_feed(spark, base, "lead_feed")
-    hot = find_hot_keys(read_table(spark, base, "lead_feed"), {"feed_file": F.col("feed_file")})["feed_file"]
-    selected = flag_member(feed, F.col("feed_file"), files, "__announced", hot=hot,
-                           spread=["feed_file", "line_no"]).filter(F.col("__announced")).drop("__announced")
-    if not selected.isEmpty():
-        run_dir = f"{runs}/{uuid.uuid4().hex}"
+    number, done, known = _newest_run(spark, f"{out}/runs")
+    if known is None or not files.join(known, "feed_file", "left_anti").isEmpty():
+        run_dir = f"{out}/runs/{number + 1:09d}-{uuid.uuid4().hex}"
+        feed = read_feed(spark, base, "lead_feed")
+        selected = feed.join(broadcast_if_small(files), "feed_file", "left_semi").select(feed.columns)
         result = run_lead_import(spark, selected, read_table(spark, base, "parties"),
                                  read_table(spark, base, "product_groups"),
                                  read_table(spark, base, "existing_leads"), f"{run_dir}/import")
+        files.write.parquet(f"{run_dir}/files")
         result.outcomes.write.parquet(f"{run_dir}/outcomes")
-    return _committed_outcomes(spark, runs, outcome_schema)
-
-
-def _committed_outcomes(spark: SparkSession, runs: str, schema: str) -> DataFrame:
-    """Outcomes of every run whose outcome table was completely written."""
-    from feedgate.sources.staging import write_completed
-
-    if not path_exists(spark, runs):
-        return spark.createDataFrame([], schema)
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(runs)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    done = [f"{runs}/{st.getPath().getName()}/outcomes" for st in fs.listStatus(root)
-            if write_completed(spark, f"{runs}/{st.getPath().getName()}/outcomes")]
-    if not done:
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(*done)
+        done = f"{run_dir}/outcomes"
+    return spark.read.schema(outcome_schema).parquet(done)
+
+
+def _newest_run(spark: SparkSession, runs: str) -> tuple[int, str | None, DataFrame | None]:
+    """(highest run number, outcomes, imported files) of the newest complete run."""
+    folders = sorted(list_folders(spark, runs), reverse=True)
+    last = next((f for f in folders if write_completed(spark, f"{f}/outcomes")), None)
+    number = int(folders[0].split("/")[-1].split("-")[0]) if folders else 0
+    return (number, f"{last}/outcomes", spark.read.parquet(f"{last}/files")) if last else (number, None, None)
 
 
 def notice_import_lag(spark, base):

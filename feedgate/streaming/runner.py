@@ -27,22 +27,3 @@ def drain_with(stream: DataFrame, handler: Callable[[DataFrame, int], None], che
     q = (stream.writeStream.outputMode(output_mode).foreachBatch(handler)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
-
-
-def batch_overwrite(path: str) -> Callable[[DataFrame, int], None]:
-    """A foreachBatch handler writing each batch to ``path/batch=<id>``.
-
-    A batch replayed after a restart has the same id and rewrites the same
-    folder, so no row is written twice.
-    """
-    def handler(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch={batch_id}")
-    return handler
-
-
-def replace_snapshot(path: str) -> Callable[[DataFrame, int], None]:
-    """A foreachBatch handler for complete-mode results: each batch replaces
-    the snapshot at ``path/v=<id>``; the newest complete version is current."""
-    def handler(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/v={batch_id:012d}")
-    return handler

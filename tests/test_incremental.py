@@ -31,3 +31,23 @@ def test_resumed_run_equals_one_pass(spark, data_dir, tmp_path):
     assert got == want
     again = run_incremental_import(spark, *args)
     assert again.count() == full.count()
+
+
+def test_file_that_arrives_later_is_imported(spark, data_dir, tmp_path):
+    base = os.path.join(data_dir, "sf0.001")
+    read = lambda n: spark.read.parquet(f"{base}/{n}.parquet")
+    feed = read("lead_feed")
+    names = [r.feed_file for r in feed.select("feed_file").distinct().orderBy("feed_file").limit(3).collect()]
+    rest = (read("parties"), read("product_groups"), read("existing_leads"), str(tmp_path / "state"))
+    run_incremental_import(spark, feed.filter(F.col("feed_file").isin(names[1:])), *rest, files_per_commit=2)
+    full = run_incremental_import(spark, feed.filter(F.col("feed_file").isin(names)), *rest)
+    assert full.count() == feed.filter(F.col("feed_file").isin(names)).count()
+
+
+def test_retry_leaves_a_committed_run_alone(spark, tmp_path):
+    from feedgate.plans.targets import load_targets_to_files, read_committed
+
+    base = str(tmp_path / "targets")
+    load_targets_to_files(spark, base, "r1", {"leads": spark.range(5)})
+    load_targets_to_files(spark, base, "r1", {"leads": spark.range(2)})
+    assert read_committed(spark, base, "leads").count() == 5

@@ -159,14 +159,14 @@ def test_file_order_mode_inserts_in_first_file(spark):
     assert got == [("b.csv", 2, "insert", 1), ("b.csv", 3, "duplicate", None), ("c.csv", 2, "update", None)]
 
 
-def test_shuffle_path_with_salting_equals_broadcast_path(spark, data_dir, monkeypatch):
+def test_shuffle_path_with_hot_keys_equals_broadcast_path(spark, data_dir, monkeypatch):
     from feedgate.operators import lookup
     from feedgate.plans import lead_queries
 
     base = os.path.join(data_dir, "odd")
     want = sorted(tuple(r) for r in lead_queries.lead_import_incremental(spark, base).collect())
-    monkeypatch.setattr(lookup, "DEFAULT_BROADCAST_KEYS", 0)
-    monkeypatch.setattr(lookup, "HOT_KEY_MIN_ROWS", 0)
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(lookup, "EASY_ROWS_PER_TASK", 0)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         got_df = lead_queries.lead_import_incremental(spark, base)
@@ -174,3 +174,11 @@ def test_shuffle_path_with_salting_equals_broadcast_path(spark, data_dir, monkey
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert got == want
+
+
+def test_same_number_written_differently_has_one_survivor(spark):
+    plain = row(None, "K1")
+    padded = tuple("00" + v if isinstance(v, str) and v == plain[4] else v for v in plain)
+    assert plain != padded
+    out = outcome_rows(number_inserts(classify_leads(spark.createDataFrame([plain, padded], FEED_COLS), key_sets(spark))))
+    assert sorted(r.outcome for r in out.collect()) == ["duplicate", "insert"]

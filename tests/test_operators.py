@@ -13,15 +13,15 @@ def _feed(spark):
 def test_hot_keys_are_bounded_and_found(spark, monkeypatch):
     from feedgate.operators import lookup
 
-    monkeypatch.setattr(lookup, "HOT_KEY_MIN_ROWS", 0)
-    hot = find_hot_keys(_feed(spark), {"k": F.col("k")}, share=0.1)
+    monkeypatch.setattr(lookup, "EASY_ROWS_PER_TASK", 0)
+    hot = find_hot_keys(_feed(spark), {"k": F.col("k")})
     assert hot["k"] == ["7"]
 
 
-def test_salted_lookup_equals_plain_join(spark):
+def test_lookup_with_hot_keys_equals_plain_join(spark):
     feed = _feed(spark)
     lookup = spark.createDataFrame([(7, "seven"), (3, "three"), (5, "five")], "key bigint, name string")
-    salted = lookup_join(feed, F.col("k"), lookup, "key", hot=["7"], spread=["id"], salt_buckets=8)
+    salted = lookup_join(feed, F.col("k"), lookup, "key", hot=["7"])
     got = sorted((r.id, r.name) for r in salted.collect())
     plain = feed.join(lookup, feed.k == lookup.key, "left")
     want = sorted((r.id, r.name) for r in plain.collect())
@@ -31,7 +31,7 @@ def test_salted_lookup_equals_plain_join(spark):
 def test_membership_ignores_repeats_and_nulls(spark):
     feed = _feed(spark)
     keys = spark.createDataFrame([(7,), (7,), (None,), (4,)], "key bigint")
-    out = flag_member(feed, F.col("k"), keys, "hit", hot=["7"], spread=["id"])
+    out = flag_member(feed, F.col("k"), keys, "hit", hot=["7"])
     assert out.count() == feed.count()
     assert out.filter(F.col("k").isNull() & F.col("hit")).count() == 0
     assert out.filter(F.col("hit")).count() == feed.filter(F.col("k").isin(7, 4)).count()
@@ -82,3 +82,19 @@ def test_explode_copies_spreads_huge_groups(spark):
         got = sorted((r["k"], r["__copy"]) for r in explode_copies(df, "copies", chunk=chunk).collect())
         want = sorted([("a", i) for i in range(1, 8)] + [("b", 1)] + [("c", i) for i in range(1, 4)])
         assert got == want
+
+
+def test_hot_and_null_keys_spread_over_tasks(spark):
+    """One key with half of the rows and nulls with a third do not gather in one task."""
+    from feedgate.operators.attach import attach
+
+    rows = spark.range(0, 6000).select("id", F.when(F.col("id") % 6 < 3, 7).when(F.col("id") % 6 == 3, F.col("id")).alias("k"))
+    lookup = spark.range(0, 6000).select(F.col("id").alias("k"), F.concat(F.lit("v"), "id").alias("v"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        out = attach(rows, "k", lookup, limit=0)
+        sizes = [r["count"] for r in out.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert out.where("v is null").count() == 2000 and out.where("v = 'v7'").count() >= 3000
+    assert len(sizes) == 8 and max(sizes) < 2 * 6000 / 8

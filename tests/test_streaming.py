@@ -117,3 +117,39 @@ def test_stream_validation_restart_repeats_no_row(spark, data_dir, tmp_path):
     fmt = spark.read.option("header", True).csv(f"{out}/quarantine/format")
     assert fmt.count() == first.filter(F.col("outcome") == "malformed").count()
     assert first.filter(F.col("outcome") == "valid").count() <= _well_formed(spark, base).count()
+
+
+def test_tables_in_parts_give_the_same_streams(spark, data_dir, tmp_path):
+    """A table stored as a folder of part files is read whole, like a single file."""
+    from feedgate.streaming import queries as sq
+
+    base, parts = os.path.join(data_dir, "sf0.001"), str(tmp_path / "parts")
+    for t in ("import_notices", "lead_feed", "parties", "product_groups", "existing_leads"):
+        spark.read.parquet(f"{base}/{t}.parquet").repartition(3).write.parquet(f"{parts}/{t}.parquet")
+    for query in (sq.import_notice_passthrough, sq.notice_decode_stream, sq.notice_payload_quarantine, sq.notice_dedup_stream,
+                  sq.notice_window_counts, sq.notice_latest_status, sq.lead_feed_stream_validation, sq.notice_triggered_import):
+        one, many = (sorted(map(repr, query(spark, d).collect())) for d in (base, parts))
+        assert one == many and one, query.__name__
+
+
+def test_announcements_in_two_batches_import_as_one_feed(spark, data_dir, tmp_path):
+    from feedgate.streaming import queries as sq
+
+    base, part = os.path.join(data_dir, "sf0.001"), str(tmp_path / "notices")
+    records = spark.read.parquet(f"{base}/import_notices.parquet")
+    want = sorted(map(repr, sq.notice_triggered_import(spark, base).collect()))
+    out, sizes = str(tmp_path / "out"), []
+    for i in (0, 1):
+        records.where(F.col("offset") % 2 == i).write.mode("append").parquet(part)
+        got = sorted(map(repr, sq.notice_triggered_import(spark, base, out, file_notice_stream(spark, part)).collect()))
+        sizes.append(len(got))
+    assert got == want and sizes[0] < sizes[1]
+
+
+def test_trailing_text_and_single_quotes_are_no_object(spark):
+    # Payloads made up for the test.
+    from feedgate.streaming.notices import is_json_object
+
+    texts = ['{"job":"a"}', ' {"job":"a"} ', '{"job":"a"}]', '{"job":"a"}] x', "{'job':'a'}", '{"job":"a"},{"b":1}', "[1]", "3", "", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(is_json_object(F.col("t")).alias("ok")).collect()
+    assert [r.ok for r in rows] == [True, True] + [False] * 8
