@@ -4,8 +4,7 @@ These wrap Spark's JDBC data source. Reads push filters and column choice
 into the database; range reads split a table over a numeric key bounded by
 its real minimum and maximum; writes append with a capped number of
 connections. Spark commits JDBC writes per partition, so a write is not
-atomic: :func:`jdbc_append` therefore stages the keyed rows first and
-loads from the staged copy, so that a retry writes the very same rows.
+atomic; ``feedgate.plans.targets.load_targets_to_database`` loads all or nothing.
 """
 
 from __future__ import annotations
