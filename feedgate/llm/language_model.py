@@ -37,10 +37,12 @@ from feedgate.sources.staging import new_path, remove_at_exit
 
 END, START = np.uint64(1), np.uint64(2)
 #: Text bytes that one file of the model answers for.
-SHARD_BYTES = 256 << 20
-LEAST_SHARDS = 32
+SHARD_BYTES = 64 << 20
+LEAST_SHARDS = 128
 #: Tokens that a task holds at a time; a longer text is still scored whole.
-BLOCK_TOKENS = 1_500_000
+BLOCK_TOKENS = 500_000
+#: Keys whose sums a task keeps before it deals them out.
+HELD_KEYS = 2_500_000
 #: Added to every count of the plain word model.
 ADDED = 0.1
 WORD_FIELDS = ("count", "lefts", "once", "twice", "more")
@@ -154,7 +156,7 @@ def summed(parts: Iterator[tuple[np.ndarray, np.ndarray]], fields: int, shards:
     kept = nothing
     for keys, values in parts:
         kept = sum_sorted(np.concatenate([kept[0], keys]), np.concatenate([kept[1], values], axis=1))
-        if len(kept[0]) > 3 * BLOCK_TOKENS:
+        if len(kept[0]) > HELD_KEYS:
             yield deal(*kept, shards)
             kept = nothing
     if len(kept[0]):
