@@ -17,16 +17,23 @@ from pyspark.sql import functions as F
 
 from feedgate.llm import byte_bpe, contamination, line_dedup, simhash, toxicity
 from feedgate.llm.queries import rank_file
+from feedgate.llm.text import row_key
 from feedgate.operators.attach import broadcast_if_small
 from feedgate.sources.staging import stage
 from feedgate.sources.tables import read_table
 
 
+def without(docs: DataFrame, rows: DataFrame, name: str) -> DataFrame:
+    """``docs`` without the rows whose keys (column ``row``) stand in ``rows``."""
+    gone = broadcast_if_small(stage(rows.select(F.col("row").alias("__row")), name))
+    return docs.withColumn("__row", row_key()).join(gone, "__row", "left_anti").select(docs.columns)
+
+
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose probability of being toxic is below one half."""
     model = toxicity.train(docs, read_table(spark, sf_dir, "labels"))
-    toxic = stage(toxicity.score(docs.select("doc_id", "text"), model).where("toxicity >= 0.5").select("doc_id"), "toxic")
-    return docs.join(broadcast_if_small(toxic), "doc_id", "left_anti").select(docs.columns)
+    scores = toxicity.score(docs.select(row_key().alias("row"), "text"), model)
+    return without(docs, scores.where("toxicity >= 0.5"), "toxic")
 
 
 def cut_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,17 +43,25 @@ def cut_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates."""
-    groups = simhash.near_duplicates(docs, shingle_words=3, max_bits=3)
-    others = groups.where("doc_id <> component_id").select("doc_id")
-    return docs.join(broadcast_if_small(stage(others, "near-duplicates")), "doc_id", "left_anti").select(docs.columns)
+    """The document with the smallest id of each group of near-duplicates.
+
+    If that document was stored several times, one of its rows stays.
+    """
+    rows = docs.select(row_key().alias("doc_id"), "text")
+    groups = stage(simhash.near_duplicates(rows, shingle_words=3, max_bits=3).withColumnRenamed("doc_id", "row"), "groups")
+    kept = without(docs, groups.where("row <> component_id"), "near-duplicates")
+    again = groups.where("row = component_id").groupBy("row").count().where("count > 1")
+    again = stage(again.select(F.col("row").alias("__row")), "repeated")
+    keyed = kept.withColumn("__row", row_key())
+    one_each = keyed.join(broadcast_if_small(again), "__row", "left_semi").dropDuplicates(["__row"])
+    return keyed.join(broadcast_if_small(again), "__row", "left_anti").union(one_each).select(docs.columns)
 
 
 def reject_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without any passage of the benchmark."""
-    found = contamination.find_benchmark(docs, read_table(spark, sf_dir, "benchmark"))
-    hit = stage(found.where("n_hit > 0").select("doc_id"), "contaminated")
-    return docs.join(broadcast_if_small(hit), "doc_id", "left_anti").select(docs.columns)
+    rows = docs.select(row_key().alias("doc_id"), "text")
+    found = contamination.find_benchmark(rows, read_table(spark, sf_dir, "benchmark"))
+    return without(docs, found.where("n_hit > 0").withColumnRenamed("doc_id", "row"), "contaminated")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

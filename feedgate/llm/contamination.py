@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedgate.llm.text import letter_words
+from feedgate.llm.text import letter_words, row_key
 from feedgate.operators.attach import broadcast_if_small
 from feedgate.sources.staging import stage
 
@@ -49,21 +49,21 @@ def with_rarest_word(windows: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def index_words(docs: DataFrame, terms: list[str], reach: int) -> DataFrame:
-    """(doc_id, n_words, postings): for each row, where it has ``terms``.
+    """(row, n_words, postings): for each row's key, where its text has ``terms``.
 
     A posting holds the term, its position, the position of the first of the
     surrounding words and those words, up to ``reach`` on either side.
     """
-    rows = docs.select("doc_id", letter_words("text").alias("words"))
+    rows = docs.select(row_key().alias("row"), letter_words("text").alias("words"))
     at = F.array_compact(F.transform("words", lambda w, i: F.when(w.isin(terms), i))) if terms else F.array().cast("array<int>")
-    rows = rows.select("doc_id", "words", at.alias("at"))
+    rows = rows.select("row", "words", at.alias("at"))
     posting = lambda i: F.struct(
         F.get("words", i).alias("term"),
         i.alias("position"),
         F.greatest(i - reach, F.lit(0)).alias("from"),
         F.slice("words", F.greatest(i - reach, F.lit(0)) + 1, reach + 1 + F.least(i, F.lit(reach))).alias("around"),
     )
-    return rows.select("doc_id", F.size("words").cast("bigint").alias("n_words"), F.transform("at", posting).alias("postings"))
+    return rows.select("row", F.size("words").cast("bigint").alias("n_words"), F.transform("at", posting).alias("postings"))
 
 
 def find_benchmark(docs: DataFrame, items: DataFrame, size: int = WINDOW_WORDS, near_share: float = 0.8) -> DataFrame:
@@ -74,7 +74,8 @@ def find_benchmark(docs: DataFrame, items: DataFrame, size: int = WINDOW_WORDS,
     those of items with at least ``near_share`` of a window's different words
     within a window's reach of its rarest one, in any order. Null and empty
     texts have no words and no hits, and an empty benchmark is found nowhere.
-    Rows that share a doc_id share their hits.
+    Every row is judged by its own text, also without a doc_id or with one
+    that other rows have.
     """
     windows = stage(benchmark_windows(items, size), "benchmark-windows")
     keyed = stage(with_rarest_word(windows, docs), "benchmark-keys")
@@ -83,20 +84,20 @@ def find_benchmark(docs: DataFrame, items: DataFrame, size: int = WINDOW_WORDS,
     postings = scans[0]
     for more in scans[1:]:
         postings = postings.union(more)
-    postings = postings.select("doc_id", F.explode("postings").alias("p")).select("doc_id", "p.*")
+    postings = postings.select("row", F.explode("postings").alias("p")).select("row", "p.*")
     pairs = postings.join(broadcast_if_small(keyed), "term").withColumn("start", F.col("position") - F.col("offset"))
     place = F.col("start") - F.col("from") + 1
     phrase = (place > 0) & (F.slice("around", F.greatest(place, F.lit(1)), F.size("window")) == F.col("window"))
     different = F.size(F.array_distinct("window"))
     close = F.size(F.array_intersect("around", "window")) >= F.ceil(F.lit(near_share) * different)
-    pairs = pairs.select("doc_id", "items", "start", F.size("window").alias("length"), phrase.alias("phrase"), "around", "window").where(F.col("phrase") | close)
+    pairs = pairs.select("row", "items", "start", F.size("window").alias("length"), phrase.alias("phrase"), "around", "window").where(F.col("phrase") | close)
     places = F.transform(F.collect_set(F.when(F.col("phrase"), F.struct("start", "length"))), lambda s: F.sequence(s["start"], s["start"] + s["length"] - 1))
     ids = lambda on: F.array_sort(F.array_distinct(F.flatten(F.collect_set(F.when(on, F.col("items"))))))
-    hits = pairs.groupBy("doc_id").agg(
+    hits = pairs.groupBy("row").agg(
         F.size(F.array_distinct(F.flatten(places))).cast("bigint").alias("n_hit"), ids(F.col("phrase")).alias("items"), ids(~F.col("phrase")).alias("near_items")
     )
     none = F.array().cast("array<string>")
-    rows = scans[0].select("doc_id", "n_words").join(hits, "doc_id", "left")
+    rows = scans[0].select("row", "n_words").join(hits, "row", "left")
     return rows.select(
-        "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("bigint").alias("n_hit"), F.coalesce("items", none).alias("items"), F.coalesce("near_items", none).alias("near_items")
+        "row.doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("bigint").alias("n_hit"), F.coalesce("items", none).alias("items"), F.coalesce("near_items", none).alias("near_items")
     )

@@ -17,7 +17,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedgate.llm.text import letter_words
+from feedgate.llm.text import letter_words, row_key
 from feedgate.sources.staging import stage
 
 #: Phrases that name a license, and their labels.
@@ -48,13 +48,13 @@ def find_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES, phrase
     found if a stretch of the text, twice as long as the longest template,
     holds at least ``containment`` of its different words. ``score`` is the
     largest containment that reached the threshold, 1 for a phrase, else 0.
-    Null and empty texts have no words and no labels. Rows that share a
-    doc_id share their template labels.
+    Null and empty texts have no words and no labels. Every row is judged by
+    its own text, also without a doc_id or with one that other rows have.
     """
     known = [(r["label"], r["words"]) for r in template_table(docs.sparkSession, templates).collect()]
     span = max((len(text.split()) for text in templates.values()), default=1) * 2
     vocabulary = sorted({w for _, words in known for w in words})
-    words = docs.select("doc_id", letter_words("text").alias("words"))
+    words = docs.select(row_key().alias("row"), letter_words("text").alias("words"))
     listed = lambda some: F.array(*map(F.lit, some)).cast("array<string>")
     seen = words.select(F.explode(F.array_intersect(listed(vocabulary), "words")).alias("word")).groupBy("word").count().collect()
     counts = {r["word"]: r["count"] for r in seen}
@@ -91,7 +91,7 @@ def find_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES, phrase
     stretch = lambda b: F.array_intersect(listed(order), F.slice("words", (b * span + 1).cast("int"), 2 * span))
     only_with = lambda some, found, kind: F.when(F.arrays_overlap("words", listed(some)), found).otherwise(F.array().cast(kind))
     scanned = words.select(
-        "doc_id",
+        "row",
         F.size("words").cast("bigint").alias("n_words"),
         only_with(starts, F.array_compact(F.transform("words", phrase_at)), "array<struct<at:bigint,label:string>>").alias("phrases"),
         only_with(rare, F.transform(numbers, stretch), "array<array<string>>").alias("stretches"),
@@ -101,15 +101,15 @@ def find_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES, phrase
     spark = docs.sparkSession
     index = spark.createDataFrame(prefixes, "word string, label string, i int, size int, needed int")
     own = spark.createDataFrame(sets, "label string, own array<string>, needed int").drop("needed")
-    stretches = scanned.select("doc_id", F.explode(F.array_distinct("stretches")).alias("stretch"))
-    tokens = stretches.select("doc_id", "stretch", F.posexplode("stretch").alias("j", "word"))
+    stretches = scanned.select("row", F.explode(F.array_distinct("stretches")).alias("stretch"))
+    tokens = stretches.select("row", "stretch", F.posexplode("stretch").alias("j", "word"))
     pairs = tokens.join(F.broadcast(index), "word").where(F.least(F.col("size") - F.col("i"), F.size("stretch") - F.col("j")) >= F.col("needed"))
     pairs = pairs.join(F.broadcast(own), "label").withColumn("shared", F.size(F.array_intersect("own", "stretch"))).where("shared >= needed")
-    matches = pairs.groupBy("doc_id").agg(F.array_sort(F.collect_set("label")).alias("template_labels"), F.max(F.col("shared") / F.col("size")).alias("best"))
+    matches = pairs.groupBy("row").agg(F.array_sort(F.collect_set("label")).alias("template_labels"), F.max(F.col("shared") / F.col("size")).alias("best"))
 
-    rows = scanned.select("doc_id", "n_words", "phrases").join(matches, "doc_id", "left")
+    rows = scanned.select("row", "n_words", "phrases").join(matches, "row", "left")
     return rows.select(
-        "doc_id",
+        "row.doc_id",
         "n_words",
         F.transform("phrases", lambda p: p["at"]).alias("places"),
         F.array_sort(F.array_distinct(F.transform("phrases", lambda p: p["label"]))).alias("phrase_labels"),

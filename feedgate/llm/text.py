@@ -17,6 +17,15 @@ def text_or_empty(text: str | Column) -> Column:
     return F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))
 
 
+def row_key(doc_id: str = "doc_id", text: str = "text") -> Column:
+    """What tells the rows of a corpus apart: the id with 96 hash bits of the text.
+
+    Never null, so that rows without an id, and different texts that share
+    one, can be grouped and joined. Rows with an id sort before those without.
+    """
+    return F.struct(F.isnull(doc_id).alias("unnamed"), F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("h"), F.hash(text).alias("g"))
+
+
 def ascii_lower(text: Column) -> Column:
     """``text`` with A-Z in lower case and every other character unchanged.
 
