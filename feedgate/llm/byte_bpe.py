@@ -24,8 +24,10 @@ from pyspark.sql import functions as F
 
 #: How the rank files' tokenizers cut a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Distinct pieces that a worker keeps (about 200 MB); beyond this it starts its store anew.
-STORED_PIECES = 1_000_000
+#: Distinct pieces that a worker keeps (about 120 MB); beyond this it starts its store anew.
+STORED_PIECES = 500_000
+#: Characters from which on a text is cut piece by piece instead of into a list of all its pieces.
+LONG_TEXT = 1_000_000
 
 
 def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
@@ -80,7 +82,7 @@ class Encoder(dict):
     """Maps a piece of text to its ids, packed as little-endian 32-bit numbers."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
-        self.ranks, self.cut = ranks, regex.compile(pattern).findall
+        self.ranks, self.pattern = ranks, regex.compile(pattern)
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= STORED_PIECES:
@@ -90,7 +92,9 @@ class Encoder(dict):
         return ids
 
     def encode(self, text: str | None) -> bytes:
-        return b"".join(map(self.__getitem__, self.cut(text or "")))
+        text = text or ""
+        pieces = self.pattern.findall(text) if len(text) < LONG_TEXT else (m[0] for m in self.pattern.finditer(text))
+        return b"".join(map(self.__getitem__, pieces))
 
 
 @lru_cache(maxsize=1)
