@@ -28,6 +28,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 STORED_PIECES = 500_000
 #: Characters from which on a text is cut piece by piece instead of into a list of all its pieces.
 LONG_TEXT = 1_000_000
+#: Rows whose ids a worker hands on at once, so that it never holds those of a whole batch.
+ROWS_AT_ONCE = 250
 
 
 def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
@@ -113,7 +115,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", pattern
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = worker_encoder(shared, pattern)
-        for b in batches:
+        for b in (batch.slice(i, ROWS_AT_ONCE) for batch in batches for i in range(0, batch.num_rows, ROWS_AT_ONCE)):
             ids = pa.array([encoder.encode(t.as_py()) for t in b.column(text)], pa.binary())
             yield pa.RecordBatch.from_arrays([*(b.column(c) for c in others), ids], [*others, "token_ids"])
 
@@ -130,7 +132,7 @@ def decode(docs: DataFrame, ranks: dict[bytes, int], ids: str = "token_ids", int
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = {i: piece for piece, i in shared.value.items()}
-        for b in batches:
+        for b in (batch.slice(i, ROWS_AT_ONCE) for batch in batches for i in range(0, batch.num_rows, ROWS_AT_ONCE)):
             texts = [b"".join(map(pieces.__getitem__, np.frombuffer(x.as_py() or b"", "<u4").tolist())) for x in b.column(ids)]
             yield pa.RecordBatch.from_arrays([*b.columns, pa.array(texts, pa.binary())], [*b.schema.names, into])
 
