@@ -15,21 +15,20 @@ from pyspark.sql import functions as F
 
 # dd-MON-yy hh.mi.ss.fffffffff AM|PM, case-insensitive.
 DB_TIMESTAMP_TEXT = (
-    r"^(\d{2})-([A-Za-z]{3})-(\d{2}) (\d{2})\.(\d{2})\.(\d{2})\.(\d{1,9}) ([AaPp][Mm])$"
+    r"^(\d{2})-([A-Za-z]{3})-(\d{2}) (\d{2})\.(\d{2})\.(\d{2})\.(\d{9}) ([AaPp][Mm])$"
 )
 
 
 def parse_db_timestamp(col: Column | str) -> Column:
     """Timestamp of database-style text, null when the text does not parse."""
     c = F.col(col) if isinstance(col, str) else col
-    t = F.trim(c)
-    ok = t.rlike(DB_TIMESTAMP_TEXT)
+    ok = c.rlike(DB_TIMESTAMP_TEXT)
 
     def part(i: int) -> Column:
-        return F.regexp_extract(t, DB_TIMESTAMP_TEXT, i)
+        return F.regexp_extract(c, DB_TIMESTAMP_TEXT, i)
 
     month = F.initcap(F.lower(part(2)))
-    frac = F.rpad(F.substring(part(7), 1, 6), 6, "0")
+    frac = F.substring(part(7), 1, 6)
     hour12 = part(4).try_cast("int")
     is_pm = F.upper(part(8)) == "PM"
     valid_hour = (hour12 >= 1) & (hour12 <= 12)

@@ -358,6 +358,8 @@ class LeadImportResult:
     report: DataFrame
     inserts: DataFrame
     targets_written: bool
+    #: Every feed row with all its columns, ``outcome`` and ``lead_id``.
+    rows: DataFrame
     paths: dict[str, str] = field(default_factory=dict)
 
 
@@ -430,5 +432,6 @@ def run_lead_import(
         report=spark.read.parquet(paths["report"]),
         inserts=inserts,
         targets_written=wrote,
+        rows=rows,
         paths=paths,
     )

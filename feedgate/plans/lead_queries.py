@@ -39,6 +39,7 @@ from feedgate.plans.lead_import import (
 from feedgate.operators.partitioning import explode_copies
 from feedgate.sources.staging import new_path, stage
 from feedgate.sources.tables import read_feed, read_table
+from feedgate.sources.versions import publish
 
 REJECT_REASONS = ("malformed", "missing_required", "missing_product", "unknown_customer",
                   "unknown_contact", "unknown_product", "duplicate")
@@ -328,7 +329,7 @@ def stale_lead_reinserts(spark, base):
         "leadNumber", "lead_id", "existing_lead_id", "existing_created")
 
 
-def leads_upsert_merge(spark, base):
+def leads_upsert_merge(spark, base, target_dir: str | None = None):
     """The leads target after one import: recent existing leads updated from
     the feed's winning update row, new leads appended."""
     from feedgate.plans.upsert import merge_leads
@@ -337,9 +338,7 @@ def leads_upsert_merge(spark, base):
     keys = _keys(parties, groups, existing)
     numbered = number_inserts(classify_leads(feed, keys, _hot(spark, base, keys)))
     merged = merge_leads(existing, numbered, DEFAULT_CLOCK)
-    path = new_path(spark, "leads-merged")
-    merged.write.parquet(path)
-    return spark.read.parquet(path)
+    return publish(merged, target_dir or new_path(spark, "leads-merged"))
 
 
 def lead_import_incremental(spark, base):

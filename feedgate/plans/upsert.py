@@ -3,13 +3,13 @@
 Existing leads created inside the recency window are updated from the
 winning update row of their lead number (the least row in the
 de-duplication order); new leads are appended after the largest existing
-``lead_id``. The merged table is written as a new version in one Spark
-write, so readers of the previous version never see half of the merge.
+``lead_id``. The merged table is published as a new version
+(:mod:`feedgate.sources.versions`), so readers never see half of the merge.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgate.config import DEFAULT_CLOCK, FULL_IMPORT_AUDIT, Audit, Clock, instant
@@ -32,12 +32,21 @@ TARGET_COLUMNS = ["lead_id", "lead_number", "customer_id", "primary_contact_id",
 def merge_leads(existing: DataFrame, numbered: DataFrame, clock: Clock = DEFAULT_CLOCK,
                 audit: Audit = FULL_IMPORT_AUDIT) -> DataFrame:
     """The leads target after applying one import's updates and inserts."""
+    return merge_with_changes(existing, numbered, clock.recent("creation_date"), audit).select(*TARGET_COLUMNS)
+
+
+def merge_with_changes(existing: DataFrame, numbered: DataFrame, live: Column, audit: Audit = FULL_IMPORT_AUDIT) -> DataFrame:
+    """The merged target with ``change``: updated, inserted or null.
+
+    ``live`` tells which rows of ``existing`` updates may overwrite. Further columns of
+    ``existing`` stay and are null in new rows.
+    """
+    further = [c for c in existing.columns if c not in TARGET_COLUMNS]
     updates = numbered.filter((F.col("outcome") == "update") & F.col("is_existing"))
     values = F.struct(*[F.col(src).alias(dst) for dst, src in UPDATED])
     winners = updates.groupBy(F.col("leadNumber").alias("__num")).agg(
         F.min(F.struct(survivor_order(F.lit(0)).alias("o"), values.alias("v"))).alias("__w"))
-    cond = (existing["lead_number"] == winners["__num"]) & clock.recent(existing["creation_date"])
-    joined = existing.join(winners, cond, "left")
+    joined = existing.join(winners, (F.col("lead_number") == F.col("__num")) & live, "left")
     hit = F.col("__num").isNotNull()
     at = instant(audit.at)
     updated = joined.select(
@@ -47,6 +56,7 @@ def merge_leads(existing: DataFrame, numbered: DataFrame, clock: Clock = DEFAULT
         F.when(hit, at).otherwise(F.col("last_update_date")).alias("last_update_date"),
         "created_by",
         F.when(hit, F.lit(audit.user)).otherwise(F.col("last_updated_by")).alias("last_updated_by"),
+        *further, F.when(hit, "updated").alias("change"),
     )
     top = existing.agg(F.max("lead_id").alias("m")).first()["m"] or 0
     inserts = numbered.filter(F.col("is_survivor")).select(
@@ -55,5 +65,6 @@ def merge_leads(existing: DataFrame, numbered: DataFrame, clock: Clock = DEFAULT
         *[F.col(src).alias(dst) for dst, src in UPDATED],
         at.alias("creation_date"), at.alias("last_update_date"),
         F.lit(audit.user).alias("created_by"), F.lit(audit.user).alias("last_updated_by"),
+        F.lit("inserted").alias("change"),
     )
-    return updated.select(*TARGET_COLUMNS).unionByName(inserts.select(*TARGET_COLUMNS))
+    return updated.unionByName(inserts, allowMissingColumns=True)

@@ -1,0 +1,40 @@
+"""Tables that are replaced as a whole, one published version after another.
+
+A version is written in full to a folder of its own. Then one empty marker
+folder with the same name publishes it. Readers take the newest marker, so
+they see a complete version or the one before it, never half of a write, and
+earlier versions stay readable. One job at a time may publish to a table.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from feedgate.sources.staging import list_folders
+
+
+def published_versions(spark: SparkSession, root: str) -> list[str]:
+    """Data folders of all published versions, oldest first."""
+    names = sorted(f.rsplit("/", 1)[-1] for f in list_folders(spark, f"{root}/published"))
+    return [f"{root}/versions/{n}" for n in names]
+
+
+def read_current(spark: SparkSession, root: str) -> DataFrame | None:
+    """The newest published version, or None before the first."""
+    versions = published_versions(spark, root)
+    return spark.read.parquet(versions[-1]) if versions else None
+
+
+def publish(df: DataFrame, root: str) -> DataFrame:
+    """Write ``df`` as the next version under ``root``, publish it and read it back.
+
+    ``df`` may be derived from the version that it replaces.
+    """
+    spark = df.sparkSession
+    name = f"{len(published_versions(spark, root)) + 1:09d}-{uuid.uuid4().hex}"
+    df.write.parquet(f"{root}/versions/{name}")
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/published/{name}")
+    marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(marker)
+    return spark.read.parquet(f"{root}/versions/{name}")

@@ -12,7 +12,7 @@ WITH t AS (
     CASE WHEN reason IS NULL THEN json_extract_string(txt, '$.user') END AS "user"
   FROM c WHERE reason IS NULL
 ), p AS (
-  SELECT *, regexp_extract(trim(at_text), '^(\d{2})-([A-Za-z]{3})-(\d{2}) (\d{2})\.(\d{2})\.(\d{2})\.(\d{1,9}) ([AaPp][Mm])$',
+  SELECT *, regexp_extract(at_text, '^(\d{2})-([A-Za-z]{3})-(\d{2}) (\d{2})\.(\d{2})\.(\d{2})\.(\d{9}) ([AaPp][Mm])$',
     ['dd', 'mon', 'yy', 'hh', 'mi', 'ss', 'ff', 'ap']) AS g
   FROM d
 ), decoded AS (

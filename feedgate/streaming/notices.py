@@ -16,7 +16,7 @@ local disk and in checkpoints rather than on the JVM heap.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -135,3 +135,19 @@ def event_time_lag(decoded: DataFrame) -> DataFrame:
     lag = (F.unix_micros("timestamp") - F.unix_micros("event_time")) / F.lit(1e6)
     return decoded.filter(F.col("at_text").isNotNull()).select(
         "topic", "partition", "offset", "at_text", "event_time", lag.cast("double").alias("lag_seconds"))
+
+
+def run_history(decoded: DataFrame) -> DataFrame:
+    """One row per STARTED event with the end of its run, if one came before the next start."""
+    ends = F.col("next.event").isin("COMPLETED", "FAILED")
+    known = F.col("job").isNotNull() & F.col("feed").isNotNull() & F.col("event_time").isNotNull()
+    events = decoded.filter(known & F.col("event").isin("STARTED", "COMPLETED", "FAILED")).dropDuplicates(RECORD_ID)
+    in_order = Window.partitionBy("job", "feed").orderBy("event_time", *RECORD_ID)
+    runs = events.withColumn("next", F.lead(F.struct("event", "event_time")).over(in_order)).filter(F.col("event") == "STARTED")
+    micros = F.unix_micros("next.event_time") - F.unix_micros("event_time")
+    return runs.select(
+        *RECORD_ID, "job", "feed", F.col("event_time").alias("started_at"),
+        F.when(ends, F.col("next.event_time")).alias("ended_at"),
+        F.when(ends, F.col("next.event")).otherwise("OPEN").alias("status"),
+        F.when(ends, F.floor(micros / 1_000_000)).cast("bigint").alias("seconds"),
+    )

@@ -22,6 +22,7 @@ from feedgate.plans.lead_import import early_outcome, run_lead_import
 from feedgate.sources.staging import list_folders, new_path, path_exists, write_completed
 from feedgate.sources.tables import read_feed, read_table, stream_table, table_path
 from feedgate.streaming.notices import (
+    NOTICE_SCHEMA,
     decode_notices,
     dedup_notices,
     event_time_lag,
@@ -30,6 +31,7 @@ from feedgate.streaming.notices import (
     latest_feed_status,
     offset_gaps,
     quarantine_notices,
+    run_history,
 )
 from feedgate.streaming.runner import drain_to_parquet, drain_with
 
@@ -202,6 +204,20 @@ def _newest_run(spark: SparkSession, runs: str) -> tuple[int, str | None, DataFr
     return (number, f"{last}/outcomes", spark.read.parquet(f"{last}/files")) if last else (number, None, None)
 
 
+def import_run_history(spark, base, out_dir: str | None = None, notices: DataFrame | None = None):
+    """Per import run, when it started, how it ended and how long it took.
+
+    The stream adds decodable events to a log and sets the others aside with a
+    reason. Runs are read from the whole log, so late events find their place
+    and runs that are open when the job stops can still end.
+    """
+    out = out_dir or new_path(spark, "run-history")
+    stream = file_notice_stream(spark, table_path(base, "run_notices")) if notices is None else notices
+    decode_with_quarantine(spark, base, out, stream)
+    empty = decode_notices(spark.createDataFrame([], NOTICE_SCHEMA))
+    return run_history(_read_batches(spark, f"{out}/decoded", empty.schema))
+
+
 def notice_import_lag(spark, base):
     """Per lead or account file, its arrival, the first COMPLETED notice that
     names it and the hours in between; files never reported complete have
