@@ -36,7 +36,6 @@ from feedgate.plans.lead_import import (
     screen_leads,
     split_existing,
 )
-from feedgate.operators.partitioning import explode_copies
 from feedgate.sources.staging import new_path, stage
 from feedgate.sources.tables import read_feed, read_table
 from feedgate.sources.versions import publish
@@ -60,11 +59,11 @@ def _hot(spark: SparkSession, base: str, keys: LeadKeySets) -> dict[str, list]:
 
 
 def _checked(spark: SparkSession, base: str):
-    """Typed rows after the three key checks, written once to staging."""
+    """Typed rows after the three key checks, each standing for itself."""
     feed, parties, groups, existing = _tables(spark, base)
     keys = _keys(parties, groups, existing)
     hot = _hot(spark, base, keys)
-    return stage(check_keys(screen_leads(feed), keys, hot), "lead-key-checked"), keys, hot
+    return check_keys(screen_leads(feed), keys, hot), keys, hot
 
 
 def _split(spark, base):
@@ -82,12 +81,6 @@ def _numbered(spark, base):
     return number_inserts(_classified(spark, base))
 
 
-def _rows(df: DataFrame) -> DataFrame:
-    """One row per feed row of a frame of collapsed copies (read from
-    staging), splitting huge copy groups over tasks."""
-    return explode_copies(df, COPIES).drop("__copy")
-
-
 def lead_import(spark: SparkSession, base: str, refresh_snapshots: bool = False) -> DataFrame:
     """Run the full import into a fresh folder; outcome and lead_id per feed row.
 
@@ -188,41 +181,41 @@ def invalid_quarantine(spark, base):
     rows, _, _ = _checked(spark, base)
     reason = F.coalesce(F.when(F.col("early") == "missing_required", F.col("early")), F.col("fk_reason"))
     rejected = rows.withColumn("outcome", reason).filter(F.col("outcome").isNotNull())
-    return quarantine_rows(_rows(rejected))
+    return quarantine_rows(rejected)
 
 
 def fk_cascade_reasons(spark, base):
     """First failing key check per complete row, or null."""
     rows, _, _ = _checked(spark, base)
-    return _rows(rows.filter(F.col("early").isNull())).select(
+    return rows.filter(F.col("early").isNull()).select(
         "feed_file", "line_no", "leadNumber", F.col("fk_reason").alias("reason"))
 
 
 def customer_fk_valid(spark, base):
     """Complete rows whose customer is an active, recent party."""
     rows, _, _ = _checked(spark, base)
-    return _rows(rows.filter(F.col("early").isNull() & F.col("customer_ok"))).select(
+    return rows.filter(F.col("early").isNull() & F.col("customer_ok")).select(
         "feed_file", "line_no", "leadNumber", "customerId")
 
 
 def customer_fk_orphans(spark, base):
     """Complete rows whose customer is not an active, recent party."""
     rows, _, _ = _checked(spark, base)
-    return _rows(rows.filter(F.col("fk_reason") == "unknown_customer")).select(
+    return rows.filter(F.col("fk_reason") == "unknown_customer").select(
         "feed_file", "line_no", "leadNumber", "customerId")
 
 
 def contact_fk_orphans(spark, base):
     """Rows past the customer check whose contact is not a valid party."""
     rows, _, _ = _checked(spark, base)
-    return _rows(rows.filter(F.col("fk_reason") == "unknown_contact")).select(
+    return rows.filter(F.col("fk_reason") == "unknown_contact").select(
         "feed_file", "line_no", "leadNumber", "primaryContactId")
 
 
 def product_fk_orphans(spark, base):
     """Rows past both party checks whose product group has no US row."""
     rows, _, _ = _checked(spark, base)
-    return _rows(rows.filter(F.col("fk_reason") == "unknown_product")).select(
+    return rows.filter(F.col("fk_reason") == "unknown_product").select(
         "feed_file", "line_no", "leadNumber", "productGroupId")
 
 
@@ -245,7 +238,7 @@ def lookup_window_misses(spark, base):
     key = F.when(F.col("fk_reason") == "unknown_customer", F.col("customerId")).otherwise(F.col("primaryContactId"))
     hot_keys = sorted(set(hot.get("customerId", [])) | set(hot.get("primaryContactId", [])))
     joined = lookup_join(failing, key, parties, "party_id", hot=hot_keys, small=fits_broadcast(parties))
-    return _rows(joined.filter(F.col("__rk").isNotNull())).select(
+    return joined.filter(F.col("__rk").isNotNull()).select(
         "feed_file", "line_no", F.col("fk_reason").alias("outcome"),
         F.col("__rk").alias("party_id"), "status", "creation_date")
 
@@ -254,7 +247,7 @@ def insert_update_split(spark, base):
     """Rows past every key check: update of a recent existing lead, or insert."""
     rows, _ = _split(spark, base)
     passed = rows.filter(F.col("early").isNull() & F.col("fk_reason").isNull())
-    return _rows(passed).select(
+    return passed.select(
         "feed_file", "line_no", "leadNumber",
         F.when(F.col("is_existing"), "update").otherwise("insert").alias("split"))
 
@@ -278,7 +271,7 @@ def deal_performance(spark, base):
     """Budget minus deal size of each insert candidate, before de-duplication."""
     rows, _ = _split(spark, base)
     cands = rows.filter(F.col("outcome") == CANDIDATE)
-    return _rows(cands).select("feed_file", "line_no", "leadNumber", _performance().alias("deal_performance"))
+    return cands.select("feed_file", "line_no", "leadNumber", _performance().alias("deal_performance"))
 
 
 def performance_buckets(spark, base):
@@ -366,7 +359,7 @@ def quarantine_sink_modes(spark, base):
 
     out = new_path(spark, "quarantine-modes")
     rows, _, _ = _checked(spark, base)
-    per_row = _rows(rows.withColumn("outcome", F.coalesce("early", "fk_reason")))
+    per_row = stage(rows.withColumn("outcome", F.coalesce("early", "fk_reason")), "lead-key-checked")
     fmt = quarantine_rows(per_row.filter(F.col("outcome") == "malformed"))
     csv_sink_create(fmt, f"{out}/format")
     try:

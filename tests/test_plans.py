@@ -53,3 +53,10 @@ def test_window_check_catches_an_unpartitioned_window(spark):
 
     text = plan_text(spark.range(10).withColumn("r", F.row_number().over(Window.orderBy("id"))))
     assert re.search(r"windowspecdefinition\([^,()]+ (ASC|DESC) NULLS", text)
+
+
+def test_key_check_leaves_the_feed_in_place(spark, data_dir):
+    text = plan_text(lead_queries.customer_fk_valid(spark, os.path.join(data_dir, "sf0.001")))
+    assert "lead_feed.parquet" in text
+    shuffled = set(re.findall(r"hashpartitioning\((\w+)#", text))
+    assert not shuffled & {"customerId", "leadNumber", "feed_file", "__lk"}
