@@ -2,10 +2,12 @@
 
 Two histograms are taken of every text: how its characters divide into
 classes, and how often it uses each of the commonest words. The same
-histograms, summed over all documents of a language, are its reference. A
+histograms, summed over the documents of a language, are its reference. A
 text whose Jensen-Shannon distance from the reference is too large is not
-written in that language as people write it. Short texts have unsteady
-histograms, so each distance counts only from a minimum length on.
+written in that language as people write it. Junk among the documents shifts
+their sum, so texts that are far from it are left out of a second one, which
+is the reference. Short texts have unsteady histograms, so each distance
+counts only from a minimum length on.
 """
 
 from __future__ import annotations
@@ -31,6 +33,8 @@ SYMBOLS = "#*$%&|<>"
 #: Characters counted by class; blanks, other alphabets and the rest come from lengths.
 CLASSES = (SYMBOLS, string.ascii_uppercase, string.digits, ".,;:!?'\"()-")
 BLANKS = " \t\n\x0b\x0c\r"
+#: Least weight of a word that is not common. In languages that hardly use the common words, a few more or less then tell nothing.
+OTHER_WEIGHT = 0.1
 REPEAT_WINDOW = 8
 
 
@@ -60,7 +64,8 @@ def measure(docs: DataFrame, lang: str = "lang") -> DataFrame:
     """(doc_id, lang, counts, classes, commons) for every row of ``docs``.
 
     ``counts`` has n_words, word_chars, n_symbols, n_dup_lines and
-    n_repeat_words. ``classes`` and ``commons`` are the two histograms.
+    n_repeat_words. ``classes`` and ``commons`` are the two histograms; the
+    last entries count all characters and the words that are not common.
     """
     rows = docs.select("doc_id", F.col(lang).alias("lang"), text_or_empty("text").alias("text"), spaced_words("text").alias("words"))
     lines = F.filter(F.split("text", "\n"), lambda x: F.length(F.btrim(x, F.lit(BLANKS))) > 0)
@@ -98,8 +103,13 @@ def measure(docs: DataFrame, lang: str = "lang") -> DataFrame:
 
 def shares(histogram: Column) -> Column:
     """A histogram as shares of its sum."""
-    total = F.aggregate(histogram, F.lit(0).cast("bigint"), lambda a, x: a + x)
-    return F.transform(histogram, lambda x: x / F.greatest(total, F.lit(1)))
+    total = F.aggregate(histogram, F.lit(0.0), lambda a, x: a + x)
+    return F.transform(histogram, lambda x: F.when(total > 0, x / total).otherwise(0.0))
+
+
+def common_shares(commons: Column, other_weight: Column) -> Column:
+    """Shares of the common words and of all others, each of which counts ``other_weight``."""
+    return shares(F.transform(commons, lambda x, i: x * F.when(i == len(COMMON_WORDS), other_weight).otherwise(1.0)))
 
 
 def jensen_shannon(p: Column, q: Column) -> Column:
@@ -108,16 +118,26 @@ def jensen_shannon(p: Column, q: Column) -> Column:
     return F.sqrt(F.greatest(F.aggregate(F.zip_with(p, q, lambda a, b: (part(a, b) + part(b, a)) / 2), F.lit(0.0), lambda s, x: s + x), F.lit(0.0)))
 
 
-def language_references(measured: DataFrame) -> DataFrame:
-    """(lang, ref_classes, ref_commons): the shares over all documents of each language."""
+def language_references(measured: DataFrame, near: Column) -> DataFrame:
+    """(lang, ref_classes, ref_commons, other_weight): the shares over the documents of each language.
+
+    Only rows with ``near`` count, unless a language has none. The weight of
+    other words gives them half of the reference, as much as the common ones;
+    at full weight, they would hide which common words a text has.
+    """
     n, m = len(CLASSES) + 3, len(COMMON_WORDS) + 1
-    sums = [F.sum(F.get("classes", F.lit(i))).alias(f"c{i}") for i in range(n)] + [F.sum(F.get("commons", F.lit(i))).alias(f"w{i}") for i in range(m)]
+    total = lambda x: F.coalesce(F.sum(F.when(near, x)), F.sum(x))
+    sums = [total(F.get("classes", F.lit(i))).alias(f"c{i}") for i in range(n)] + [total(F.get("commons", F.lit(i))).alias(f"w{i}") for i in range(m)]
     pooled = measured.where(F.col("lang").isNotNull()).groupBy("lang").agg(*sums)
-    return pooled.select("lang", shares(F.array(*[f"c{i}" for i in range(n)])).alias("ref_classes"), shares(F.array(*[f"w{i}" for i in range(m)])).alias("ref_commons"))
+    commons = F.array(*[f"w{i}" for i in range(m)])
+    common = sum((F.col(f"w{i}") for i in range(1, m - 1)), F.col("w0"))
+    weight = F.greatest(common / F.greatest(F.col(f"w{m - 1}"), F.lit(1)), F.lit(OTHER_WEIGHT))
+    pooled = pooled.select("lang", shares(F.array(*[f"c{i}" for i in range(n)])).alias("ref_classes"), commons.alias("commons"), weight.alias("other_weight"))
+    return pooled.select("lang", "ref_classes", common_shares(F.col("commons"), F.col("other_weight")).alias("ref_commons"), "other_weight")
 
 
 def judge(
-    docs: DataFrame, lang: str = "lang", max_class_distance: float = 0.23, min_chars: int = 200, max_word_distance: float = 0.5, min_words: int = 100,
+    docs: DataFrame, lang: str = "lang", max_class_distance: float = 0.23, min_chars: int = 200, max_word_distance: float = 0.38, min_words: int = 100,
 ) -> DataFrame:
     """For every row: doc_id, the counts, class_distance, word_distance and ``natural``.
 
@@ -126,15 +146,16 @@ def judge(
     has no language; such rows are natural as far as the other one tells.
     Null and empty texts have zero counts.
     """
+    natural = (F.coalesce("class_distance", F.lit(0.0)) <= max_class_distance) & (F.coalesce("word_distance", F.lit(0.0)) <= max_word_distance)
+    long, wordy = F.get("classes", F.lit(len(CLASSES) + 2)) >= min_chars, F.col("counts.n_words") >= min_words
     measured = stage(measure(docs, lang), "text-measures")
-    rows = attach(measured, "lang", stage(language_references(measured), "language-references"))
-    long = F.get("classes", F.lit(len(CLASSES) + 2)) >= min_chars
-    wordy = F.col("counts.n_words") >= min_words
-    rows = rows.select(
-        "doc_id",
-        "counts.*",
-        F.when(long, jensen_shannon(shares(F.col("classes")), F.col("ref_classes"))).alias("class_distance"),
-        F.when(wordy, jensen_shannon(shares(F.col("commons")), F.col("ref_commons"))).alias("word_distance"),
-    )
-    strange = (F.coalesce("class_distance", F.lit(0.0)) > max_class_distance) | (F.coalesce("word_distance", F.lit(0.0)) > max_word_distance)
-    return rows.withColumn("natural", ~strange)
+
+    def compared(references: DataFrame) -> DataFrame:
+        by_class = jensen_shannon(shares(F.col("classes")), F.col("ref_classes"))
+        by_word = jensen_shannon(common_shares(F.col("commons"), F.col("other_weight")), F.col("ref_commons"))
+        rows = attach(measured, "lang", stage(references, "language-references"))
+        return rows.withColumns({"class_distance": F.when(long, by_class), "word_distance": F.when(wordy, by_word)})
+
+    first = compared(language_references(measured, F.lit(True)))
+    rows = compared(language_references(first, natural))
+    return rows.select("doc_id", "counts.*", "class_distance", "word_distance", natural.alias("natural"))
