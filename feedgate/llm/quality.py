@@ -61,11 +61,11 @@ def repeated_words(runs: Column, size: int = REPEAT_WINDOW) -> Column:
 
 
 def measure(docs: DataFrame, lang: str = "lang") -> DataFrame:
-    """(doc_id, lang, counts, classes, commons) for every row of ``docs``.
+    """(doc_id, lang, counts, n_chars, classes, commons) for every row of ``docs``.
 
     ``counts`` has n_words, word_chars, n_symbols, n_dup_lines and
     n_repeat_words. ``classes`` and ``commons`` are the two histograms; the
-    last entries count all characters and the words that are not common.
+    last entries count the remaining letters and the words that are not common.
     """
     rows = docs.select("doc_id", F.col(lang).alias("lang"), text_or_empty("text").alias("text"), spaced_words("text").alias("words"))
     lines = F.filter(F.split("text", "\n"), lambda x: F.length(F.btrim(x, F.lit(BLANKS))) > 0)
@@ -83,7 +83,7 @@ def measure(docs: DataFrame, lang: str = "lang") -> DataFrame:
     chars = F.char_length("text")
     wide = F.octet_length("text") - chars
     signs = [F.char_length("signs") - F.char_length(F.translate("signs", c, "")) for c in CLASSES]
-    classes = [*signs, chars - F.col("word_chars"), wide]
+    classes = [*signs, chars - F.col("word_chars"), wide, F.col("word_chars") - F.char_length("signs")]
     counts = F.struct(
         F.col("n_words").cast("bigint").alias("n_words"),
         F.col("word_chars").cast("bigint").alias("word_chars"),
@@ -96,7 +96,8 @@ def measure(docs: DataFrame, lang: str = "lang") -> DataFrame:
         "doc_id",
         "lang",
         counts.alias("counts"),
-        F.array(*[c.cast("bigint") for c in classes], chars.cast("bigint")).alias("classes"),
+        chars.alias("n_chars"),
+        F.array(*[c.cast("bigint") for c in classes]).alias("classes"),
         F.concat(each, F.array(F.col("n_words") - F.size("common"))).cast("array<bigint>").alias("commons"),
     )
 
@@ -137,7 +138,7 @@ def language_references(measured: DataFrame, near: Column) -> DataFrame:
 
 
 def judge(
-    docs: DataFrame, lang: str = "lang", max_class_distance: float = 0.23, min_chars: int = 200, max_word_distance: float = 0.38, min_words: int = 100,
+    docs: DataFrame, lang: str = "lang", max_class_distance: float = 0.18, min_chars: int = 200, max_word_distance: float = 0.38, min_words: int = 100,
 ) -> DataFrame:
     """For every row: doc_id, the counts, class_distance, word_distance and ``natural``.
 
@@ -147,7 +148,7 @@ def judge(
     Null and empty texts have zero counts.
     """
     natural = (F.coalesce("class_distance", F.lit(0.0)) <= max_class_distance) & (F.coalesce("word_distance", F.lit(0.0)) <= max_word_distance)
-    long, wordy = F.get("classes", F.lit(len(CLASSES) + 2)) >= min_chars, F.col("counts.n_words") >= min_words
+    long, wordy = F.col("n_chars") >= min_chars, F.col("counts.n_words") >= min_words
     measured = stage(measure(docs, lang), "text-measures")
 
     def compared(references: DataFrame) -> DataFrame:

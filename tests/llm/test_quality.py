@@ -33,21 +33,22 @@ def test_strange_texts_stand_out(spark):
     assert got[51]["class_distance"] is None
 
 
-def test_unnatural_words_stand_out(spark):
+def test_unnatural_words_and_lists_stand_out(spark):
     # Texts made up for the test, of common and other words in the proportions of prose.
     rng = random.Random(1)
     common = {"en": "the of and to in that was for", "es": "el los de y en las por con"}
     rare = ["house", "story", "river", "table", "garden", "winter", "letter", "stone", "morning", "road"]
 
-    def text(lang, share=0.3):
-        return " ".join(rng.choice(common[lang].split() if rng.random() < share else rare) for _ in range(300)) + "."
+    def text(lang, share=0.3, sep=" "):
+        return sep.join(rng.choice(common[lang].split() if rng.random() < share else rare) for _ in range(300)) + "."
 
     rows = [(i, text(lang), lang) for i, lang in enumerate(["en", "es"] * 50)]
-    rows += [(100, text("es"), "en"), (101, text("en", share=0), "en")]
+    rows += [(100, text("es"), "en"), (101, text("en", share=0), "en"), (102, text("en", sep=" | "), "en")]
     rows += [(200 + i, text("en", share=0) + " the" * (i % 3), "pl") for i in range(50)]
     got = {r["doc_id"]: r for r in judge(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
-    assert sorted(i for i, r in got.items() if not r["natural"]) == [100, 101]
+    assert sorted(i for i, r in got.items() if not r["natural"]) == [100, 101, 102]
     assert all(got[i]["class_distance"] < 0.1 < got[i]["word_distance"] for i in (100, 101))
+    assert got[102]["word_distance"] < 0.3
 
 
 def test_no_documents(no_docs):
