@@ -20,6 +20,27 @@ CONTEXT_CHARS = 40
 CONTEXT_SCORE = 0.3
 CHECKSUM_SCORE = 0.5
 LEAST_SCORE = 0.6
+#: Countries by the length of their international bank account numbers. It tells where a number ends and the next word begins.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST",
+    26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
 
 
 def digits(value: Column) -> Column:
@@ -65,6 +86,7 @@ class Kind:
 
 
 LOCAL = "[A-Za-z0-9._%+-]"
+IBAN = "|".join(rf"(?:{'|'.join(c.split())})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{n - 4}}}" for n, c in IBAN_COUNTRIES.items())
 KINDS = (
     Kind("email", rf"(?:\G|(?<!{LOCAL})){LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", "@", 0.8, context="mail|contact|kontakt|correo", always=True),
     Kind("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", r"[0-9]\.[0-9]", 0.6,
@@ -72,7 +94,7 @@ KINDS = (
          context="address|adresse|host|server", always=True),
     Kind("card", r"[0-9](?:[\x20-]?[0-9]){11,}+", "[0-9]", 0.3, valid=lambda v: length_between(12, 19)(v) & luhn(v), checksum=luhn, context="card|visa|karte|carte|tarjeta", always=True),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", r"\+[0-9]", 0.6, valid=length_between(9, 15), context="phone|call|tel|fax|mobile|handy", always=True),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+(?![A-Za-z0-9])", "[A-Z]{2}[0-9]{2}", 0.2, checksum=mod_97, context="iban|account|konto|compte|cuenta"),
+    Kind("iban", rf"(?<![A-Za-z0-9])(?:{IBAN})(?![A-Za-z0-9])", "[A-Z]{2}[0-9]{2}", 0.2, checksum=mod_97, context="iban|account|konto|compte|cuenta"),
     Kind("national_phone", r"(?<![0-9+(.-])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9])", r"[0-9]{3}[\x20.-][0-9]{4}", 0.4, context="phone|call|tel|fax|mobile|handy"),
     Kind("social_security", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", "-[0-9]{2}-", 0.4, context="ssn|social security"),
 )

@@ -22,6 +22,15 @@ def test_checksums_and_context_decide(spark):
     assert got == {0: ["iban:9:36"], 1: [], 2: ["national_phone:7:19"], 3: []}
 
 
+def test_account_numbers_end_before_the_next_word(spark):
+    # Published example numbers, with words made up for the test.
+    german, norwegian = "DE89 3704 0044 0532 0130 00", "NO9386011117947"
+    after = ["", " BIC COBADEFF", " Bitte", " 12 EUR", ", Danke", f" {norwegian}"]
+    rows = [(i, german + a) for i, a in enumerate(after)] + [(9, german + "1")]
+    got = found(find_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), tuple(k for k in KINDS if k.name == "iban")))
+    assert got == {i: ["iban:0:27"] for i in range(5)} | {5: ["iban:0:27", "iban:28:43"], 9: []}
+
+
 def test_long_runs_are_read_once(spark):
     rows = [(0, "a" * 300_000), (1, "1" * 300_000), (2, "1.1." * 20_000), (3, "1 2-" * 50_000)]
     got = found(find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")))
