@@ -1,9 +1,10 @@
 """Benchmark text in a training corpus, found through a positional index.
 
 Each benchmark item is cut into windows of consecutive words. A window can
-only stand in a document that has its rarest word, so the index keeps the
-postings of those words alone: document, position, and the words around it.
-Shifting a posting by the word's place in the window gives the only start the
+only stand in a document that has its rarest word. If some words may differ,
+one of its rarest words remains, of which it takes one more than may differ.
+The index keeps the postings of those words alone: document, position, and
+the words around it. Shifting a posting by the word's place in the window gives the only start the
 window can have there; its other words are then compared in order of place.
 Windows whose words stand close together but not as a phrase are reported as
 proximity matches.
@@ -34,18 +35,23 @@ def benchmark_windows(items: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     return runs.groupBy("window").agg(F.collect_set("item").alias("items"))
 
 
-def with_rarest_word(windows: DataFrame, docs: DataFrame) -> DataFrame:
-    """``windows`` with ``term``, the word that the fewest documents have, and its ``offset``.
+def with_rarest_words(windows: DataFrame, docs: DataFrame, near_share: float) -> DataFrame:
+    """``windows`` with ``term`` and its first ``offset``, a row for each of their rarest words.
 
-    Windows with a word that no document has are left out.
+    A text with ``near_share`` of a window's different words has at least one
+    of these. Words that no document has count among the rarest, but have no
+    row.
     """
     terms = stage(windows.select(F.explode("window").alias("term")).distinct(), "benchmark-terms")
     found = docs.select(F.explode(F.array_distinct(letter_words("text"))).alias("term"))
     counts = found.join(broadcast_if_small(terms), "term").groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    places = windows.select("window", "items", F.posexplode("window").alias("offset", "term")).join(terms.join(counts, "term", "left"), "term")
-    best = F.min(F.struct(F.coalesce("df", F.lit(0)).alias("df"), "offset", "term")).alias("best")
-    rarest = places.groupBy("window").agg(best, F.first("items").alias("items")).where("best.df > 0")
-    return rarest.select("window", "items", "best.term", "best.offset")
+    places = windows.select("window", "items", F.posexplode("window").alias("offset", "term")).where(F.array_position("window", F.col("term")) == F.col("offset") + 1)
+    places = places.join(terms.join(counts, "term", "left"), "term")
+    ranked = F.array_sort(F.collect_list(F.struct(F.coalesce("df", F.lit(0)).alias("df"), "offset", "term")))
+    ranked = places.groupBy("window").agg(ranked.alias("ranked"), F.first("items").alias("items"))
+    may_differ = F.size("ranked") - F.ceil(F.lit(near_share) * F.size("ranked"))
+    rarest = F.slice("ranked", F.lit(1), (F.greatest(may_differ, F.lit(0)) + 1).cast("int"))
+    return ranked.select("window", "items", F.explode(rarest).alias("key")).where("key.df > 0").select("window", "items", "key.term", "key.offset")
 
 
 def index_words(docs: DataFrame, terms: list[str], reach: int) -> DataFrame:
@@ -72,13 +78,13 @@ def find_benchmark(docs: DataFrame, items: DataFrame, size: int = WINDOW_WORDS,
     ``n_hit`` counts the words that lie in any occurrence of a window,
     ``items`` holds the sorted ids of the items found, and ``near_items``
     those of items with at least ``near_share`` of a window's different words
-    within a window's reach of its rarest one, in any order. Null and empty
+    within a window's reach of one of its rarest, in any order. Null and empty
     texts have no words and no hits, and an empty benchmark is found nowhere.
     Every row is judged by its own text, also without a doc_id or with one
     that other rows have.
     """
     windows = stage(benchmark_windows(items, size), "benchmark-windows")
-    keyed = stage(with_rarest_word(windows, docs), "benchmark-keys")
+    keyed = stage(with_rarest_words(windows, docs, near_share), "benchmark-keys")
     terms = [r[0] for r in keyed.select("term").distinct().sort("term").collect()]
     scans = [stage(index_words(docs, terms[i : i + TERMS_A_SCAN], size - 1), "postings") for i in range(0, max(len(terms), 1), TERMS_A_SCAN)]
     postings = scans[0]

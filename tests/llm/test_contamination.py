@@ -37,6 +37,15 @@ def test_words_out_of_order_are_near(spark):
     assert got == {0: ([], ["7"]), 1: (["7"], [])}
 
 
+def test_a_changed_rare_word_leaves_the_copy_near(spark):
+    words = "zero one two three four five six rare eight nine ten eleven twelve thirteen fourteen"
+    texts = [words.replace("rare", "other"), "a text with one rare word", words.replace("rare", "other").replace("six", "new").replace("eight", "more")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(7, words), (8, words.replace("rare", "unknown"))], "item_id long, text string")
+    got = {r["doc_id"]: (r["items"], r["near_items"]) for r in find_benchmark(docs, items).collect()}
+    assert got == {0: ([], ["7", "8"]), 1: ([], []), 2: ([], [])}
+
+
 def test_empty_tables(docs, no_docs, texts):
     check(docs, texts, [(12, None)])
     assert find_benchmark(no_docs, docs.select(F.col("doc_id").alias("item_id"), "text")).count() == 0
