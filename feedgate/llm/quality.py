@@ -105,7 +105,8 @@ def measure(docs: DataFrame, lang: str = "lang") -> DataFrame:
 def shares(histogram: Column) -> Column:
     """A histogram as shares of its sum."""
     total = F.aggregate(histogram, F.lit(0.0), lambda a, x: a + x)
-    return F.transform(histogram, lambda x: F.when(total > 0, x / total).otherwise(0.0))
+    # Inside a transform, the sum would be taken again for every entry.
+    return F.zip_with(histogram, F.array_repeat(total, F.size(histogram)), lambda x, t: F.when(t > 0, x / t).otherwise(0.0))
 
 
 def common_shares(commons: Column, other_weight: Column) -> Column:
