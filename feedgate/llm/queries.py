@@ -7,10 +7,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedgate.llm import byte_bpe, contamination, language_model, licenses, line_dedup, personal_data, quality, simhash, toxicity, warc
+from feedgate.llm import byte_bpe, contamination, language_model, licenses, line_dedup, merge_bpe, personal_data, quality, simhash, toxicity, warc
 from feedgate.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+MERGE_FILE = "byte_bpe_50k.json"
 
 
 def rank_file(folder: str | None = None) -> str:
@@ -18,6 +19,11 @@ def rank_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], RANK_FILE)
 
 
+def merge_file(folder: str | None = None) -> str:
+    """The tokenizer file with a list of merges, in the folder that :func:`rank_file` describes."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], MERGE_FILE)
+
+
 def remainder(doc_id: Column, by: int) -> Column:
     """A stable way to set rows aside: the checksum of the id as text, modulo ``by``."""
     return F.crc32(doc_id.cast("string").cast("binary")) % by
@@ -82,6 +88,18 @@ def token_ids(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def merged_token_ids(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document encoded by a tokenizer file's merges and decoded again, as digests of both."""
+    vocabulary = merge_bpe.read_vocabulary(spark, merge_file())
+    encoded = merge_bpe.encode(read_table(spark, tables, "documents").select("doc_id", "text"), vocabulary).drop("text")
+    return merge_bpe.decode(encoded, vocabulary).select(
+        "doc_id",
+        (F.octet_length("token_ids") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
 def documents_without_boilerplate(spark: SparkSession, tables: str) -> DataFrame:
     """Every document without the lines that stand on too many documents of its source."""
     return line_dedup.drop_boilerplate(read_table(spark, tables, "documents"), "source")

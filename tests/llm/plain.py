@@ -111,3 +111,50 @@ def bigram_scores(train, texts):
             base, score = base + log10((count[w] + 0.1) / (n + 0.1 * (v + 1))), score + log10(p)
         out.append((len(tokens), sum(w in count for w in tokens), base, score))
     return out
+
+
+def runs(words, least_words, least_repeats):
+    """(start, length, period) of all runs, found by trying every period on every place."""
+    found = []
+    for q in range(1, len(words) // least_repeats + 1):
+        i = q
+        while i < len(words):
+            first = i
+            while i < len(words) and words[i] == words[i - q]:
+                i += 1
+            start, length = first - q, i - first + q
+            within = any(q % p == 0 and a <= start and start + length <= a + n for a, n, p in found)
+            if i > first and length >= max(least_words, least_repeats * q) and not within:
+                found.append((start, length, q))
+            i += i == first
+    return sorted(found, key=lambda r: (r[0], r[2]))
+
+
+def repair(turns):
+    """(faults, cost, letters, [(role, text)]) of turns (role, text) in order, by a search from the first turn on."""
+    import heapq
+
+    faults, said = [], set()
+    for turn in turns:
+        seen = SPACED.findall(turn[1])
+        faults.append("blank" if not seen else "duplicate" if turn in said else "" if seen[-1][-1] in ".!?" else "truncated")
+        said.add(turn)
+    ways, done = [(0, "", 0, "", ())], set()
+    while True:
+        cost, letters, i, state, result = heapq.heappop(ways)
+        if (i, state) in done:
+            continue
+        done.add((i, state))
+        if i == len(turns) and state in ("", "a"):
+            return faults, cost, letters, list(result)
+        role = "assistant" if state == "u" else "user"
+        ways_on = [(3, "I", i, role[0], (role, ""))]
+        if i < len(turns):
+            ways_on.append((4, "D", i + 1, state, None))
+            if faults[i] in ("", "truncated"):
+                extra, initial = 3 * (faults[i] != ""), turns[i][0][:1]
+                ways_on.append((3 + extra, "R", i + 1, role[0], (role, turns[i][1])))
+                if initial == role[0] or (initial == "s" and state == ""):
+                    ways_on.append((extra, "K", i + 1, initial, turns[i]))
+        for more, letter, j, after, turn in ways_on:
+            heapq.heappush(ways, (cost + more, letters + letter, j, after, result + ((turn,) if turn else ())))
