@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 # dd-MON-yy hh.mi.ss.fffffffff AM|PM, case-insensitive.
 DB_TIMESTAMP_TEXT = (
-    r"^(\d{2})-([A-Za-z]{3})-(\d{2}) (\d{2})\.(\d{2})\.(\d{2})\.(\d{9}) ([AaPp][Mm])$"
+    r"\A(\d{2})-([A-Za-z]{3})-(\d{2}) (\d{2})\.(\d{2})\.(\d{2})\.(\d{9}) ([AaPp][Mm])\z"
 )
 
 

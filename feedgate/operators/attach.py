@@ -55,7 +55,10 @@ def attach(df: DataFrame, key: str, lookup: DataFrame, limit: int = BROADCAST_BY
 
 
 def attach_dealt(df: DataFrame, key: str, lookup: DataFrame, hot: list) -> DataFrame:
-    """:func:`attach` for a lookup of any size, given the keys that would overfill a task."""
+    """:func:`attach` for a lookup of any size, given the keys that would overfill a task.
+
+    A lookup that is stored in buckets by a whole number or text stays where it is.
+    """
     added = [c for c in lookup.columns if c != key]
     packed = lookup.select(F.col(key).alias("__key"), F.struct(*added).alias("__cold"))
     rows = df
@@ -67,10 +70,14 @@ def attach_dealt(df: DataFrame, key: str, lookup: DataFrame, hot: list) -> DataF
         rows = rows.join(F.broadcast(few), F.col(key) == F.col("__hot_key"), "left").drop("__hot_key")
         direct = F.col("__hot")
     rows = rows.withColumn("__join", F.when(~is_hot, F.col(key)))
-    rows = rows.withColumn("__deal", F.when(F.col("__join").isNull(), F.xxhash64(*df.columns)).otherwise(F.lit(0)))
-    found = rows.join(
-        packed.withColumn("__zero", F.lit(0).cast("bigint")),
-        (F.col("__join") == F.col("__key")) & (F.col("__deal") == F.col("__zero")),
-        "left",
-    ).withColumn("__value", F.coalesce(direct, F.col("__cold")))
+    deal, kind = F.xxhash64(*df.columns), dict(rows.dtypes)["__join"]
+    if kind in ("bigint", "string"):
+        # rows that need nothing from the shuffle go by a made-up key, and what they might find under it is ignored
+        rows = rows.withColumn("__shuffle", F.coalesce("__join", deal.cast(kind)))
+        same = F.col("__shuffle") == F.col("__key")
+    else:
+        rows = rows.withColumn("__deal", F.when(F.col("__join").isNull(), deal).otherwise(F.lit(0)))
+        packed = packed.withColumn("__zero", F.lit(0).cast("bigint"))
+        same = (F.col("__join") == F.col("__key")) & (F.col("__deal") == F.col("__zero"))
+    found = rows.join(packed, same, "left").withColumn("__value", F.when(F.col("__join").isNotNull(), F.col("__cold")).otherwise(direct))
     return found.select(*df.columns, *[F.col(f"__value.{c}").alias(c) for c in added])

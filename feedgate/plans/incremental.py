@@ -1,17 +1,21 @@
-"""Importing lead files one commit at a time, in arrival order.
-
-Files are ordered by arrival (``received_at``, then name). Each commit
-takes the next ``files_per_commit`` files, classifies them exactly as the
-full import classifies a feed, except that lead numbers inserted by earlier
-commits count as existing, a lead number first inserted by an earlier file
-of the same commit is an update in later files, and de-duplication happens
-within each file. New ``lead_id`` values continue after the largest one
-committed so far.
-
-A commit writes the batch's outcomes and targets, then a progress record;
-readers (and restarts) only see batches with a progress record. A stopped
-run therefore resumes at the first uncommitted file, never imports a file
-twice, and a batch interrupted half way is simply written again.
+"""Importing lead files in arrival order, resumable after a stop.
+
+Files are ordered by arrival (``received_at``, then name). When files turn up,
+their rows are stored once, in a folder for each file, and the files are
+numbered after all earlier ones. An import then takes the next file, or as many small ones as
+make up a commit's worth of rows, and reads their folders alone.
+
+The rows are classified exactly as the full import classifies a feed, except
+that lead numbers inserted by earlier commits count as existing, a lead number
+first inserted by an earlier file of the same commit is an update in later
+files, and de-duplication happens within each file. New ``lead_id`` values
+continue after the last one given. It therefore makes no difference which files share
+a commit.
+
+A commit publishes the outcomes, the rows of the three targets, the last file
+imported and the last id given as one version (:mod:`feedgate.sources.store`). A
+stopped run resumes at the first file that no version has, never imports a file
+twice, and readers never see half of a commit.
 """
 
 from __future__ import annotations
@@ -20,54 +24,60 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgate.config import DEFAULT_CLOCK, FULL_IMPORT_AUDIT, Audit, Clock
-from feedgate.operators.lookup import KeySet, flag_member
+from feedgate.operators.attach import broadcast_if_small
+from feedgate.operators.lookup import KeySet
 from feedgate.operators.numbering import number_rows
-from feedgate.plans.lead_import import (
-    LeadKeySets,
-    classify_leads,
-    lead_hot_keys,
-    lead_item_rows,
-    lead_resource_rows,
-    lead_rows,
-    number_inserts,
-    outcome_rows,
-)
+from feedgate.operators.partitioning import spread_small_input
+from feedgate.plans.lead_import import LeadKeySets, classify_leads, lead_item_rows, lead_resource_rows, lead_rows, outcome_rows
 from feedgate.plans.lookups import existing_lead_keys, party_keys, product_group_keys
-from feedgate.sources.staging import list_folders, path_exists, write_completed
+from feedgate.sources.staging import stage
+from feedgate.sources.store import TableStore, extend
 
+#: Rows that a commit takes on before it ends with the current file.
+ROWS_PER_COMMIT = 1_000_000
+#: Files that one commit looks at; more never share it.
+FILES_PER_COMMIT = 10_000
 
-def committed_batches(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    path = f"{state_dir}/progress"
-    return spark.read.parquet(path) if path_exists(spark, path) else None
 
+class ArrivedFiles:
+    """Lead files in order of arrival, each stored in a folder of its own under ``root``."""
 
-def read_committed(spark: SparkSession, state_dir: str, what: str) -> DataFrame | None:
-    """Rows of ``outcomes`` or a target from committed batches only."""
-    progress = committed_batches(spark, state_dir)
-    if progress is None:
-        return None
-    data = spark.read.parquet(f"{state_dir}/data/{what}")
-    return data.join(progress.select("batch").distinct(), "batch", "left_semi").drop("batch")
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root, self.store = spark, root, TableStore(spark, root)
 
-
-def extend_file_order(spark: SparkSession, files: DataFrame, path: str) -> DataFrame:
-    """(feed_file, received_at, file_seq) of every file seen so far.
-
-    Files that are new since the last run are numbered after all known ones,
-    in arrival order, and written once to a folder named for their first number.
-    """
-    done = 0
-    if path_exists(spark, path):
-        parts = [p for p in list_folders(spark, path) if write_completed(spark, p)]
-        known = spark.read.option("basePath", path).parquet(*parts) if parts else None
+    def add(self, feed: DataFrame) -> None:
+        """Store the rows of all files of ``feed`` that are not known yet."""
+        files = feed.groupBy("feed_file").agg(F.min("received_at").alias("received_at"), F.count(F.lit(1)).alias("n_rows"))
+        before = self.store.version()
+        known = before.tables.get("files")
         if known is not None:
-            done = known.agg(F.max("file_seq")).first()[0] or 0
-            files = files.join(known.select("feed_file"), "feed_file", "left_anti")
-    if not files.isEmpty():
-        fresh = number_rows(files, [F.col("received_at").asc(), F.col("feed_file").asc()], "file_seq", start=done + 1)
-        fresh.write.mode("overwrite").parquet(f"{path}/since={done + 1}")
-    parts = [p for p in list_folders(spark, path) if write_completed(spark, p)]
-    return spark.read.parquet(*parts).select("feed_file", "received_at", "file_seq")
+            files = files.join(self.store.open(known).select("feed_file"), "feed_file", "left_anti")
+        fresh = stage(files, "new-files")
+        n = fresh.count()
+        if not n:
+            return
+        stored = before.notes.get("n_files", 0)
+        fresh = stage(number_rows(fresh, [F.col("received_at").asc(), F.col("feed_file").asc()], "file_no", start=stored + 1), "numbered-files")
+        rows = feed.join(broadcast_if_small(fresh.select("feed_file", "file_no")), "feed_file").select(*feed.columns, "file_no")
+        by_file = rows.repartitionByRange("file_no", "line_no").write.partitionBy("file_no")
+        by_file.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(f"{self.root}/rows")
+        self.store.publish({"files": extend(known, self.store.write(fresh, "files"))}, {"n_files": stored + n})
+
+    def after(self, last: int, rows: int) -> list[int]:
+        """The numbers of the files that follow file ``last``: one, or more while they have at most ``rows`` rows together."""
+        files = self.store.read("files")
+        ahead = [] if files is None else files.where(F.col("file_no") > last).orderBy("file_no").select("file_no", "n_rows").limit(FILES_PER_COMMIT).collect()
+        taken, total = [], 0
+        for r in ahead:
+            total += r["n_rows"]
+            if taken and total > rows:
+                break
+            taken.append(r["file_no"])
+        return taken
+
+    def read(self, numbers: list[int], columns: DataFrame) -> DataFrame:
+        """The rows of some files, read from their folders alone, with the schema of ``columns``."""
+        return spread_small_input(self.spark.read.schema(columns.schema).parquet(*[f"{self.root}/rows/file_no={n}" for n in numbers]))
 
 
 def run_incremental_import(
@@ -78,56 +88,40 @@ def run_incremental_import(
     existing_leads: DataFrame,
     state_dir: str,
     *,
-    files_per_commit: int = 1,
+    rows_per_commit: int = ROWS_PER_COMMIT,
     max_commits: int | None = None,
     clock: Clock = DEFAULT_CLOCK,
     audit: Audit = FULL_IMPORT_AUDIT,
 ) -> DataFrame:
-    """Import uncommitted files in arrival order; returns committed outcomes."""
-    state = state_dir.rstrip("/")
-    files = feed.groupBy("feed_file").agg(F.min("received_at").alias("received_at"))
-    ranked = extend_file_order(spark, files, f"{state}/file_order")
-    n_files = ranked.count()
-    progress = committed_batches(spark, state)
-    done = 0 if progress is None else (progress.agg(F.max("last_seq")).first()[0] or 0)
-    parties_ok = KeySet(party_keys(parties, clock), parties.count())
-    groups_ok = KeySet(product_group_keys(product_groups), product_groups.count())
-    recent = existing_lead_keys(existing_leads, clock)
-    n_existing = existing_leads.count()
-    n_feed = feed.count()
-    probe = LeadKeySets(parties_ok, groups_ok, KeySet(recent, n_existing + n_feed))
-    hot = lead_hot_keys(feed, probe.shuffled_lookups())
-    rank = F.struct(F.col("received_at"), F.col("feed_file"))
+    """Import the files that ``state_dir`` has not committed yet; returns the outcomes of all committed ones.
+
+    ``rows_per_commit`` of 0 commits every file by itself; ``max_commits`` ends a run early.
+    """
+    arrived = ArrivedFiles(spark, f"{state_dir.rstrip('/')}/feed")
+    arrived.add(feed)
+    store = imported_tables(spark, state_dir)
+    people = KeySet(party_keys(parties, clock), parties.count())
+    groups = KeySet(product_group_keys(product_groups), product_groups.count())
+    recent, n_existing = existing_lead_keys(existing_leads, clock), existing_leads.count()
+    in_order = F.struct("received_at", "feed_file")
     commits = 0
-    while done < n_files and (max_commits is None or commits < max_commits):
-        first, last = done + 1, min(n_files, done + files_per_commit)
-        batch_files = ranked.filter(F.col("file_seq").between(first, last)).select("feed_file")
-        selected = (flag_member(feed, F.col("feed_file"), batch_files, "__in")
-                    .filter(F.col("__in")).drop("__in"))
-        inserted = read_committed(spark, state, "leads")
-        existing = recent
-        start = 1
-        if inserted is not None:
-            existing = recent.unionByName(inserted.select(F.col("LEAD_NUMBER").alias("lead_number"))).distinct()
-            start = (inserted.agg(F.max("LEAD_ID")).first()[0] or 0) + 1
-        keys = LeadKeySets(parties_ok, groups_ok, KeySet(existing, n_existing + n_feed))
-        numbered = number_inserts(classify_leads(selected, keys, hot, file_rank=rank), start=start)
-        ins = numbered.filter(F.col("is_survivor"))
-        batch = f"{first:09d}"
-        outputs = {"outcomes": outcome_rows(numbered), "leads": lead_rows(ins, audit),
-                   "lead_resources": lead_resource_rows(ins, audit), "lead_items": lead_item_rows(ins, audit)}
-        for what, df in outputs.items():
-            df.write.mode("overwrite").parquet(f"{state}/data/{what}/batch={batch}")
-        spark.createDataFrame([(batch, first, last)], "batch string, first_seq bigint, last_seq bigint") \
-            .write.mode("overwrite").parquet(f"{state}/progress/batch={batch}")
-        done = last
+    while (max_commits is None or commits < max_commits) and (files := arrived.after(store.version().notes.get("last_file", 0), rows_per_commit)):
+        before = store.version()
+        last_id = before.notes.get("last_id", 0)
+        known = KeySet(recent, n_existing)
+        if last_id:
+            given = store.open(before.tables["leads"]).select(F.col("LEAD_NUMBER").alias("lead_number"))
+            known = KeySet(recent.union(given).distinct(), n_existing + last_id)
+        rows = stage(classify_leads(arrived.read(files, feed), LeadKeySets(people, groups, known), file_rank=in_order, start_id=last_id + 1), "files-classified")
+        inserts = rows.filter(F.col("is_survivor"))
+        made = {"outcomes": outcome_rows(rows), "leads": lead_rows(inserts, audit), "lead_resources": lead_resource_rows(inserts, audit), "lead_items": lead_item_rows(inserts, audit)}
+        tables = {name: extend(before.tables.get(name), store.write(df, name)) for name, df in made.items()}
+        store.publish(tables, {"last_file": files[-1], "last_id": last_id + inserts.count()})
         commits += 1
-    return committed_outcomes(spark, state)
+    outcomes = store.read("outcomes")
+    return outcome_rows(feed.limit(0).withColumns({"outcome": F.lit(""), "lead_id": F.lit(0).cast("bigint")})) if outcomes is None else outcomes
 
 
-def committed_outcomes(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    progress = committed_batches(spark, state_dir)
-    if progress is None:
-        return None
-    data = spark.read.parquet(f"{state_dir}/data/outcomes")
-    return data.join(progress.select("batch").distinct(), "batch", "left_semi").drop("batch")
+def imported_tables(spark: SparkSession, state_dir: str) -> TableStore:
+    """The committed ``outcomes``, ``leads``, ``lead_resources`` and ``lead_items`` of an incremental import."""
+    return TableStore(spark, f"{state_dir.rstrip('/')}/targets")

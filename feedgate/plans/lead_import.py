@@ -13,14 +13,14 @@ Each feed row takes the first outcome that applies:
 8. ``duplicate``: not the survivor of its lead number;
 9. ``insert``.
 
-Plan shape: identical copies of a row are collapsed first (map-side
-combine), so neither a re-sent stretch of a file nor a hot key can pile up
-in one task. The three key checks and the existing-number check are left
-joins against unique key sets with hot keys salted
-(:mod:`feedgate.operators.lookup`). The survivor of each lead number is a
-``min`` of a nulls-last sort struct (again partially aggregated) joined
-back by key. Inserts are numbered in lead-number order in parallel
-(:mod:`feedgate.operators.numbering`).
+Plan shape: the three key checks and the existing-number check are left
+joins against unique key sets with hot keys treated apart
+(:mod:`feedgate.operators.lookup`). The checked rows are written once, each
+with a number that tells it from its copies. The survivor of each lead number is
+a partially aggregated ``min`` of a nulls-last sort struct that ends in that
+number. Only the survivors' numbers are put in order to get their ids
+(:mod:`feedgate.operators.numbering`), and one join by lead number tells every
+row what became of it.
 """
 
 from __future__ import annotations
@@ -35,12 +35,11 @@ from feedgate.functions.ordering import nulls_last_struct
 from feedgate.functions.typing import LEAD_FEED, MALFORMED, corrupt_record_text, parse_integer, raw_text, type_feed
 from feedgate.operators.lookup import KeySet, find_hot_keys, flag_member, lookup_join
 from feedgate.operators.numbering import number_rows
-from feedgate.operators.partitioning import explode_copies
 from feedgate.operators.report import outcome_counts
 from feedgate.operators.sinks import csv_sink_append, csv_sink_overwrite
 from feedgate.plans.lookups import existing_lead_keys, party_keys, product_group_keys
 from feedgate.sources.csv import CORRUPT
-from feedgate.sources.snapshot import lookup_snapshot
+from feedgate.sources.snapshot import bucketed_snapshot, lookup_snapshot
 from feedgate.sources.staging import stage
 
 # Outcomes of the full import, in precedence order.
@@ -58,7 +57,8 @@ LEAD_OUTCOMES = (
 REQUIRED = ("leadNumber", "customerId", "primaryContactId", "leadName", "PartyUsageCode")
 SURVIVOR_FIELDS = [n for n in LEAD_FEED.names if n != "leadNumber"]
 LOCATION = ["feed_file", "line_no"]
-COPIES = "copies"
+#: Tells the rows of one import apart, exact copies included.
+ROW = "__row"
 CANDIDATE = "candidate"
 FILE_RANK = "__file_rank"
 
@@ -97,18 +97,6 @@ class LeadKeySets:
         return cols
 
 
-def collapse_candidates(rows: DataFrame) -> DataFrame:
-    """Identical insert candidates as one row with their number.
-
-    Only among them does it matter which rows are copies, so all other rows
-    stay where they are instead of being shuffled by their whole content.
-    """
-    candidate = F.col("outcome") == CANDIDATE
-    same = [c for c in rows.columns if c != COPIES]
-    merged = rows.where(candidate).groupBy(*same).agg(F.sum(COPIES).alias(COPIES))
-    return rows.where(~candidate).unionByName(merged)
-
-
 def early_outcome() -> Column:
     """Outcomes decided by the row alone: malformed, missing fields."""
     any_missing = F.lit(False)
@@ -136,8 +124,8 @@ def lead_hot_keys(feed: DataFrame, columns: list[str] | None = None) -> dict[str
 
 
 def screen_leads(feed: DataFrame) -> DataFrame:
-    """Typed rows with ``early`` set for malformed or incomplete rows, each standing for itself."""
-    return type_feed(feed, LEAD_FEED).withColumn(COPIES, F.lit(1).cast("bigint")).withColumn("early", early_outcome())
+    """Typed rows with ``early`` set for malformed or incomplete rows."""
+    return type_feed(feed, LEAD_FEED).withColumn("early", early_outcome())
 
 
 def check_keys(rows: DataFrame, keys: LeadKeySets, hot: dict[str, list] | None = None) -> DataFrame:
@@ -177,117 +165,56 @@ def split_existing(rows: DataFrame, keys: LeadKeySets, hot: dict[str, list] | No
 
 
 def survivor_order(file_rank: Column) -> Column:
-    """Sort struct: file order, the twelve other fields ascending nulls last,
-    then location, then the text as received, which tells ``1`` from ``001``
-    where a feed has no line numbers; the least row survives."""
-    return F.struct(
-        file_rank.alias("r"),
-        nulls_last_struct(SURVIVOR_FIELDS).alias("k"),
-        F.col("feed_file").alias("f"),
-        F.col("line_no").alias("l"),
-        F.col("received_at").alias("t"),
-        F.struct(*raw_text(LEAD_FEED)).alias("x"),
-    )
+    """Sort struct: file order, the twelve other fields ascending nulls last, then location; the least row survives."""
+    return F.struct(file_rank.alias("r"), nulls_last_struct(SURVIVOR_FIELDS).alias("k"), F.col("feed_file").alias("f"), F.col("line_no").alias("l"))
 
 
-def pick_survivors(rows: DataFrame, hot: dict[str, list] | None = None,
-                   file_rank: Column | None = None) -> DataFrame:
-    """Choose one surviving candidate per lead number (``is_survivor``).
+def pick_survivors(rows: DataFrame, hot: dict[str, list] | None = None, file_rank: Column | None = None, start_id: int | None = None) -> DataFrame:
+    """Tell inserts from duplicates among the candidates of staged ``rows``; ``is_survivor`` marks the inserts.
 
     With ``file_rank``, candidates of a lead number in files after the first
     file that has one become updates: that file inserted the number first.
+    With ``start_id``, inserts get a ``lead_id`` from there on in (file order, lead number) order.
     """
-    hot = dict(hot or {})
-    if "leadNumber" not in hot:
-        hot["leadNumber"] = find_hot_keys(
-            rows.filter(F.col("outcome") == CANDIDATE), {"leadNumber": F.col("leadNumber")})["leadNumber"]
+    candidates = rows.filter(F.col("outcome") == CANDIDATE)
+    hot_numbers = (hot or {}).get("leadNumber")
+    if hot_numbers is None:
+        hot_numbers = find_hot_keys(candidates, {"leadNumber": F.col("leadNumber")})["leadNumber"]
     rank = file_rank if file_rank is not None else F.lit(0)
-    rows = rows.withColumn(FILE_RANK, rank).withColumn("__order", survivor_order(F.col(FILE_RANK)))
-    is_cand = F.col("outcome") == CANDIDATE
-    best = (
-        rows.filter(is_cand)
-        .groupBy(F.col("leadNumber").alias("__best_key"))
-        .agg(F.min("__order").alias("__best"))
-    )
-    rows = lookup_join(rows, F.when(is_cand, F.col("leadNumber")), best, "__best_key",
-                       hot=hot.get("leadNumber"))
-    survivor = is_cand & F.coalesce(F.col("__best").eqNullSafe(F.col("__order")), F.lit(False))
-    later_file = is_cand & ~survivor & (F.col("__best.r") != F.col(FILE_RANK))
-    return (
-        rows.withColumn("is_survivor", survivor)
-        .withColumn("outcome", F.when(later_file, F.lit("update")).otherwise(F.col("outcome")))
-        .drop("__best", "__rk", "__order")
-    )
+    least = F.min(F.struct(survivor_order(rank).alias("order"), ROW)).alias("least")
+    best = candidates.groupBy(F.col("leadNumber").alias("__number")).agg(least).select("__number", F.col("least.order.r").alias(FILE_RANK), F.col(f"least.{ROW}").alias("__best"))
+    if start_id is not None:
+        best = number_rows(best, [F.col(FILE_RANK).asc(), F.col("__number").asc()], "lead_id", start=start_id)
+    is_candidate = F.col("outcome") == CANDIDATE
+    rows = lookup_join(rows, F.when(is_candidate, F.col("leadNumber")), best, "__number", hot=hot_numbers)
+    rows = rows.withColumn("is_survivor", F.coalesce(F.col("__best") == F.col(ROW), F.lit(False)))
+    outcome = F.when(~is_candidate, F.col("outcome")).when(F.col("is_survivor"), "insert").when(F.col(FILE_RANK) != rank, "update").otherwise("duplicate")
+    if start_id is not None:
+        rows = rows.withColumn("lead_id", F.when(F.col("is_survivor"), F.col("lead_id")))
+    return rows.withColumn("outcome", outcome).drop("__best", "__rk", FILE_RANK)
 
 
 def classify_leads(feed: DataFrame, keys: LeadKeySets, hot: dict[str, list] | None = None,
-                   file_rank: Column | None = None) -> DataFrame:
-    """The classification, one row per feed row; identical insert candidates share one.
+                   file_rank: Column | None = None, start_id: int | None = None) -> DataFrame:
+    """The feed with the ``outcome`` of every row, and with ``lead_id`` if ``start_id`` is given.
 
     ``hot`` maps key columns to their hot values; by default the raw feed is
     scanned once for the columns whose lookup is too large to broadcast.
 
-    The checked frame is written once before survivors are picked: the
-    survivor aggregate and the join back both read it, so the feed scan,
-    the typing and the four key joins run only once.
+    The checked rows are written once before survivors are picked, so the feed
+    scan, the typing and the four key joins run only once. A caller that reads the
+    result several times should stage it.
     """
     if hot is None:
         hot = lead_hot_keys(feed, keys.shuffled_lookups())
-    rows = screen_leads(feed)
-    rows = check_keys(rows, keys, hot)
-    rows = stage(split_existing(rows, keys, hot), "lead-checked")
-    return pick_survivors(collapse_candidates(rows), hot, file_rank)
-
-
-def expand_copies(rows: DataFrame, staged: bool = False) -> DataFrame:
-    """Back to one row per feed row. The first copy of a survivor is the
-    insert; its other copies, and every other candidate, are duplicates.
-    For a ``staged`` frame, huge groups of copies are expanded by many tasks."""
-    if staged:
-        out = explode_copies(rows, COPIES)
-    else:
-        out = rows.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col(COPIES))))
-    is_insert = (F.col("outcome") == CANDIDATE) & F.col("is_survivor") & (F.col("__copy") == 1)
-    if "lead_id" in rows.columns:
-        out = out.withColumn("lead_id", F.when(is_insert, F.col("lead_id")))
-    out = out.withColumn(
-        "outcome",
-        F.when(F.col("outcome") == CANDIDATE, F.when(is_insert, "insert").otherwise("duplicate"))
-        .otherwise(F.col("outcome")),
-    )
-    return out.drop("__copy")
-
-
-def outcome_weights(rows: DataFrame) -> DataFrame:
-    """Per distinct row, its final outcomes with the number of feed rows each,
-    without expanding copies: a survivor is one insert and copies - 1
-    duplicates; any other candidate is copies duplicates."""
-    cand = F.col("outcome") == CANDIDATE
-    surv = F.col("is_survivor").cast("bigint")
-    pairs = F.when(cand, F.array(
-        F.struct(F.lit("insert").alias("o"), surv.alias("w")),
-        F.struct(F.lit("duplicate").alias("o"), (F.col(COPIES) - surv).alias("w")),
-    )).otherwise(F.array(F.struct(F.col("outcome").alias("o"), F.col(COPIES).cast("bigint").alias("w"))))
-    return (rows.withColumn("__p", F.explode(pairs))
-            .select("*", F.col("__p.o").alias("final_outcome"), F.col("__p.w").alias("n_rows"))
-            .drop("__p").filter(F.col("n_rows") > 0))
-
-
-def number_inserts(classified: DataFrame, start: int = 1) -> DataFrame:
-    """Stage the classification once and give each survivor its ``lead_id``:
-    ``start`` onwards in (file order, lead number) order."""
-    staged = stage(classified, "lead-classified")
-    survivors = staged.filter(F.col("is_survivor"))
-    numbered = number_rows(
-        survivors, [F.col(FILE_RANK).asc(), F.col("leadNumber").asc()], "lead_id", start=start
-    )
-    rest = staged.filter(~F.col("is_survivor")).withColumn("lead_id", F.lit(None).cast("bigint"))
-    return rest.unionByName(numbered)
+    rows = split_existing(check_keys(screen_leads(feed), keys, hot), keys, hot)
+    rows = stage(rows.withColumn(ROW, F.monotonically_increasing_id()), "lead-checked")
+    return pick_survivors(rows, hot, file_rank, start_id)
 
 
 def lead_report(classified: DataFrame) -> DataFrame:
     """Feed rows per outcome, all nine present."""
-    return outcome_counts(outcome_weights(classified), LEAD_OUTCOMES, "final_outcome", weight=F.col("n_rows"))
+    return outcome_counts(classified, LEAD_OUTCOMES)
 
 
 def lead_rows(inserts: DataFrame, audit: Audit = FULL_IMPORT_AUDIT) -> DataFrame:
@@ -342,7 +269,7 @@ def quarantine_rows(rows: DataFrame, with_corrupt_record: bool = False) -> DataF
 
 def outcome_rows(numbered: DataFrame) -> DataFrame:
     """One row per feed row: location, lead number, outcome and lead_id."""
-    return expand_copies(numbered, staged=True).select("feed_file", "line_no", "leadNumber", "outcome", "lead_id")
+    return numbered.select("feed_file", "line_no", "leadNumber", "outcome", "lead_id")
 
 
 def parquet_target(base: str):
@@ -365,10 +292,12 @@ class LeadImportResult:
 
 def load_key_snapshots(spark: SparkSession, snapshot_dir: str, parties, product_groups, existing_leads,
                        clock: Clock = DEFAULT_CLOCK, refresh: bool = False) -> LeadKeySets:
-    """Key sets from snapshots under ``snapshot_dir``, written on first use."""
+    """Key sets from snapshots under ``snapshot_dir``, written on first use; party keys in buckets if there can be too many to broadcast."""
     d = snapshot_dir.rstrip("/")
+    people = party_keys(parties, clock)
+    kept = lookup_snapshot if KeySet(people, parties.count()).broadcastable() else bucketed_snapshot
     snaps = [
-        lookup_snapshot(spark, f"{d}/party_keys", lambda: party_keys(parties, clock), refresh),
+        kept(spark, f"{d}/party_keys", lambda: people, refresh),
         lookup_snapshot(spark, f"{d}/product_group_keys", lambda: product_group_keys(product_groups), refresh),
         lookup_snapshot(spark, f"{d}/existing_lead_keys", lambda: existing_lead_keys(existing_leads, clock), refresh),
     ]
@@ -403,8 +332,7 @@ def run_lead_import(
     out = out_dir.rstrip("/")
     keys = load_key_snapshots(spark, snapshot_dir or f"{out}/snapshots", parties, product_groups,
                               existing_leads, clock, refresh_snapshots)
-    numbered = number_inserts(classify_leads(feed, keys), start=start_id)
-    rows = expand_copies(numbered, staged=True)
+    rows = stage(classify_leads(feed, keys, start_id=start_id), "lead-classified")
     paths = {
         "format_quarantine": f"{out}/quarantine/format",
         "invalid_quarantine": f"{out}/quarantine/invalid",
@@ -418,17 +346,17 @@ def run_lead_import(
         quarantine_rows(rows.filter(F.col("outcome").isin("unknown_customer", "unknown_contact", "unknown_product"))),
         paths["invalid_quarantine"],
     )
-    inserts = numbered.filter(F.col("is_survivor"))
+    inserts = rows.filter(F.col("is_survivor"))
     writer = write_target or parquet_target(f"{out}/targets")
     wrote = not inserts.isEmpty()
     if wrote:
         writer(lead_rows(inserts, audit), "leads")
         writer(lead_resource_rows(inserts, audit), "lead_resources")
         writer(lead_item_rows(inserts, audit), "lead_items")
-    report = lead_report(numbered)
+    report = lead_report(rows)
     report.write.mode("overwrite").parquet(paths["report"])
     return LeadImportResult(
-        outcomes=rows.select("feed_file", "line_no", "leadNumber", "outcome", "lead_id"),
+        outcomes=outcome_rows(rows),
         report=spark.read.parquet(paths["report"]),
         inserts=inserts,
         targets_written=wrote,

@@ -18,27 +18,23 @@ from feedgate.operators.lookup import fits_broadcast, lookup_join
 from feedgate.operators.report import first_rows_per_group, outcome_counts
 from feedgate.plans.lead_import import (
     CANDIDATE,
-    COPIES,
     LeadKeySets,
     check_keys,
     classify_leads,
-    expand_copies,
     lead_hot_keys,
     lead_item_rows,
     lead_report,
     lead_resource_rows,
     lead_rows,
-    number_inserts,
     outcome_rows,
-    outcome_weights,
     quarantine_rows,
     run_lead_import,
     screen_leads,
     split_existing,
 )
 from feedgate.sources.staging import new_path, stage
+from feedgate.sources.store import TableStore, files_of
 from feedgate.sources.tables import read_feed, read_table
-from feedgate.sources.versions import publish
 
 REJECT_REASONS = ("malformed", "missing_required", "missing_product", "unknown_customer",
                   "unknown_contact", "unknown_product", "duplicate")
@@ -71,14 +67,14 @@ def _split(spark, base):
     return split_existing(rows, keys, hot), hot
 
 
-def _classified(spark, base):
+def _classified(spark, base, **options):
     feed, parties, groups, existing = _tables(spark, base)
     keys = _keys(parties, groups, existing)
-    return classify_leads(feed, keys, _hot(spark, base, keys))
+    return classify_leads(feed, keys, _hot(spark, base, keys), **options)
 
 
 def _numbered(spark, base):
-    return number_inserts(_classified(spark, base))
+    return _classified(spark, base, start_id=1)
 
 
 def lead_import(spark: SparkSession, base: str, refresh_snapshots: bool = False) -> DataFrame:
@@ -103,9 +99,7 @@ def lead_import_report(spark, base):
 
 def import_report_by_file(spark, base):
     """Outcome counts per source file, classified once over the whole feed."""
-    rows = outcome_weights(_classified(spark, base))
-    return rows.groupBy("feed_file", F.col("final_outcome").alias("outcome")).agg(
-        F.sum("n_rows").cast("bigint").alias("n"))
+    return _classified(spark, base).groupBy("feed_file", "outcome").agg(F.count(F.lit(1)).alias("n"))
 
 
 def lead_targets_leads(spark, base):
@@ -227,7 +221,7 @@ def orphan_key_counts(spark, base):
            .otherwise(F.col("productGroupId")))
     return (rows.filter(F.col("fk_reason").isNotNull())
             .groupBy(F.col("fk_reason").alias("outcome"), key.alias("key_value"))
-            .agg(F.sum(COPIES).cast("bigint").alias("n")))
+            .agg(F.count(F.lit(1)).alias("n")))
 
 
 def lookup_window_misses(spark, base):
@@ -259,8 +253,7 @@ def insert_dedup(spark, base):
 
 def duplicate_inserts(spark, base):
     """Every insert candidate except the survivor of its lead number."""
-    rows = expand_copies(_classified(spark, base), staged=True)
-    return rows.filter(F.col("outcome") == "duplicate").select("feed_file", "line_no", "leadNumber")
+    return _classified(spark, base).filter(F.col("outcome") == "duplicate").select("feed_file", "line_no", "leadNumber")
 
 
 def _performance():
@@ -280,8 +273,7 @@ def performance_buckets(spark, base):
     perf = _performance()
     bucket = F.when(perf > 0, "outperformed").when(perf == 0, "met").when(perf < 0, "underperformed")
     cands = rows.filter(F.col("outcome") == CANDIDATE).withColumn("bucket", bucket)
-    return outcome_counts(cands, ["outperformed", "met", "underperformed"], "bucket",
-                          weight=F.col(COPIES), name="bucket")
+    return outcome_counts(cands, ["outperformed", "met", "underperformed"], "bucket", name="bucket")
 
 
 def deal_totals(spark, base):
@@ -302,10 +294,7 @@ def customer_lead_summary(spark, base):
 
 def reject_sample(spark, base):
     """The first 20 rows of each reject reason by file and line."""
-    # a row needs at most 20 of its copies to fill its reason's sample
-    weighted = outcome_weights(_classified(spark, base)).filter(F.col("final_outcome").isin(*REJECT_REASONS))
-    rows = (weighted.withColumn("__c", F.explode(F.sequence(F.lit(1), F.least(F.col("n_rows"), F.lit(20)))))
-            .withColumn("outcome", F.col("final_outcome")))
+    rows = _classified(spark, base).filter(F.col("outcome").isin(*REJECT_REASONS))
     picked = first_rows_per_group(rows, "outcome", [F.col("feed_file").asc(), F.col("line_no").asc()], 20)
     return picked.select(F.col("outcome").alias("reason"), F.col("rank").cast("int"),
                          "feed_file", "line_no", "leadNumber")
@@ -327,21 +316,20 @@ def leads_upsert_merge(spark, base, target_dir: str | None = None):
     the feed's winning update row, new leads appended."""
     from feedgate.plans.upsert import merge_leads
 
-    feed, parties, groups, existing = _tables(spark, base)
-    keys = _keys(parties, groups, existing)
-    numbered = number_inserts(classify_leads(feed, keys, _hot(spark, base, keys)))
-    merged = merge_leads(existing, numbered, DEFAULT_CLOCK)
-    return publish(merged, target_dir or new_path(spark, "leads-merged"))
+    store = TableStore(spark, target_dir or new_path(spark, "leads-merged"))
+    classified = stage(_numbered(spark, base), "lead-classified")
+    leads = merge_leads(store, files_of(read_table(spark, base, "existing_leads")), classified, DEFAULT_CLOCK.recent("creation_date"))
+    store.publish({"leads": leads})
+    return store.read("leads")
 
 
-def lead_import_incremental(spark, base):
-    """Files imported one at a time in arrival order; each file sees the leads
-    inserted by earlier files and de-duplicates within itself."""
-    feed, parties, groups, existing = _tables(spark, base)
-    rank = F.struct(F.col("received_at"), F.col("feed_file"))
-    keys = _keys(parties, groups, existing)
-    classified = classify_leads(feed, keys, _hot(spark, base, keys), file_rank=rank)
-    return outcome_rows(number_inserts(classified))
+def lead_import_incremental(spark, base, state_dir: str | None = None):
+    """Files imported in arrival order, each seeing the leads inserted by earlier
+    ones and de-duplicated within itself. With the ``state_dir`` of an earlier
+    run, only files that it did not commit are imported."""
+    from feedgate.plans.incremental import run_incremental_import
+
+    return run_incremental_import(spark, *_tables(spark, base), state_dir or new_path(spark, "lead-import-by-file"))
 
 
 def quarantine_sink_modes(spark, base):
@@ -403,14 +391,13 @@ def feed_file_quality(spark, base):
     """Per lead file: rows, rows refused, rows inserted, the refused share and
     the most frequent refusal reason (ties to the least name) - which source
     files send bad data."""
-    w = outcome_weights(_classified(spark, base))
-    per = w.groupBy("feed_file", "final_outcome").agg(F.sum("n_rows").alias("n"))
-    refused = F.col("final_outcome").isin(*REJECTED)
+    per = import_report_by_file(spark, base)
+    refused = F.col("outcome").isin(*REJECTED)
     out = per.groupBy("feed_file").agg(
         F.sum("n").cast("bigint").alias("n_rows"),
         F.sum(F.when(refused, F.col("n")).otherwise(0)).cast("bigint").alias("n_refused"),
-        F.sum(F.when(F.col("final_outcome") == "insert", F.col("n")).otherwise(0)).cast("bigint").alias("n_inserted"),
-        F.min(F.when(refused, F.struct((-F.col("n")).alias("neg"), F.col("final_outcome").alias("r")))).alias("top"),
+        F.sum(F.when(F.col("outcome") == "insert", F.col("n")).otherwise(0)).cast("bigint").alias("n_inserted"),
+        F.min(F.when(refused, F.struct((-F.col("n")).alias("neg"), F.col("outcome").alias("r")))).alias("top"),
     )
     return out.select("feed_file", "n_rows", "n_refused", "n_inserted",
                       (F.col("n_refused") / F.col("n_rows")).cast("double").alias("refused_share"),
@@ -429,7 +416,7 @@ def update_conflicts(spark, base):
     from feedgate.plans.lead_import import survivor_order
 
     return (upd.groupBy("leadNumber")
-            .agg(F.sum(COPIES).cast("bigint").alias("n_update_rows"),
+            .agg(F.count(F.lit(1)).alias("n_update_rows"),
                  F.count_distinct(version).alias("n_versions"),
                  F.min(survivor_order(F.lit(0))).alias("w"))
             .filter(F.col("n_versions") >= 2)

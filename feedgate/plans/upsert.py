@@ -3,8 +3,9 @@
 Existing leads created inside the recency window are updated from the
 winning update row of their lead number (the least row in the
 de-duplication order); new leads are appended after the largest existing
-``lead_id``. The merged table is published as a new version
-(:mod:`feedgate.sources.versions`), so readers never see half of the merge.
+``lead_id``. Only files that hold an updated lead are written again. Ids rise with
+time and files keep to ranges of ids, so these are few, and all other files are
+shared with the version before (:mod:`feedgate.sources.store`).
 """
 
 from __future__ import annotations
@@ -12,8 +13,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedgate.config import DEFAULT_CLOCK, FULL_IMPORT_AUDIT, Audit, Clock, instant
+from feedgate.config import FULL_IMPORT_AUDIT, Audit, instant
+from feedgate.operators.attach import broadcast_if_small
 from feedgate.plans.lead_import import survivor_order
+from feedgate.sources.staging import stage
+from feedgate.sources.store import Files, TableStore, extend, split_touched, with_file
 
 UPDATED = [
     ("customer_id", "customerId"),
@@ -29,42 +33,34 @@ TARGET_COLUMNS = ["lead_id", "lead_number", "customer_id", "primary_contact_id",
                   "last_update_date", "created_by", "last_updated_by"]
 
 
-def merge_leads(existing: DataFrame, numbered: DataFrame, clock: Clock = DEFAULT_CLOCK,
-                audit: Audit = FULL_IMPORT_AUDIT) -> DataFrame:
-    """The leads target after applying one import's updates and inserts."""
-    return merge_with_changes(existing, numbered, clock.recent("creation_date"), audit).select(*TARGET_COLUMNS)
+def update_winners(classified: DataFrame) -> DataFrame:
+    """(__number, __values): what the winning update row of each existing lead number writes."""
+    updates = classified.filter((F.col("outcome") == "update") & F.col("is_existing"))
+    values = F.struct(*[F.col(src).alias(dst) for dst, src in UPDATED])
+    least = F.min(F.struct(survivor_order(F.lit(0)).alias("order"), values.alias("values"))).alias("least")
+    return updates.groupBy(F.col("leadNumber").alias("__number")).agg(least).select("__number", F.col("least.values").alias("__values"))
 
 
-def merge_with_changes(existing: DataFrame, numbered: DataFrame, live: Column, audit: Audit = FULL_IMPORT_AUDIT) -> DataFrame:
-    """The merged target with ``change``: updated, inserted or null.
+def merge_leads(store: TableStore, held: Files, classified: DataFrame, live: Column, audit: Audit = FULL_IMPORT_AUDIT,
+                marks: dict[str, tuple[Column, Column]] | None = None) -> Files:
+    """The files of the leads target ``held`` after one import; they still have to be published.
 
-    ``live`` tells which rows of ``existing`` updates may overwrite. Further columns of
-    ``existing`` stay and are null in new rows.
+    ``classified`` is an import's staged result with ``lead_id`` from 1. ``live`` tells which leads
+    updates may overwrite. ``marks`` maps further columns of the target to their values in
+    updated and in inserted leads.
     """
-    further = [c for c in existing.columns if c not in TARGET_COLUMNS]
-    updates = numbered.filter((F.col("outcome") == "update") & F.col("is_existing"))
-    values = F.struct(*[F.col(src).alias(dst) for dst, src in UPDATED])
-    winners = updates.groupBy(F.col("leadNumber").alias("__num")).agg(
-        F.min(F.struct(survivor_order(F.lit(0)).alias("o"), values.alias("v"))).alias("__w"))
-    joined = existing.join(winners, (F.col("lead_number") == F.col("__num")) & live, "left")
-    hit = F.col("__num").isNotNull()
-    at = instant(audit.at)
-    updated = joined.select(
-        "lead_id", "lead_number",
-        *[F.when(hit, F.col(f"__w.v.{dst}")).otherwise(F.col(dst)).alias(dst) for dst, _ in UPDATED],
-        "creation_date",
-        F.when(hit, at).otherwise(F.col("last_update_date")).alias("last_update_date"),
-        "created_by",
-        F.when(hit, F.lit(audit.user)).otherwise(F.col("last_updated_by")).alias("last_updated_by"),
-        *further, F.when(hit, "updated").alias("change"),
-    )
-    top = existing.agg(F.max("lead_id").alias("m")).first()["m"] or 0
-    inserts = numbered.filter(F.col("is_survivor")).select(
-        (F.col("lead_id") + F.lit(top)).alias("lead_id"),
-        F.col("leadNumber").alias("lead_number"),
-        *[F.col(src).alias(dst) for dst, src in UPDATED],
-        at.alias("creation_date"), at.alias("last_update_date"),
-        F.lit(audit.user).alias("created_by"), F.lit(audit.user).alias("last_updated_by"),
-        F.lit("inserted").alias("change"),
-    )
-    return updated.unionByName(inserts, allowMissingColumns=True)
+    marks, at = marks or {}, instant(audit.at)
+    winners = broadcast_if_small(stage(update_winners(classified), "lead-updates"))
+    named = (F.col("lead_number") == F.col("__number")) & live
+    changed, same = split_touched(held, with_file(store.open(held)).join(winners.select("__number"), named, "left_semi"))
+
+    joined, hit = store.open(changed).join(winners, named, "left"), F.col("__number").isNotNull()
+    written = {dst: F.col(f"__values.{dst}") for dst, _ in UPDATED} | {"last_update_date": at, "last_updated_by": F.lit(audit.user)} | {c: m[0] for c, m in marks.items()}
+    updated = joined.select(*[F.when(hit, written[c]).otherwise(F.col(c)).alias(c) if c in written else F.col(c) for c in held.schema.names])
+
+    top = store.open(held).agg(F.max("lead_id")).first()[0] or 0
+    new = {"lead_id": F.col("lead_id") + top, "lead_number": F.col("leadNumber"), **{dst: F.col(src) for dst, src in UPDATED},
+           "creation_date": at, "last_update_date": at, "created_by": F.lit(audit.user), "last_updated_by": F.lit(audit.user),
+           **{c: m[1] for c, m in marks.items()}}
+    inserted = classified.filter(F.col("is_survivor")).select(*[new[c].alias(c) for c in held.schema.names])
+    return extend(same, store.write(updated.union(inserted).repartitionByRange("lead_id"), "leads"))

@@ -55,12 +55,16 @@ def remove_at_exit(spark: SparkSession, path: str) -> None:
     p.getFileSystem(conf).deleteOnExit(p)
 
 
+def hadoop_path(spark: SparkSession, path: str) -> tuple:
+    """``path`` as the cluster's file system knows it, and that file system."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when anything exists at ``path`` in the cluster's file system."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
+    p, fs = hadoop_path(spark, path)
+    return fs.exists(p)
 
 
 def list_folders(spark: SparkSession, path: str) -> list[str]:

@@ -7,11 +7,8 @@ events per hour and keep the latest status of each feed file. Each is a
 Structured Streaming query with a checkpoint, so a restart resumes from the
 consumed offsets and its state.
 
-No record may be dropped for lateness, so no watermark evicts state: the
-de-duplication state grows with the number of distinct offsets. On a
-cluster use the RocksDB state store provider
-(``spark.sql.streaming.stateStore.providerClass``) so that state lives on
-local disk and in checkpoints rather than on the JVM heap.
+No record may be dropped for lateness, so no watermark evicts state. The offsets
+seen are kept as ranges (:mod:`feedgate.streaming.offsets`), which stay few.
 """
 
 from __future__ import annotations
@@ -22,6 +19,7 @@ from pyspark.sql import types as T
 
 from feedgate.functions.timeparse import parse_db_timestamp
 from feedgate.sources.tables import stream_table
+from feedgate.streaming.offsets import first_deliveries
 
 NOTICE_SCHEMA = T.StructType([
     T.StructField("key", T.BinaryType()),
@@ -53,8 +51,7 @@ def kafka_notice_stream(spark: SparkSession, servers: str, topic: str, **options
 
 def payload_text() -> Column:
     """The value as UTF-8 text, null unless the bytes are valid UTF-8."""
-    text = F.decode(F.col("value"), "UTF-8")
-    return F.when(F.encode(text, "UTF-8") == F.col("value"), text)
+    return F.try_validate_utf8(F.col("value").cast("string"))
 
 
 def is_json_object(text: Column) -> Column:
@@ -98,8 +95,8 @@ def quarantine_notices(records: DataFrame) -> DataFrame:
 
 
 def dedup_notices(records: DataFrame) -> DataFrame:
-    """One record per (topic, partition, offset); state never expires."""
-    return records.dropDuplicates(RECORD_ID)
+    """One record per (topic, partition, offset), however late its copies arrive."""
+    return first_deliveries(records) if records.isStreaming else records.dropDuplicates(RECORD_ID)
 
 
 def hourly_event_counts(decoded_distinct: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from feedgate.functions.typing import LEAD_FEED, MALFORMED, type_feed
-from feedgate.sources.csv import csv_text_scan, line_count
+from feedgate.sources.csv import csv_inferred_scan, csv_text_scan, line_count
 
 # Made-up import file with a CRLF line, a blank line, a short and a long row.
 HEADER = "lead,cust,contact,name,deal,city,state,country,usage,role,prod,curr,budget"
@@ -28,6 +28,16 @@ def test_csv_rows_are_typed_by_position(spark, tmp_path):
     assert rows["L2"][MALFORMED] and rows["L3"][MALFORMED] and rows["L4"][MALFORMED]
     assert rows["L5"][MALFORMED] and rows["L5"].leadName == " "
     assert line_count(spark, str(path)).first().n_lines == len(LINES)
+    assert {n: r.line_no for n, r in rows.items()} == {"L1": 2, "L2": 3, "L3": 4, "L4": 6, "L5": 7}
+
+
+def test_types_suit_all_files(spark, tmp_path):
+    """Made-up key files that disagree: the second has a larger number, a decimal and a word."""
+    (tmp_path / "a.csv").write_text("id,big,part,word,none\n1,5,2,3,\n-2,,3,4,\n")
+    (tmp_path / "b.csv").write_text("id,big,part,word,none\n+3,3000000000,2.5,x,\n")
+    got = csv_inferred_scan(spark, str(tmp_path))
+    assert got.dtypes == [("id", "int"), ("big", "bigint"), ("part", "double"), ("word", "string"), ("none", "string")]
+    assert sorted(r.id for r in got.collect()) == [-2, 1, 3]
 
 
 def test_import_from_csv_files_matches_the_table_path(spark, data_dir, tmp_path):

@@ -1,47 +1,91 @@
-"""The resumable per-file import agrees with the set-based classification."""
+"""The resumable import of files: one after the other, stopped and resumed, or many in a commit."""
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
-from feedgate.plans.incremental import run_incremental_import
+from feedgate.plans.incremental import ArrivedFiles, imported_tables, run_incremental_import
 from feedgate.plans.lead_queries import lead_import_incremental
 
 
-def test_resumed_run_equals_one_pass(spark, data_dir, tmp_path):
-    base = os.path.join(data_dir, "sf0.001")
-    read = lambda n: spark.read.parquet(f"{base}/{n}.parquet")
-    feed = read("lead_feed")
-    # restrict to the first files by arrival so the loop stays short
-    first = [r.feed_file for r in feed.groupBy("feed_file").agg(F.min("received_at").alias("t"))
-             .orderBy("t", "feed_file").limit(4).collect()]
-    feed = feed.filter(F.col("feed_file").isin(first))
+@pytest.fixture(scope="module")
+def lookups(spark, data_dir):
+    return [spark.read.parquet(f"{data_dir}/sf0.001/{n}.parquet") for n in ("parties", "product_groups", "existing_leads")]
+
+
+@pytest.fixture(scope="module")
+def feed(spark, data_dir):
+    """The first four files by arrival."""
+    feed = spark.read.parquet(f"{data_dir}/sf0.001/lead_feed.parquet")
+    first = feed.groupBy("feed_file").agg(F.min("received_at").alias("t")).orderBy("t", "feed_file").limit(4)
+    return feed.filter(F.col("feed_file").isin([r.feed_file for r in first.collect()]))
+
+
+rows_of = lambda df: sorted(map(tuple, df.collect()), key=repr)
+
+
+def test_resumed_run_equals_one_commit(spark, feed, lookups, tmp_path):
     state = str(tmp_path / "state")
-    args = (feed, read("parties"), read("product_groups"), read("existing_leads"), state)
-    partial = run_incremental_import(spark, *args, max_commits=2)
+    partial = run_incremental_import(spark, feed, *lookups, state, rows_per_commit=0, max_commits=2)
     assert partial.select("feed_file").distinct().count() == 2
-    full = run_incremental_import(spark, *args)
-    got = sorted(tuple(r) for r in full.select("feed_file", "line_no", "leadNumber", "outcome", "lead_id").collect())
-    # the set-based query over the same four files
-    sub = tmp_path / "tables"
-    for t in ("parties", "product_groups", "existing_leads"):
-        read(t).write.parquet(str(sub / f"{t}.parquet"))
-    feed.write.parquet(str(sub / "lead_feed.parquet"))
-    want = sorted(tuple(r) for r in lead_import_incremental(spark, str(sub)).collect())
-    assert got == want
-    again = run_incremental_import(spark, *args)
-    assert again.count() == full.count()
-
-
-def test_file_that_arrives_later_is_imported(spark, data_dir, tmp_path):
-    base = os.path.join(data_dir, "sf0.001")
-    read = lambda n: spark.read.parquet(f"{base}/{n}.parquet")
-    feed = read("lead_feed")
-    names = [r.feed_file for r in feed.select("feed_file").distinct().orderBy("feed_file").limit(3).collect()]
-    rest = (read("parties"), read("product_groups"), read("existing_leads"), str(tmp_path / "state"))
-    run_incremental_import(spark, feed.filter(F.col("feed_file").isin(names[1:])), *rest, files_per_commit=2)
-    full = run_incremental_import(spark, feed.filter(F.col("feed_file").isin(names)), *rest)
-    assert full.count() == feed.filter(F.col("feed_file").isin(names)).count()
+    full = run_incremental_import(spark, feed, *lookups, state, rows_per_commit=0)
+    store = imported_tables(spark, state)
+    assert store.versions() == [1, 2, 3, 4]
+    at_once = run_incremental_import(spark, feed, *lookups, str(tmp_path / "other"))
+    assert rows_of(full) == rows_of(at_once)
+    assert rows_of(store.read("leads")) == rows_of(imported_tables(spark, str(tmp_path / "other")).read("leads"))
+    again = run_incremental_import(spark, feed, *lookups, state)
+    assert store.versions() == [1, 2, 3, 4] and again.count() == feed.count()
+    for table in ("leads", "lead_resources", "lead_items"):
+        assert store.read(table).count() == full.where("outcome = 'insert'").count()
+
+
+def test_a_stop_before_the_commit_leaves_no_trace(spark, feed, lookups, tmp_path, monkeypatch):
+    from feedgate.sources.store import TableStore
+
+    state = str(tmp_path / "state")
+    run_incremental_import(spark, feed, *lookups, state, rows_per_commit=0, max_commits=1)
+    store, publish = imported_tables(spark, state), TableStore.publish
+    before = rows_of(store.read("outcomes"))
+    monkeypatch.setattr(TableStore, "publish", lambda *a, **k: (_ for _ in ()).throw(OSError("stopped")))
+    with pytest.raises(OSError):
+        run_incremental_import(spark, feed, *lookups, state, rows_per_commit=0)
+    assert rows_of(store.read("outcomes")) == before
+    monkeypatch.setattr(TableStore, "publish", publish)
+    full = run_incremental_import(spark, feed, *lookups, state)
+    assert rows_of(full) == rows_of(run_incremental_import(spark, feed, *lookups, str(tmp_path / "other")))
+
+
+def test_a_commit_reads_its_own_files(spark, feed, tmp_path):
+    arrived = ArrivedFiles(spark, str(tmp_path / "feed"))
+    arrived.add(feed)
+    assert arrived.after(0, 0) == [1] and arrived.after(1, 10**9) == [2, 3, 4] and arrived.after(4, 1) == []
+    second = arrived.read([2], feed)
+    assert second.select("feed_file").distinct().count() == 1
+    assert all("/file_no=2/" in f for f in second.inputFiles())
+    assert rows_of(arrived.read([1, 2, 3, 4], feed)) == rows_of(feed)
+
+
+def test_file_that_arrives_later_is_imported(spark, feed, lookups, tmp_path):
+    names = sorted(r.feed_file for r in feed.select("feed_file").distinct().collect())
+    state = str(tmp_path / "state")
+    run_incremental_import(spark, feed.filter(F.col("feed_file").isin(names[1:])), *lookups, state)
+    full = run_incremental_import(spark, feed, *lookups, state)
+    assert full.count() == feed.count()
+
+
+def test_query_commits_and_resumes(spark, data_dir, tmp_path):
+    base, state = os.path.join(data_dir, "sf0.001"), str(tmp_path / "state")
+    first = rows_of(lead_import_incremental(spark, base, state))
+    n = len(imported_tables(spark, state).versions())
+    assert rows_of(lead_import_incremental(spark, base, state)) == first
+    assert len(imported_tables(spark, state).versions()) == n
+
+
+def test_no_files(spark, feed, lookups, tmp_path):
+    got = run_incremental_import(spark, feed.limit(0), *lookups, str(tmp_path / "state"))
+    assert got.columns == ["feed_file", "line_no", "leadNumber", "outcome", "lead_id"] and got.count() == 0
 
 
 def test_retry_leaves_a_committed_run_alone(spark, tmp_path):

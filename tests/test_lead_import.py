@@ -13,11 +13,9 @@ from feedgate.plans.lead_import import (
     LEAD_OUTCOMES,
     LeadKeySets,
     classify_leads,
-    expand_copies,
     lead_item_rows,
     lead_resource_rows,
     lead_rows,
-    number_inserts,
     outcome_rows,
     run_lead_import,
 )
@@ -70,7 +68,7 @@ def key_sets(spark):
 @pytest.fixture(scope="module")
 def numbered(spark):
     feed = spark.createDataFrame(feed_rows(), FEED_COLS)
-    return number_inserts(classify_leads(feed, key_sets(spark), hot={"customerId": [CUST]}))
+    return classify_leads(feed, key_sets(spark), hot={"customerId": [CUST]}, start_id=1)
 
 
 def test_outcomes_of_edge_cases(numbered):
@@ -95,7 +93,7 @@ def test_outcomes_of_edge_cases(numbered):
 
 
 def test_outcomes_sum_to_feed_rows(numbered):
-    rows = expand_copies(numbered)
+    rows = numbered
     assert rows.count() == len(feed_rows())
     assert set(r.outcome for r in rows.select("outcome").distinct().collect()) <= set(LEAD_OUTCOMES)
 
@@ -154,7 +152,7 @@ def test_file_order_mode_inserts_in_first_file(spark):
     rows = [r[:2] + ((dt.datetime(2026, 12, 2 if r[0] == "c.csv" else 1, tzinfo=UTC)),) + r[3:] for r in rows]
     feed = spark.createDataFrame(rows, FEED_COLS)
     rank = F.struct(F.col("received_at"), F.col("feed_file"))
-    out = outcome_rows(number_inserts(classify_leads(feed, key_sets(spark), file_rank=rank)))
+    out = outcome_rows(classify_leads(feed, key_sets(spark), file_rank=rank, start_id=1))
     got = sorted((r.feed_file, r.line_no, r.outcome, r.lead_id) for r in out.collect())
     assert got == [("b.csv", 2, "insert", 1), ("b.csv", 3, "duplicate", None), ("c.csv", 2, "update", None)]
 
@@ -180,5 +178,5 @@ def test_same_number_written_differently_has_one_survivor(spark):
     plain = row(None, "K1")
     padded = tuple("00" + v if isinstance(v, str) and v == plain[4] else v for v in plain)
     assert plain != padded
-    out = outcome_rows(number_inserts(classify_leads(spark.createDataFrame([plain, padded], FEED_COLS), key_sets(spark))))
+    out = outcome_rows(classify_leads(spark.createDataFrame([plain, padded], FEED_COLS), key_sets(spark), start_id=1))
     assert sorted(r.outcome for r in out.collect()) == ["duplicate", "insert"]

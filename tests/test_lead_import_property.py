@@ -10,7 +10,7 @@ import re
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from feedgate.plans.lead_import import LeadKeySets, classify_leads, number_inserts, outcome_rows
+from feedgate.plans.lead_import import LeadKeySets, classify_leads, outcome_rows
 
 UTC = dt.timezone.utc
 RECENT = dt.datetime(2026, 12, 1, tzinfo=UTC)
@@ -107,5 +107,5 @@ def test_classification_matches_brute_force(spark, feed):
         spark.createDataFrame(PARTIES, "party_id bigint, status string, creation_date timestamp"),
         spark.createDataFrame(GROUPS, "prod_group_id bigint, language string"),
         spark.createDataFrame(EXISTING, "lead_number string, creation_date timestamp"))
-    got = sorted((tuple(r) for r in outcome_rows(number_inserts(classify_leads(df, keys))).collect()), key=repr)
+    got = sorted((tuple(r) for r in outcome_rows(classify_leads(df, keys, start_id=1)).collect()), key=repr)
     assert got == brute_force(rows)

@@ -153,3 +153,21 @@ def test_trailing_text_and_single_quotes_are_no_object(spark):
     texts = ['{"job":"a"}', ' {"job":"a"} ', '{"job":"a"}]', '{"job":"a"}] x', "{'job':'a'}", '{"job":"a"},{"b":1}', "[1]", "3", "", None]
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select(is_json_object(F.col("t")).alias("ok")).collect()
     assert [r.ok for r in rows] == [True, True] + [False] * 8
+
+
+def test_bytes_that_are_no_text_go_to_the_quarantine(spark, data_dir, tmp_path):
+    """One made-up record of invalid UTF-8 among the notices stops no query and is set aside."""
+    from feedgate.streaming import queries as sq
+
+    base, sub = os.path.join(data_dir, "sf0.001"), str(tmp_path / "tables")
+    for t in ("import_notices", "run_notices", "lead_feed", "account_feed", "parties", "product_groups", "existing_leads"):
+        rows = spark.read.parquet(f"{base}/{t}.parquet")
+        if t.endswith("notices"):
+            bad = rows.limit(1).withColumns({"value": F.unhex(F.lit("7B226A6F62223A22FF227D")), "offset": F.lit(10**9).cast("bigint")})
+            rows = rows.union(bad)
+        rows.write.parquet(f"{sub}/{t}.parquet")
+    found = sq.notice_payload_quarantine(spark, sub).where("offset = 1000000000").collect()
+    assert [r.reason for r in found] == ["bad_json"]
+    for query in (sq.notice_decode_stream, sq.notice_time_parse, sq.notice_window_counts, sq.notice_latest_status, sq.notice_triggered_import, sq.import_run_history, sq.notice_import_lag):
+        one, other = (sorted(map(repr, query(spark, d).collect())) for d in (base, sub))
+        assert one == other, query.__name__

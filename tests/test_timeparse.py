@@ -16,6 +16,7 @@ def test_db_timestamp_text(spark):
         ("2026-07-03 10:15:00", None),
         ("03-JUL-26 10.15.00.000 AM", None),
         (" 03-JUL-26 10.15.00.000000000 AM", None),
+        ("03-JUL-26 10.15.00.000000000 AM\n", None),
         (None, None),
     ]
     df = spark.createDataFrame([(c[0],) for c in cases], "t string")
