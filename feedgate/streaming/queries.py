@@ -12,6 +12,7 @@ same checkpoint resumes where it stopped without losing or repeating rows.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,25 +89,38 @@ def notice_dedup_stream(spark, base, out_dir: str | None = None, notices: DataFr
     return spark.read.parquet(f"{out}/records")
 
 
+#: Micro-batches after which the changed groups of a stream are put together.
+BATCHES_TO_COMPACT = 10
+
+
 def _latest_versions(spark, stream: DataFrame, out: str, keys: list[str], empty: DataFrame) -> DataFrame:
     """Run a streaming aggregation in update mode and return its current result.
 
-    Each micro-batch writes only the groups it changed to
-    ``versions/batch=<id>`` (a replayed batch rewrites its own folder); the
-    current value of a group is its version from the latest batch. The
-    read-back is one partially aggregated ``max`` per group.
+    Each micro-batch writes only the groups it changed to ``versions/batch=<id>``
+    (a replayed batch rewrites its own folder). Every few batches the current
+    values of all groups go to ``whole/batch=<id>``, so a reader needs that folder
+    and the few batches after it, however long the stream has run.
     """
-    versions = f"{out}/versions"
-
     def handler(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{versions}/batch={batch_id}")
+        df.write.mode("overwrite").parquet(f"{out}/versions/batch={batch_id}")
+        if (batch_id + 1) % BATCHES_TO_COMPACT == 0:
+            _current_groups(df.sparkSession, out, keys, empty, batch_id).write.mode("overwrite").parquet(f"{out}/whole/batch={batch_id}")
 
     drain_with(stream, handler, f"{out}/checkpoint", output_mode="update")
-    if not path_exists(spark, versions):
+    return _current_groups(spark, out, keys, empty)
+
+
+def _current_groups(spark, out: str, keys: list[str], empty: DataFrame, before: int | None = None) -> DataFrame:
+    """The last written value of every group, from the newest whole state (older than batch ``before``) and the batches after it."""
+    number = lambda folder: int(folder.rsplit("=", 1)[-1])
+    whole = [f for f in list_folders(spark, f"{out}/whole") if write_completed(spark, f) and (before is None or number(f) < before)]
+    newest = max(whole, key=number, default=None)
+    later = [f for f in list_folders(spark, f"{out}/versions") if newest is None or number(f) > number(newest)]
+    if not newest and not later:
         return empty
-    v = spark.read.parquet(versions)
+    rows = [spark.read.schema(empty.schema).parquet(f).withColumn("__batch", F.lit(number(f))) for f in ([newest] if newest else []) + later]
     values = [c for c in empty.columns if c not in keys]
-    latest = v.groupBy(*keys).agg(F.max(F.struct(F.col("batch"), *[F.col(c) for c in values])).alias("m"))
+    latest = reduce(DataFrame.union, rows).groupBy(*keys).agg(F.max(F.struct("__batch", *values)).alias("m"))
     return latest.select(*keys, *[F.col(f"m.{c}").alias(c) for c in values]).select(*empty.columns)
 
 

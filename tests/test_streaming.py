@@ -69,10 +69,14 @@ def test_strict_json_object_check(spark):
     assert reasons == {2: "bad_json", 3: "bad_json", 4: "bad_json", 5: "bad_json", 6: "bad_json", 7: "null_value"}
 
 
-def test_update_mode_aggregates_survive_restarts(spark, notices, tmp_path):
+@pytest.mark.parametrize("compact_after", [2, 10])
+def test_update_mode_aggregates_survive_restarts(spark, notices, tmp_path, monkeypatch, compact_after):
+    from feedgate.streaming import queries
     from feedgate.streaming.notices import hourly_event_counts, latest_feed_status
     from feedgate.streaming.queries import _latest_versions
 
+    monkeypatch.setattr(queries, "BATCHES_TO_COMPACT", compact_after)
+
     src = str(tmp_path / "src")
     staged = _split_into_files(notices, str(tmp_path / "staged"))
     os.makedirs(src)
@@ -87,6 +91,9 @@ def test_update_mode_aggregates_survive_restarts(spark, notices, tmp_path):
                              ["window_start", "job", "event"], empty_w)
         stream = dedup_notices(file_notice_stream(spark, src, max_files_per_trigger=1))
         l = _latest_versions(spark, latest_feed_status(decode_notices(stream)), str(tmp_path / "l"), ["feed"], empty_l)
+    assert len(os.listdir(tmp_path / "w/whole")) == 2 if compact_after == 2 else not os.path.exists(tmp_path / "w/whole")
+    if compact_after == 2:
+        assert len(w.inputFiles()) < len(list((tmp_path / "w").glob("versions/*/*.parquet")))
     batch_w = hourly_event_counts(decode_notices(dedup_notices(notices)))
     batch_l = latest_feed_status(decode_notices(dedup_notices(notices)))
     assert sorted(map(tuple, w.collect()), key=repr) == sorted(map(tuple, batch_w.collect()), key=repr)
