@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgate.llm.text import letter_words, row_key
+from feedgate.operators.attach import broadcast_if_small
 from feedgate.sources.staging import stage
 
 #: Phrases that name a license, and their labels.
@@ -26,6 +27,7 @@ PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserv
 TEMPLATES = {
     "apache-2.0": "Licensed under the Apache License, Version 2.0",
     "gpl-notice": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License",
+    "gpl-2.0": "This work is licensed under the GNU General Public License, version 2",
     "gpl-3.0": "This work is licensed under the GNU General Public License, version 3",
     "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
     "bsd": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
@@ -33,6 +35,14 @@ TEMPLATES = {
     "cc-by-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License",
     "cc-by-sa-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
 }
+#: What tells a license from its relatives: the words that must stand together near a template's other words.
+TELLING = {
+    "gpl-2.0": "version 2",
+    "gpl-3.0": "version 3",
+    "mpl-2.0": "mozilla public license",
+    "cc-by-4.0": "attribution 4 0",
+    "cc-by-sa-4.0": "attribution sharealike 4 0",
+}
 
 
 def template_table(spark: SparkSession, templates: dict[str, str] = TEMPLATES) -> DataFrame:
@@ -41,12 +51,13 @@ def template_table(spark: SparkSession, templates: dict[str, str] = TEMPLATES) -
     return rows.select("label", F.array_distinct(letter_words("text")).alias("words")).where(F.size("words") > 0)
 
 
-def find_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES, phrases: dict[str, str] = PHRASES, containment: float = 0.9) -> DataFrame:
+def find_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES, phrases: dict[str, str] = PHRASES, containment: float = 0.9, telling: dict[str, str] = TELLING) -> DataFrame:
     """For every row of ``docs``: doc_id, n_words, places, phrase_labels, template_labels, score.
 
     ``places`` are the word positions where a phrase starts. A template is
     found if a stretch of the text, twice as long as the longest template,
-    holds at least ``containment`` of its different words. ``score`` is the
+    holds at least ``containment`` of its different words, and the words
+    that ``telling`` names for it next to each other. ``score`` is the
     largest containment that reached the threshold, 1 for a phrase, else 0.
     Null and empty texts have no words and no labels. Every row is judged by
     its own text, also without a doc_id or with one that other rows have.
@@ -88,23 +99,29 @@ def find_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES, phrase
         F.array_compact(F.transform("words", lambda w, i: F.when(w.isin(rare), i))),
         lambda i: F.array(F.greatest(F.floor(i / span) - 1, F.lit(0)), F.floor(i / span)),
     )))
-    stretch = lambda b: F.array_intersect(listed(order), F.slice("words", (b * span + 1).cast("int"), 2 * span))
+    needs = {label: f" {words} " for label, words in telling.items() if label in templates}
+    missing = lambda text: F.array_compact(F.array(*[F.when(~text.contains(words), label) for label, words in needs.items()])) if needs else listed([])
+
+    def stretch(b):
+        own = F.slice("words", (b * span + 1).cast("int"), 2 * span)
+        return F.struct(F.array_intersect(listed(order), own).alias("stretch"), missing(F.concat(F.lit(" "), F.array_join(own, " "), F.lit(" "))).alias("untold"))
+
     only_with = lambda some, found, kind: F.when(F.arrays_overlap("words", listed(some)), found).otherwise(F.array().cast(kind))
     scanned = words.select(
         "row",
         F.size("words").cast("bigint").alias("n_words"),
         only_with(starts, F.array_compact(F.transform("words", phrase_at)), "array<struct<at:bigint,label:string>>").alias("phrases"),
-        only_with(rare, F.transform(numbers, stretch), "array<array<string>>").alias("stretches"),
+        only_with(rare, F.transform(numbers, stretch), "array<struct<stretch:array<string>,untold:array<string>>>").alias("stretches"),
     )
     scanned = stage(scanned, "license-scan")
 
     spark = docs.sparkSession
     index = spark.createDataFrame(prefixes, "word string, label string, i int, size int, needed int")
     own = spark.createDataFrame(sets, "label string, own array<string>, needed int").drop("needed")
-    stretches = scanned.select("row", F.explode(F.array_distinct("stretches")).alias("stretch"))
-    tokens = stretches.select("row", "stretch", F.posexplode("stretch").alias("j", "word"))
-    pairs = tokens.join(F.broadcast(index), "word").where(F.least(F.col("size") - F.col("i"), F.size("stretch") - F.col("j")) >= F.col("needed"))
-    pairs = pairs.join(F.broadcast(own), "label").withColumn("shared", F.size(F.array_intersect("own", "stretch"))).where("shared >= needed")
+    stretches = scanned.select("row", F.explode(F.array_distinct("stretches")).alias("s")).select("row", "s.*")
+    tokens = stretches.select("row", "stretch", "untold", F.posexplode("stretch").alias("j", "word"))
+    pairs = tokens.join(broadcast_if_small(index), "word").where(~F.array_contains("untold", F.col("label"))).where(F.least(F.col("size") - F.col("i"), F.size("stretch") - F.col("j")) >= F.col("needed"))
+    pairs = pairs.join(broadcast_if_small(own), "label").withColumn("shared", F.size(F.array_intersect("own", "stretch"))).where("shared >= needed")
     matches = pairs.groupBy("row").agg(F.array_sort(F.collect_set("label")).alias("template_labels"), F.max(F.col("shared") / F.col("size")).alias("best"))
 
     rows = scanned.select("row", "n_words", "phrases").join(matches, "row", "left")

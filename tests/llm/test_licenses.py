@@ -30,3 +30,16 @@ def test_notice_deep_in_a_long_text(spark):
 
 def test_no_documents(no_docs):
     assert find_licenses(no_docs).count() == 0
+
+
+def test_relatives_of_a_license_are_told_apart(spark):
+    notices = {
+        "Text of 2019. This work is licensed under a Creative Commons Attribution 4.0 International License. See section 3.": ["cc-by-4.0"],
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": ["cc-by-sa-4.0"],
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.": [],
+        "This work is licensed under the GNU General Public License, version 2. It has 3 parts.": ["gpl-2.0"],
+        "This work is licensed under the GNU General Public License, version 3. It has 2 parts.": ["gpl-3.0"],
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": ["mpl-2.0"],
+    }
+    got = find_licenses(spark.createDataFrame(list(enumerate(notices)), "doc_id int, text string")).collect()
+    assert {r["doc_id"]: r["template_labels"] for r in got} == dict(enumerate(notices.values()))
