@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
+from feedgate.operators.attach import broadcast_if_small
 from feedgate.sources.staging import stage
 
 #: Labelled rows to learn from at most; which ones is decided by a hash of their id.
@@ -162,14 +163,17 @@ class ToxicityModel:
 def train(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS) -> ToxicityModel:
     """Learn from at most ``max_rows`` of the documents that ``labels`` marks (columns doc_id, toxic).
 
-    Rows without a label or text are left out. If only one label occurs, the
-    model gives every text the share of toxic ones.
+    Rows without a label or text are left out, a document that has both labels
+    counts as toxic, and a row stored twice is learned from twice. If only one label
+    occurs, the model gives every text the share of toxic ones. Only ids are
+    shuffled to choose the rows. Seven tenths of them teach the trees and the others the
+    curve that turns the trees' output into probabilities; the lexicon comes from all.
     """
     order = F.xxhash64(F.col("doc_id").cast("string"))
-    marks = labels.where(F.col("toxic").isin(0, 1)).select(F.col("doc_id").alias("id"), "toxic").dropDuplicates(["id"])
-    known = docs.where(F.col("text").isNotNull()).select("doc_id", "text").join(marks, F.col("doc_id") == F.col("id"))
-    picked = known.select("doc_id").orderBy(order, "doc_id").limit(max_rows)
-    rows = stage(known.drop("id").join(picked.distinct(), "doc_id", "left_semi").withColumn("last", F.pmod(order, F.lit(10)) >= 7), "labelled-texts")
+    marks = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    picked = stage(docs.select("doc_id").distinct().join(marks, "doc_id").orderBy(order, "doc_id").limit(max_rows), "labelled-ids")
+    known = docs.where(F.col("text").isNotNull()).select("doc_id", "text").join(broadcast_if_small(picked), "doc_id")
+    rows = stage(known.withColumn("last", F.pmod(order, F.lit(10)) >= 7), "labelled-texts")
     found = rows.agg(F.count(F.lit(1)), F.sum("toxic")).first()
     share = (found[1] or 0) / max(found[0], 1)
     lexicon = learn_lexicon(rows)

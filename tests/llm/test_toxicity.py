@@ -38,3 +38,12 @@ def test_features_of_odd_texts(texts):
     kinds = toxicity.WordKinds({"flonk*": 2.0})
     assert len({len(toxicity.features(t, kinds)) for t in texts}) == 1
     assert toxicity.features("you fl0nky thing", kinds)[0] == 2.0
+
+
+def test_two_labels_and_repeated_rows(spark):
+    rows = made_up(300, 2)
+    docs = spark.createDataFrame([r[:2] for r in rows] * 2, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, t) for i, _, t in rows] + [(i, 0) for i, _, t in rows if t], "doc_id long, toxic int")
+    model = toxicity.train(docs, labels)
+    got = toxicity.score(docs, model).collect()
+    assert len(got) == 600 and sum((r["toxicity"] >= 0.5) == (r["doc_id"] % 3 == 0) for r in got) > 580
