@@ -108,10 +108,11 @@ def worker_encoder(ranks: Broadcast, pattern: str) -> Encoder:
 def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", pattern: str = SPLIT_PATTERN) -> DataFrame:
     """``docs`` with ``token_ids`` (binary, little-endian unsigned 32-bit) in place of ``text``.
 
-    Null and empty texts have no ids. All other columns stay as they are.
+    Null and empty texts have no ids. Every row comes back once, repeated or not. A
+    column named ``token_ids`` is replaced; all others stay as they are.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
-    others = [c for c in docs.columns if c not in (text, "token_ids")]
+    others = [c for c in docs.columns if c != text and c.lower() != "token_ids"]
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = worker_encoder(shared, pattern)
@@ -126,8 +127,10 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", pattern
 def decode(docs: DataFrame, ranks: dict[bytes, int], ids: str = "token_ids", into: str = "decoded") -> DataFrame:
     """``docs`` with column ``into``: the bytes that ``ids`` stand for.
 
-    Bytes and not text, as some sequences of ids are no valid UTF-8.
+    Bytes and not text, as some sequences of ids are no valid UTF-8. A column
+    named ``into`` is replaced.
     """
+    docs = docs.select([c for c in docs.columns if c.lower() != into.lower()])
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -42,13 +42,14 @@ def boilerplate_lines(pages: DataFrame, host: str, text: str = "text", max_ratio
     return common.groupBy("host").agg(F.collect_list("line").alias("drop"))
 
 
-def drop_boilerplate(pages: DataFrame, host: str, text: str = "text", max_ratio: float = 0.05, min_pages: int = 5) -> DataFrame:
+def drop_boilerplate(pages: DataFrame, host: str, text: str = "text", max_ratio: float = 0.05, min_pages: int = 5, counts: bool = True) -> DataFrame:
     """``pages`` with boilerplate lines cut from ``text``, and two counts added.
 
     ``n_lines`` counts the lines that hold more than blanks, ``n_dropped``
     those removed. All rows stay, in any case with their other columns; a
     page of nothing but boilerplate becomes empty, a null text stays null
-    with zero lines, and pages without a host form a site of their own.
+    with zero lines, and pages without a host form a site of their own. Columns
+    that have the names of the counts are replaced; without ``counts`` none is added or replaced.
     """
     drop = stage(boilerplate_lines(pages, host, text, max_ratio, min_pages), "boilerplate")
     known = drop.select(F.coalesce(F.concat(F.lit("="), F.col("host").cast("string")), F.lit("-")).alias("__site"), F.col("drop").alias("__drop"))
@@ -59,8 +60,8 @@ def drop_boilerplate(pages: DataFrame, host: str, text: str = "text", max_ratio:
     kept = F.filter(lines, lambda x: ~F.array_contains(F.coalesce("__drop", nothing), line_key(x)))
     rows = rows.withColumn("__kept", F.when(F.col("__drop").isNull(), lines).otherwise(kept))
     n_lines = F.when(body.isNull(), 0).otherwise(F.size(filled(lines)))
+    added = {"n_lines": n_lines, "n_dropped": F.when(body.isNull(), 0).otherwise(F.size(lines) - F.size("__kept"))} if counts else {}
     return rows.select(
-        *[F.array_join("__kept", "\n").alias(c) if c == text else F.col(c) for c in pages.columns],
-        n_lines.cast("bigint").alias("n_lines"),
-        F.when(body.isNull(), 0).otherwise(F.size(lines) - F.size("__kept")).cast("bigint").alias("n_dropped"),
+        *[F.array_join("__kept", "\n").alias(c) if c == text else F.col(f"`{c}`") for c in pages.columns if c.lower() not in added],
+        *[c.cast("bigint").alias(name) for name, c in added.items()],
     )

@@ -43,7 +43,7 @@ def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
     """Every page written to web archives and read back, with the digest of its full payload."""
     pages = read_table(spark, tables, "pages").select("page_id", "url", F.col("html").cast("binary").alias("payload"))
     records = warc.decode_payloads(warc.reassemble(warc.read_archives(spark, warc.archive(pages, "page_id"))))
-    page = lambda c: F.regexp_extract(c, r"^<urn:page:(-?\d+)>$", 1).cast("bigint")
+    page = lambda c: F.regexp_extract(c, r"^<urn:page:(-?\d*)", 1).try_cast("bigint")
     revisit = F.col("record_type") == "revisit"
     return records.select(
         page(F.col("record_id")).alias("page_id"),

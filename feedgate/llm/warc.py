@@ -35,17 +35,22 @@ RECORD = (
 
 
 def plan_revisits(pages: DataFrame, key: str, min_bytes: int = REVISIT_BYTES) -> DataFrame:
-    """(key, digest, bytes, original) for pages with columns ``key`` and ``payload``.
+    """``pages`` with the columns digest, bytes, original and alone.
 
     ``original`` is the largest key with an equal payload if that is another
-    page and the payload has at least ``min_bytes``; else it is null.
+    page and the payload has at least ``min_bytes``; else it is null. ``alone`` is false
+    for rows without a key or with one that other rows have.
     """
     body = F.coalesce(F.col("payload"), F.lit(b""))
-    marks = stage(pages.select(key, F.sha1(body).alias("digest"), F.octet_length(body).cast("bigint").alias("bytes")), "payload-digests")
-    shared = marks.where(F.col("bytes") >= min_bytes).groupBy("digest").agg(F.max(key).alias("last"), F.count(F.lit(1)).alias("n"))
-    rows = attach(marks, "digest", stage(shared.where("n > 1").drop("n"), "shared-payloads"))
+    rows = pages.withColumns({"digest": F.sha1(body), "bytes": F.octet_length(body).cast("bigint")})
     long = F.col("bytes") >= min_bytes
-    return rows.select(key, "digest", "bytes", F.when(long & (F.col("last") != F.col(key)), F.col("last")).alias("original"))
+    marks = stage(rows.select(key, F.when(long, F.col("digest")).alias("digest")), "payload-digests")
+    shared = marks.where("digest IS NOT NULL").groupBy("digest").agg(F.max(key).alias("last"), F.count(F.lit(1)).alias("n"))
+    repeated = marks.where(F.col(key).isNotNull()).groupBy(key).count().where("count > 1").select(key, F.lit(True).alias("again"))
+    rows = attach(rows, "digest", stage(shared.where("n > 1").drop("n"), "shared-payloads"))
+    rows = attach(rows, key, stage(repeated, "repeated-keys"))
+    original = F.when(long & ~F.col("last").eqNullSafe(F.col(key)), F.col("last"))
+    return rows.select(*pages.columns, "digest", "bytes", original.alias("original"), (F.col(key).isNotNull() & F.col("again").isNull()).alias("alone"))
 
 
 def _pieces(body: Column, size: int) -> Column:
@@ -64,7 +69,9 @@ def warc_records(pages: DataFrame, key: str, segment_bytes: int = SEGMENT_BYTES,
     """One column ``record`` with every WARC record of ``pages``, without its closing line breaks.
 
     ``pages`` has ``key``, ``url``, ``payload`` and the columns of
-    :func:`plan_revisits`. The record of page 7 has the id ``urn:page:7``.
+    :func:`plan_revisits`. The record of page 7 has the id ``urn:page:7``. If several rows
+    have that key, each gets an id of its own below it, as ``urn:page:7:`` and a random part;
+    rows without a key have ``urn:page::`` and a random part.
     """
     body = F.coalesce(F.col("payload"), F.lit(b""))
     name = lambda k: F.concat(F.lit("<urn:page:"), k.cast("string"), F.lit(">"))
@@ -75,7 +82,7 @@ def warc_records(pages: DataFrame, key: str, segment_bytes: int = SEGMENT_BYTES,
         F.concat(ok, F.lit("Transfer-Encoding: chunked\r\n\r\n"), _chunked(body, chunk_bytes))
     )
     rows = pages.select(
-        name(F.col(key)).alias("id"), uri.alias("uri"), "digest", name(F.col("original")).alias("refers_to"), revisit.alias("revisit"), message.cast("binary").alias("message")
+        F.when(F.col("alone"), name(F.col(key))).otherwise(name(F.concat_ws(":", F.coalesce(F.col(key).cast("string"), F.lit("")), F.uuid()))).alias("id"), uri.alias("uri"), "digest", name(F.col("original")).alias("refers_to"), revisit.alias("revisit"), message.cast("binary").alias("message")
     )
     rows = rows.select(
         "id", "uri", "digest", "refers_to", "revisit", F.octet_length("message").alias("total"), F.posexplode(_pieces(F.col("message"), segment_bytes)).alias("i", "piece")
@@ -228,12 +235,10 @@ def decode_payloads(records: DataFrame) -> DataFrame:
 def archive(pages: DataFrame, key: str) -> str:
     """Write ``pages`` (``key``, ``url``, ``payload``) to new archives; returns their folder.
 
-    Null payloads are stored as empty ones. A row that is repeated is stored
-    again under the same record id.
+    Null payloads are stored as empty ones. Every row comes back as one record, also
+    if it is repeated or has no key.
     """
-    spark = pages.sparkSession
-    planned = attach(pages, key, stage(plan_revisits(pages, key).dropDuplicates([key]), "revisits"))
-    path = new_path(spark, "archives")
-    remove_at_exit(spark, path)
-    write_archives(warc_records(planned, key), path)
+    path = new_path(pages.sparkSession, "archives")
+    remove_at_exit(pages.sparkSession, path)
+    write_archives(warc_records(plan_revisits(pages.select(key, "url", "payload"), key), key), path)
     return path

@@ -33,3 +33,10 @@ def test_long_and_short_pieces_merge_alike():
 
 def test_no_documents(no_docs):
     assert encode(no_docs, ranks_of()).count() == 0
+
+
+def test_columns_with_the_names_of_results_are_replaced(docs):
+    from pyspark.sql import functions as F
+
+    got = decode(encode(docs.withColumns({"token_ids": F.lit(1), "Decoded": F.lit(2)}), ranks_of()), ranks_of())
+    assert got.columns == [*(c for c in docs.columns if c != "text"), "token_ids", "decoded"] and got.count() == docs.count()

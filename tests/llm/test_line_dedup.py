@@ -24,3 +24,11 @@ def test_shares_are_those_of_the_host(spark):
 
 def test_no_pages(no_docs):
     assert drop_boilerplate(no_docs, "source").count() == 0
+
+
+def test_columns_named_like_the_counts(spark):
+    pages = spark.createDataFrame([("a", f"menu\npage {i}", 7, 8) for i in range(20)], "host string, text string, N_lines int, n_dropped int")
+    got = drop_boilerplate(pages, "host")
+    assert got.columns == ["host", "text", "n_lines", "n_dropped"] and {tuple(r)[2:] for r in got.collect()} == {(2, 1)}
+    plain = drop_boilerplate(pages, "host", counts=False)
+    assert plain.columns == pages.columns and {tuple(r)[2:] for r in plain.collect()} == {(7, 8)}

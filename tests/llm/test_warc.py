@@ -58,3 +58,18 @@ def test_broken_chunks_give_no_payload():
 def test_no_pages(spark):
     _, pages = pages_of(spark)
     assert reassemble(read_archives(spark, archive(pages.where("false"), "page_id"))).count() == 0
+
+
+def test_rows_without_a_key_and_repeated_rows_come_back_once_each(spark, tmp_path):
+    from feedgate.llm.queries import archived_pages
+
+    long, other = "long page é " * 12000, "other page " * 200
+    rows = [(1, long), (1, long), (2, "x"), (2, other), (None, other), (None, None), (3, long), (3, long)]
+    spark.createDataFrame([(i, "u", b) for i, b in rows], "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    got = sorted(map(tuple, archived_pages(spark, str(tmp_path)).collect()), key=repr)
+    last = {long: 3, other: 2}
+    want = []
+    for i, body in rows:
+        data, first = (body or "").encode(), last.get(body, i)
+        want.append((i, len(data), hashlib.sha1(data).hexdigest(), "response" if first == i else "revisit", None if first == i else first))
+    assert got == sorted(want, key=repr)
