@@ -38,7 +38,7 @@ def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def cut_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document without its source's boilerplate lines; ``n_chars`` follows the text."""
-    cut = line_dedup.drop_boilerplate(docs, "source")
+    cut = line_dedup.drop_boilerplate(docs, "source", counts=False)
     return cut.withColumn("n_chars", F.char_length("text").cast("bigint")).select(docs.columns)
 
 

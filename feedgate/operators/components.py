@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedgate.operators.attach import attach
 from feedgate.sources.staging import stage
 
 
@@ -14,18 +15,20 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``root`` is the smallest node that can be reached. Each round links the
     larger neighbours of every node to its smallest one, then the smaller
     ones likewise, which at least halves long chains, until every node is
-    linked to its root alone. A round is written to shared storage, so a
-    lost executor repeats one round at most. Links of a node to itself and
-    nulls are ignored; an empty table gives an empty result.
+    linked to its root alone. Nodes with very many neighbours are treated apart
+    (:mod:`feedgate.operators.attach`), so their links stay spread over all tasks.
+    A round is written to shared storage, so a lost executor repeats one round at
+    most. Links of a node to itself and nulls are ignored; an empty table gives an
+    empty result.
     """
     edges = stage(_downward(links.select("a", "b")), "links")
     seen = _mark(edges)
     while True:
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        large = attach(both, "a", least).where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         lowest = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(lowest, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        small = attach(large, "a", lowest).select(F.col("b").alias("a"), F.col("m").alias("b"))
         edges = stage(_downward(small.union(lowest.select("a", "m"))), "links")
         now = _mark(edges)
         if now == seen:

@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from feedgate.operators.lookup import find_hot_keys, flag_member, lookup_join
@@ -98,3 +99,14 @@ def test_hot_and_null_keys_spread_over_tasks(spark):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert out.where("v is null").count() == 2000 and out.where("v = 'v7'").count() >= 3000
     assert len(sizes) == 8 and max(sizes) < 2 * 6000 / 8
+
+
+@pytest.mark.parametrize("limit", [0, 32 << 20])
+def test_components_of_a_star_and_a_chain(spark, monkeypatch, limit):
+    """One node with 3,000 neighbours, a chain of 40 nodes, and a node linked to itself; lookups joined by shuffles or broadcast."""
+    from feedgate.operators import attach, components
+
+    monkeypatch.setattr(components, "attach", lambda df, key, lookup: attach.attach(df, key, lookup, limit))
+    links = [(5000, i) for i in range(1000, 4000)] + [(i + 1, i) for i in range(10, 50)] + [(7, 7), (8, None)]
+    got = dict(map(tuple, components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()))
+    assert got == {i: 1000 for i in [*range(1000, 4000), 5000]} | {i: 10 for i in range(10, 51)}
