@@ -1,11 +1,12 @@
 """DuckDB statements stating what some queries return, used as tests.
 
 Each statement lives in its own ``.sql`` file next to the query's code and may
-embed the shared per-row classification as ``{lead_outcomes}``.
+embed another one by its name in braces, as ``{lead_outcomes}``, the per-row classification.
 """
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 
@@ -20,7 +21,4 @@ def reference_sql(name: str) -> str:
             break
     else:
         raise KeyError(name)
-    if "{lead_outcomes}" in text:
-        base = resources.files("feedgate.plans").joinpath("lead_outcomes.sql").read_text()
-        text = text.replace("{lead_outcomes}", base)
-    return text
+    return re.sub(r"\{([a-z]\w+)\}", lambda m: reference_sql(m[1]), text)

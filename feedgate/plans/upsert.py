@@ -41,6 +41,22 @@ def update_winners(classified: DataFrame) -> DataFrame:
     return updates.groupBy(F.col("leadNumber").alias("__number")).agg(least).select("__number", F.col("least.values").alias("__values"))
 
 
+def with_updates(leads: DataFrame, winners: DataFrame, live: Column, audit: Audit = FULL_IMPORT_AUDIT, marks: dict[str, Column] | None = None) -> DataFrame:
+    """``leads`` with what ``winners`` write to the rows that ``live`` picks; ``marks`` are further columns set in them."""
+    hit = F.col("__number").isNotNull()
+    written = {dst: F.col(f"__values.{dst}") for dst, _ in UPDATED} | {"last_update_date": instant(audit.at), "last_updated_by": F.lit(audit.user)} | (marks or {})
+    joined = leads.join(winners, (F.col("lead_number") == F.col("__number")) & live, "left")
+    return joined.select(*[F.when(hit, written[c]).otherwise(F.col(c)).alias(c) if c in written else F.col(c) for c in leads.columns])
+
+
+def new_leads(inserts: DataFrame, columns: list[str], top: int, audit: Audit = FULL_IMPORT_AUDIT, marks: dict[str, Column] | None = None) -> DataFrame:
+    """The target's rows for inserted feed rows, with ids after ``top``."""
+    at = instant(audit.at)
+    new = {"lead_id": F.col("lead_id") + top, "lead_number": F.col("leadNumber"), **{dst: F.col(src) for dst, src in UPDATED},
+           "creation_date": at, "last_update_date": at, "created_by": F.lit(audit.user), "last_updated_by": F.lit(audit.user), **(marks or {})}
+    return inserts.select(*[new[c].alias(c) for c in columns])
+
+
 def merge_leads(store: TableStore, held: Files, classified: DataFrame, live: Column, audit: Audit = FULL_IMPORT_AUDIT,
                 marks: dict[str, tuple[Column, Column]] | None = None) -> Files:
     """The files of the leads target ``held`` after one import; they still have to be published.
@@ -49,18 +65,11 @@ def merge_leads(store: TableStore, held: Files, classified: DataFrame, live: Col
     updates may overwrite. ``marks`` maps further columns of the target to their values in
     updated and in inserted leads.
     """
-    marks, at = marks or {}, instant(audit.at)
+    marks = marks or {}
     winners = broadcast_if_small(stage(update_winners(classified), "lead-updates"))
     named = (F.col("lead_number") == F.col("__number")) & live
     changed, same = split_touched(held, with_file(store.open(held)).join(winners.select("__number"), named, "left_semi"))
-
-    joined, hit = store.open(changed).join(winners, named, "left"), F.col("__number").isNotNull()
-    written = {dst: F.col(f"__values.{dst}") for dst, _ in UPDATED} | {"last_update_date": at, "last_updated_by": F.lit(audit.user)} | {c: m[0] for c, m in marks.items()}
-    updated = joined.select(*[F.when(hit, written[c]).otherwise(F.col(c)).alias(c) if c in written else F.col(c) for c in held.schema.names])
-
+    updated = with_updates(store.open(changed), winners, live, audit, {c: m[0] for c, m in marks.items()})
     top = store.open(held).agg(F.max("lead_id")).first()[0] or 0
-    new = {"lead_id": F.col("lead_id") + top, "lead_number": F.col("leadNumber"), **{dst: F.col(src) for dst, src in UPDATED},
-           "creation_date": at, "last_update_date": at, "created_by": F.lit(audit.user), "last_updated_by": F.lit(audit.user),
-           **{c: m[1] for c, m in marks.items()}}
-    inserted = classified.filter(F.col("is_survivor")).select(*[new[c].alias(c) for c in held.schema.names])
+    inserted = new_leads(classified.filter(F.col("is_survivor")), held.schema.names, top, audit, {c: m[1] for c, m in marks.items()})
     return extend(same, store.write(updated.union(inserted).repartitionByRange("lead_id"), "leads"))

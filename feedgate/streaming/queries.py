@@ -11,16 +11,17 @@ same checkpoint resumes where it stopped without losing or repeating rows.
 
 from __future__ import annotations
 
-import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedgate.config import DEFAULT_CLOCK, instant
 from feedgate.functions.typing import LEAD_FEED, raw_text, type_feed
 from feedgate.operators.attach import broadcast_if_small
 from feedgate.plans.lead_import import early_outcome, run_lead_import
-from feedgate.sources.staging import list_folders, new_path, path_exists, write_completed
+from feedgate.sources.staging import list_folders, new_path, path_exists, stage, write_completed
+from feedgate.sources.store import TableStore, extend
 from feedgate.sources.tables import read_feed, read_table, stream_table, table_path
 from feedgate.streaming.notices import (
     NOTICE_SCHEMA,
@@ -177,12 +178,10 @@ def notice_triggered_import(spark, base, out_dir: str | None = None, notices: Da
     """Run the full lead import over the lead files announced as completed.
 
     The stream records announced files in a registry (idempotent per
-    micro-batch). Whenever it names new ones, all announced files are
-    imported as one feed into a run folder of their own, and the newest run
-    whose outcomes are complete replaces the earlier ones. Ids and outcomes
-    are therefore the same however the announcements were spread over time,
-    no file is in the result twice, and a run that failed leaves the previous
-    result in place.
+    micro-batch). Those that no earlier run imported are then imported together as one
+    feed. Leads of earlier runs count as existing, and ids continue after theirs. Outcomes,
+    targets and the list of imported files are committed at once, so a file is imported
+    once, whatever stops a run. Returns the outcomes of all runs.
     """
     out = out_dir or new_path(spark, "triggered-import")
     announced = f"{out}/announced"
@@ -194,28 +193,29 @@ def notice_triggered_import(spark, base, out_dir: str | None = None, notices: Da
          .write.mode("overwrite").parquet(f"{announced}/batch={batch_id}"))
 
     drain_with(_notices(spark, base, notices), handler, f"{out}/checkpoint")
-    files = _read_batches(spark, announced, "feed_file string").distinct()
-    outcome_schema = "feed_file string, line_no bigint, leadNumber string, outcome string, lead_id bigint"
-    number, done, known = _newest_run(spark, f"{out}/runs")
-    if known is None or not files.join(known, "feed_file", "left_anti").isEmpty():
-        run_dir = f"{out}/runs/{number + 1:09d}-{uuid.uuid4().hex}"
-        feed = read_feed(spark, base, "lead_feed")
+    store = TableStore(spark, f"{out}/imported")
+    before, files = store.version(), _read_batches(spark, announced, "feed_file string").distinct()
+    if before.number:
+        files = files.join(store.read("files"), "feed_file", "left_anti")
+    files = stage(files, "announced-files")
+    if not files.isEmpty():
+        feed, tables = read_feed(spark, base, "lead_feed"), {}
         selected = feed.join(broadcast_if_small(files), "feed_file", "left_semi").select(feed.columns)
-        result = run_lead_import(spark, selected, read_table(spark, base, "parties"),
-                                 read_table(spark, base, "product_groups"),
-                                 read_table(spark, base, "existing_leads"), f"{run_dir}/import")
-        files.write.parquet(f"{run_dir}/files")
-        result.outcomes.write.parquet(f"{run_dir}/outcomes")
-        done = f"{run_dir}/outcomes"
-    return spark.read.schema(outcome_schema).parquet(done)
-
-
-def _newest_run(spark: SparkSession, runs: str) -> tuple[int, str | None, DataFrame | None]:
-    """(highest run number, outcomes, imported files) of the newest complete run."""
-    folders = sorted(list_folders(spark, runs), reverse=True)
-    last = next((f for f in folders if write_completed(spark, f"{f}/outcomes")), None)
-    number = int(folders[0].split("/")[-1].split("-")[0]) if folders else 0
-    return (number, f"{last}/outcomes", spark.read.parquet(f"{last}/files")) if last else (number, None, None)
+        existing = read_table(spark, base, "existing_leads").select("lead_number", "creation_date")
+        if "leads" in before.tables:
+            existing = existing.union(store.read("leads").select("LEAD_NUMBER", instant(DEFAULT_CLOCK.as_of)))
+        last = before.notes.get("last_id", 0)
+
+        def keep(df: DataFrame, table: str) -> None:
+            tables[table] = extend(before.tables.get(table), store.write(df, table))
+
+        result = run_lead_import(spark, selected, read_table(spark, base, "parties"), read_table(spark, base, "product_groups"), existing,
+                                 f"{out}/runs/{before.number + 1}", write_target=keep, refresh_snapshots=True, start_id=last + 1)
+        keep(result.outcomes, "outcomes")
+        keep(files, "files")
+        store.publish(tables, {"last_id": last + result.inserts.count()})
+    outcomes = store.read("outcomes")
+    return spark.createDataFrame([], "feed_file string, line_no bigint, leadNumber string, outcome string, lead_id bigint") if outcomes is None else outcomes
 
 
 def import_run_history(spark, base, out_dir: str | None = None, notices: DataFrame | None = None):

@@ -108,7 +108,7 @@ def test_triggered_import_never_imports_a_file_twice(spark, data_dir, tmp_path):
     first = sorted(map(tuple, notice_triggered_import(spark, base, out).collect()), key=repr)
     again = sorted(map(tuple, notice_triggered_import(spark, base, out).collect()), key=repr)
     assert first == again and len(first) > 0
-    assert len(os.listdir(os.path.join(out, "runs"))) == 1
+    assert os.listdir(os.path.join(out, "runs")) == ["1"]
 
 
 def test_stream_validation_restart_repeats_no_row(spark, data_dir, tmp_path):
@@ -139,18 +139,25 @@ def test_tables_in_parts_give_the_same_streams(spark, data_dir, tmp_path):
         assert one == many and one, query.__name__
 
 
-def test_announcements_in_two_batches_import_as_one_feed(spark, data_dir, tmp_path):
+def test_later_announcements_are_imported_after_earlier_ones(spark, data_dir, tmp_path):
+    from feedgate.sources.store import TableStore
     from feedgate.streaming import queries as sq
 
     base, part = os.path.join(data_dir, "sf0.001"), str(tmp_path / "notices")
     records = spark.read.parquet(f"{base}/import_notices.parquet")
-    want = sorted(map(repr, sq.notice_triggered_import(spark, base).collect()))
-    out, sizes = str(tmp_path / "out"), []
+    want = sq.notice_triggered_import(spark, base).collect()
+    out, runs = str(tmp_path / "out"), []
     for i in (0, 1):
         records.where(F.col("offset") % 2 == i).write.mode("append").parquet(part)
-        got = sorted(map(repr, sq.notice_triggered_import(spark, base, out, file_notice_stream(spark, part)).collect()))
-        sizes.append(len(got))
-    assert got == want and sizes[0] < sizes[1]
+        runs.append(sq.notice_triggered_import(spark, base, out, file_notice_stream(spark, part)).collect())
+    first, both = (sorted(map(tuple, r), key=repr) for r in runs)
+    assert set(first) < set(both) and len(both) == len(want)
+    place = lambda rows: sorted((r[0], r[1]) for r in rows)
+    assert place(both) == place(want)
+    inserted = {r[2]: r[4] for r in both if r[3] == "insert"}
+    assert set(inserted) == {r.leadNumber for r in want if r.outcome == "insert"}
+    assert sorted(inserted.values()) == list(range(1, len(inserted) + 1))
+    assert TableStore(spark, f"{out}/imported").read("lead_items").count() == len(inserted)
 
 
 def test_trailing_text_and_single_quotes_are_no_object(spark):
