@@ -13,15 +13,9 @@ from pyspark.sql import DataFrame
 
 
 def spread_small_input(df: DataFrame) -> DataFrame:
-    try:
-        target = df.sparkSession.sparkContext.defaultParallelism
-        current = df.rdd.getNumPartitions()
-    except Exception:
-        # sessions without direct access to the cluster context keep the input as is
-        return df
-    if current < target:
-        return df.repartition(target)
-    return df
+    """``df`` in at least as many partitions as there are cores."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
 def explode_copies(df: DataFrame, copies: str, chunk: int = 1_000_000) -> DataFrame:
