@@ -15,12 +15,12 @@ Each feed row takes the first outcome that applies:
 
 Plan shape: the three key checks and the existing-number check are left
 joins against unique key sets with hot keys treated apart
-(:mod:`feedgate.operators.lookup`). The checked rows are written once, each
-with a number that tells it from its copies. The survivor of each lead number is
-a partially aggregated ``min`` of a nulls-last sort struct that ends in that
-number. Only the survivors' numbers are put in order to get their ids
-(:mod:`feedgate.operators.numbering`), and one join by lead number tells every
-row what became of it.
+(:mod:`feedgate.operators.lookup`). Every row has a number that tells it from its
+copies. Where a key set is too large to broadcast, only keys and row numbers are
+shuffled. Only rows that share their lead number are compared to find its survivor,
+the ``min`` of a nulls-last sort struct. The lead numbers are put in order to get
+their ids (:mod:`feedgate.operators.numbering`), and one join by lead number tells
+every row what became of it.
 """
 
 from __future__ import annotations
@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from feedgate.config import DEFAULT_CLOCK, FULL_IMPORT_AUDIT, Audit, Clock
 from feedgate.functions.ordering import nulls_last_struct
 from feedgate.functions.typing import LEAD_FEED, MALFORMED, corrupt_record_text, parse_integer, raw_text, type_feed
+from feedgate.operators.attach import broadcast_if_small
 from feedgate.operators.lookup import KeySet, find_hot_keys, flag_member, lookup_join
 from feedgate.operators.numbering import number_rows
 from feedgate.operators.report import outcome_counts
@@ -169,29 +170,37 @@ def survivor_order(file_rank: Column) -> Column:
     return F.struct(file_rank.alias("r"), nulls_last_struct(SURVIVOR_FIELDS).alias("k"), F.col("feed_file").alias("f"), F.col("line_no").alias("l"))
 
 
-def pick_survivors(rows: DataFrame, hot: dict[str, list] | None = None, file_rank: Column | None = None, start_id: int | None = None) -> DataFrame:
+def pick_survivors(rows: DataFrame, hot: dict[str, list] | None = None, file_rank: Column | None = None, start_id: int | None = None,
+                   texts: DataFrame | None = None) -> DataFrame:
     """Tell inserts from duplicates among the candidates of staged ``rows``; ``is_survivor`` marks the inserts.
 
     With ``file_rank``, candidates of a lead number in files after the first
     file that has one become updates: that file inserted the number first.
     With ``start_id``, inserts get a ``lead_id`` from there on in (file order, lead number) order.
+    Only rows that share their lead number are compared by their fields. These come from ``texts``, a
+    staged table with the same row numbers, if ``rows`` lack them.
     """
     candidates = rows.filter(F.col("outcome") == CANDIDATE)
     hot_numbers = (hot or {}).get("leadNumber")
     if hot_numbers is None:
         hot_numbers = find_hot_keys(candidates, {"leadNumber": F.col("leadNumber")})["leadNumber"]
     rank = file_rank if file_rank is not None else F.lit(0)
-    least = F.min(F.struct(survivor_order(rank).alias("order"), ROW)).alias("least")
-    best = candidates.groupBy(F.col("leadNumber").alias("__number")).agg(least).select("__number", F.col("least.order.r").alias(FILE_RANK), F.col(f"least.{ROW}").alias("__best"))
+    numbers = candidates.groupBy(F.col("leadNumber").alias("__number")).agg(F.min(rank).alias(FILE_RANK), F.count(F.lit(1)).alias("__rivals"))
     if start_id is not None:
-        best = number_rows(best, [F.col(FILE_RANK).asc(), F.col("__number").asc()], "lead_id", start=start_id)
+        numbers = number_rows(numbers, [F.col(FILE_RANK).asc(), F.col("__number").asc()], "lead_id", start=start_id)
     is_candidate = F.col("outcome") == CANDIDATE
-    rows = lookup_join(rows, F.when(is_candidate, F.col("leadNumber")), best, "__number", hot=hot_numbers)
-    rows = rows.withColumn("is_survivor", F.coalesce(F.col("__best") == F.col(ROW), F.lit(False)))
+    rows = lookup_join(rows, F.when(is_candidate, F.col("leadNumber")), numbers, "__number", hot=hot_numbers).drop("__rk")
+    rivals = stage(rows.filter(F.col("__rivals") > 1).select(ROW, F.col("leadNumber").alias("__number")), "lead-rivals")
+    least = F.min(F.struct(survivor_order(rank).alias("order"), ROW)).alias("least")
+    fields = rows.select(*candidates.columns) if texts is None else texts
+    best = fields.join(broadcast_if_small(rivals), ROW).groupBy("__number").agg(least).select(F.col(f"least.{ROW}").alias("__best"))
+    best = broadcast_if_small(stage(best, "lead-survivors"))
+    rows = rows.join(best, F.col(ROW) == F.col("__best"), "left")
+    rows = rows.withColumn("is_survivor", F.coalesce((F.col("__rivals") == 1) | F.col("__best").isNotNull(), F.lit(False)))
     outcome = F.when(~is_candidate, F.col("outcome")).when(F.col("is_survivor"), "insert").when(F.col(FILE_RANK) != rank, "update").otherwise("duplicate")
     if start_id is not None:
         rows = rows.withColumn("lead_id", F.when(F.col("is_survivor"), F.col("lead_id")))
-    return rows.withColumn("outcome", outcome).drop("__best", "__rk", FILE_RANK)
+    return rows.withColumn("outcome", outcome).drop("__best", "__rivals", FILE_RANK)
 
 
 def classify_leads(feed: DataFrame, keys: LeadKeySets, hot: dict[str, list] | None = None,
@@ -201,15 +210,22 @@ def classify_leads(feed: DataFrame, keys: LeadKeySets, hot: dict[str, list] | No
     ``hot`` maps key columns to their hot values; by default the raw feed is
     scanned once for the columns whose lookup is too large to broadcast.
 
-    The checked rows are written once before survivors are picked, so the feed
-    scan, the typing and the four key joins run only once. A caller that reads the
-    result several times should stage it.
+    The rows are written once before survivors are picked, so the feed scan, the typing and
+    the key joins run only once. If a lookup is too large to broadcast, only the keys of the rows
+    are shuffled to it, and the result joins the other columns by row number: a caller
+    moves no more columns than it reads. One that reads the result several times should stage it.
     """
     if hot is None:
         hot = lead_hot_keys(feed, keys.shuffled_lookups())
-    rows = split_existing(check_keys(screen_leads(feed), keys, hot), keys, hot)
-    rows = stage(rows.withColumn(ROW, F.monotonically_increasing_id()), "lead-checked")
-    return pick_survivors(rows, hot, file_rank, start_id)
+    rows = screen_leads(feed).withColumn(ROW, F.monotonically_increasing_id())
+    if not keys.shuffled_lookups():
+        return pick_survivors(stage(split_existing(check_keys(rows, keys, hot), keys, hot), "lead-checked"), hot, file_rank, start_id)
+    rows = stage(rows, "lead-typed")
+    ranked = [c for c in ("received_at", "feed_file") if file_rank is not None]
+    narrow = rows.select(ROW, "early", "leadNumber", "customerId", "primaryContactId", "productGroupId", *ranked)
+    checked = split_existing(check_keys(narrow, keys, hot), keys, hot).drop("early", "customerId", "primaryContactId", "productGroupId")
+    picked = pick_survivors(stage(checked, "lead-checked"), hot, file_rank, start_id, rows)
+    return rows.join(picked.drop("leadNumber", *ranked), ROW)
 
 
 def lead_report(classified: DataFrame) -> DataFrame:

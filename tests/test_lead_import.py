@@ -9,6 +9,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from feedgate.operators.lookup import KeySet
 from feedgate.plans.lead_import import (
     LEAD_OUTCOMES,
     LeadKeySets,
@@ -180,3 +181,18 @@ def test_same_number_written_differently_has_one_survivor(spark):
     assert plain != padded
     out = outcome_rows(classify_leads(spark.createDataFrame([plain, padded], FEED_COLS), key_sets(spark), start_id=1))
     assert sorted(r.outcome for r in out.collect()) == ["duplicate", "insert"]
+
+
+def test_only_keys_are_brought_to_large_lookups(spark, monkeypatch):
+    from feedgate.plans import lead_import
+
+    written, stage = {}, lead_import.stage
+    monkeypatch.setattr(lead_import, "stage", lambda df, name: written.setdefault(name, df.columns) and stage(df, name))
+    large = key_sets(spark)
+    for keys in (large.parties, large.products, large.existing):
+        keys.max_rows = None
+    rows = classify_leads(spark.createDataFrame(feed_rows(), FEED_COLS), large, start_id=1)
+    assert not {"leadName", "city", "dealSize", "customerId"} & set(written["lead-checked"])
+    small = classify_leads(spark.createDataFrame(feed_rows(), FEED_COLS), LeadKeySets(*[KeySet(k.df, 10) for k in (large.parties, large.products, large.existing)]), start_id=1)
+    found = lambda df: sorted(map(tuple, df.select("line_no", "leadName", "outcome", "lead_id").collect()), key=repr)
+    assert found(rows) == found(small)
