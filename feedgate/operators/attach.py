@@ -69,15 +69,17 @@ def attach_dealt(df: DataFrame, key: str, lookup: DataFrame, hot: list) -> DataF
         few = packed.where(F.col("__key").isin(hot)).select(F.col("__key").alias("__hot_key"), F.col("__cold").alias("__hot"))
         rows = rows.join(F.broadcast(few), F.col(key) == F.col("__hot_key"), "left").drop("__hot_key")
         direct = F.col("__hot")
-    rows = rows.withColumn("__join", F.when(~is_hot, F.col(key)))
-    deal, kind = F.xxhash64(*df.columns), dict(rows.dtypes)["__join"]
+    join = F.when(~is_hot, F.col(key))
+    deal, kind = F.xxhash64(*df.columns), dict(rows.dtypes)[key]
     if kind in ("bigint", "string"):
         # rows that need nothing from the shuffle go by a made-up key, and what they might find under it is ignored
-        rows = rows.withColumn("__shuffle", F.coalesce("__join", deal.cast(kind)))
-        same = F.col("__shuffle") == F.col("__key")
+        rows = rows.withColumn("__shuffle", F.coalesce(join, deal.cast(kind)))
+        same, looked_up = F.col("__shuffle") == F.col("__key"), F.col("__shuffle") == F.col(key)
     else:
+        rows = rows.withColumn("__join", join)
+        looked_up = F.col("__join").isNotNull()
         rows = rows.withColumn("__deal", F.when(F.col("__join").isNull(), deal).otherwise(F.lit(0)))
         packed = packed.withColumn("__zero", F.lit(0).cast("bigint"))
         same = (F.col("__join") == F.col("__key")) & (F.col("__deal") == F.col("__zero"))
-    found = rows.join(packed, same, "left").withColumn("__value", F.when(F.col("__join").isNotNull(), F.col("__cold")).otherwise(direct))
+    found = rows.join(packed, same, "left").withColumn("__value", F.when(looked_up, F.col("__cold")).otherwise(direct))
     return found.select(*df.columns, *[F.col(f"__value.{c}").alias(c) for c in added])

@@ -30,19 +30,18 @@ def find_hot_keys(df: DataFrame, keys: dict[str, Column]) -> dict[str, list]:
 
     At most as many values as partitions can be that frequent, so what
     reaches the driver is bounded. One job counts the rows (a metadata read for
-    a Parquet table) and one partially aggregated job counts each value. Where
+    a Parquet table) and one finds the frequent values from sketches of a
+    fixed size, so that no keys are shuffled. Their counts are off by less than a tenth of a share. Where
     an even share is a small number of rows, no key is worth treating apart.
     """
-    names = list(keys)
-    share = df.count() / int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = df.count() / parts
     if share < EASY_ROWS_PER_TASK:
-        return {n: [] for n in names}
-    pairs = F.array(*[F.struct(F.lit(i).alias("k"), keys[n].cast("string").alias("v")) for i, n in enumerate(names)])
-    counts = df.select(F.explode(pairs).alias("kv")).select("kv.k", "kv.v").where(F.col("v").isNotNull()).groupBy("k", "v").count()
-    out: dict[str, list] = {n: [] for n in names}
-    for r in counts.where(F.col("count") > share).collect():
-        out[names[r["k"]]].append(r["v"])
-    return out
+        return {n: [] for n in keys}
+    tracked = min(max(10_000, 40 * parts), 1_000_000)
+    texts = df.select(*[k.cast("string").alias(f"k{i}") for i, k in enumerate(keys.values())])
+    tops = texts.agg(*[F.expr(f"approx_top_k(k{i}, {min(parts + 1, tracked)}, {tracked})").alias(f"k{i}") for i in range(len(keys))]).first()
+    return {n: [r["item"] for r in top or [] if r["item"] is not None and r["count"] > share] for n, top in zip(keys, tops)}
 
 
 def _typed(values: Sequence, dtype: str) -> list:

@@ -4,7 +4,7 @@ A global ``row_number()`` runs in a single task. Instead the rows are range
 partitioned on the order, the partition of each row is written down once
 (range bounds come from sampling, so they must not be recomputed), the
 rows per partition are counted, and each row gets its partition's offset
-plus its running position inside the partition. Only one number per
+plus its position inside the sorted partition. Only one number per
 partition reaches the driver. A ``weight`` column lets one row stand for
 several identical copies, which then take consecutive numbers.
 """
@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 from feedgate.sources.staging import stage
 
 PART = "__part"
+PLACE = "__place"
+#: The low bits of ``monotonically_increasing_id`` hold a row's position in its partition.
+PLACE_BITS = 33
 
 
 def number_rows(
@@ -36,7 +39,11 @@ def number_rows(
     """
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n_parts, *order).withColumn(PART, F.spark_partition_id())
+    ranged = df.repartitionByRange(n_parts, *order)
+    if weight is None:
+        place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << PLACE_BITS) - 1))
+        ranged = ranged.sortWithinPartitions(*order).withColumn(PLACE, place)
+    ranged = ranged.withColumn(PART, F.spark_partition_id())
     staged = stage(ranged, "numbering")
     w = F.col(weight) if weight else F.lit(1)
     sizes = sorted(
@@ -47,8 +54,10 @@ def number_rows(
         offsets[part] = acc
         acc += n
     if not offsets:
-        return staged.withColumn(id_col, F.lit(None).cast("bigint")).drop(PART)
+        return staged.withColumn(id_col, F.lit(None).cast("bigint")).drop(PART, PLACE)
     offset_map = F.create_map(*chain.from_iterable((F.lit(k), F.lit(v)) for k, v in offsets.items()))
+    if weight is None:
+        return staged.withColumn(id_col, (offset_map[F.col(PART)] + F.col(PLACE) + F.lit(start)).cast("bigint")).drop(PART, PLACE)
     within = Window.partitionBy(PART).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return staged.withColumn(
         id_col,

@@ -18,9 +18,8 @@ joins against unique key sets with hot keys treated apart
 (:mod:`feedgate.operators.lookup`). Every row has a number that tells it from its
 copies. Where a key set is too large to broadcast, only keys and row numbers are
 shuffled. Only rows that share their lead number are compared to find its survivor,
-the ``min`` of a nulls-last sort struct. The lead numbers are put in order to get
-their ids (:mod:`feedgate.operators.numbering`), and one join by lead number tells
-every row what became of it.
+the ``min`` of a nulls-last sort struct. The survivors are put in order to get
+their ids (:mod:`feedgate.operators.numbering`), which join the rows by row number.
 """
 
 from __future__ import annotations
@@ -34,7 +33,7 @@ from feedgate.config import DEFAULT_CLOCK, FULL_IMPORT_AUDIT, Audit, Clock
 from feedgate.functions.ordering import nulls_last_struct
 from feedgate.functions.typing import LEAD_FEED, MALFORMED, corrupt_record_text, parse_integer, raw_text, type_feed
 from feedgate.operators.attach import broadcast_if_small
-from feedgate.operators.lookup import KeySet, find_hot_keys, flag_member, lookup_join
+from feedgate.operators.lookup import KeySet, find_hot_keys, fits_broadcast, flag_member, lookup_join
 from feedgate.operators.numbering import number_rows
 from feedgate.operators.report import outcome_counts
 from feedgate.operators.sinks import csv_sink_append, csv_sink_overwrite
@@ -177,30 +176,31 @@ def pick_survivors(rows: DataFrame, hot: dict[str, list] | None = None, file_ran
     With ``file_rank``, candidates of a lead number in files after the first
     file that has one become updates: that file inserted the number first.
     With ``start_id``, inserts get a ``lead_id`` from there on in (file order, lead number) order.
-    Only rows that share their lead number are compared by their fields. These come from ``texts``, a
-    staged table with the same row numbers, if ``rows`` lack them.
+    Only rows that share their lead number are brought together and compared by their fields. These come from
+    ``texts``, a table with the same row numbers, if ``rows`` lack them. What is found out joins the rows by row number.
     """
-    candidates = rows.filter(F.col("outcome") == CANDIDATE)
-    hot_numbers = (hot or {}).get("leadNumber")
-    if hot_numbers is None:
-        hot_numbers = find_hot_keys(candidates, {"leadNumber": F.col("leadNumber")})["leadNumber"]
-    rank = file_rank if file_rank is not None else F.lit(0)
-    numbers = candidates.groupBy(F.col("leadNumber").alias("__number")).agg(F.min(rank).alias(FILE_RANK), F.count(F.lit(1)).alias("__rivals"))
-    if start_id is not None:
-        numbers = number_rows(numbers, [F.col(FILE_RANK).asc(), F.col("__number").asc()], "lead_id", start=start_id)
     is_candidate = F.col("outcome") == CANDIDATE
-    rows = lookup_join(rows, F.when(is_candidate, F.col("leadNumber")), numbers, "__number", hot=hot_numbers).drop("__rk")
-    rivals = stage(rows.filter(F.col("__rivals") > 1).select(ROW, F.col("leadNumber").alias("__number")), "lead-rivals")
+    candidates = rows.filter(is_candidate)
+    rank = file_rank if file_rank is not None else F.lit(0)
+    numbers = candidates.groupBy(F.col("leadNumber").alias("__number")).agg(F.min(rank).alias(FILE_RANK), F.count(F.lit(1)).alias("__n"))
+    shared = stage(numbers.filter(F.col("__n") > 1).drop("__n"), "lead-shared-numbers")
+    small, hot_numbers = fits_broadcast(shared), (hot or {}).get("leadNumber")
+    if hot_numbers is None and not small:
+        hot_numbers = find_hot_keys(candidates, {"leadNumber": F.col("leadNumber")})["leadNumber"]
+    rivals = lookup_join(candidates.select(ROW, "leadNumber"), F.col("leadNumber"), shared, "__number", hot=hot_numbers, small=small)
+    rivals = stage(rivals.filter(F.col("__rk").isNotNull()).select(ROW, F.col("__rk").alias("__number"), FILE_RANK), "lead-rivals")
     least = F.min(F.struct(survivor_order(rank).alias("order"), ROW)).alias("least")
-    fields = rows.select(*candidates.columns) if texts is None else texts
-    best = fields.join(broadcast_if_small(rivals), ROW).groupBy("__number").agg(least).select(F.col(f"least.{ROW}").alias("__best"))
-    best = broadcast_if_small(stage(best, "lead-survivors"))
-    rows = rows.join(best, F.col(ROW) == F.col("__best"), "left")
-    rows = rows.withColumn("is_survivor", F.coalesce((F.col("__rivals") == 1) | F.col("__best").isNotNull(), F.lit(False)))
-    outcome = F.when(~is_candidate, F.col("outcome")).when(F.col("is_survivor"), "insert").when(F.col(FILE_RANK) != rank, "update").otherwise("duplicate")
+    fields = rows if texts is None else texts
+    best = fields.join(broadcast_if_small(rivals.select(ROW, "__number")), ROW).groupBy("__number").agg(least).select(F.col(f"least.{ROW}").alias("__best"))
+    compared = rivals.join(best, F.col(ROW) == F.col("__best"), "left").select(F.col(ROW).alias("__rival"), FILE_RANK, F.col("__best").isNotNull().alias("__least"))
+    rows = rows.join(broadcast_if_small(stage(compared, "lead-compared")), F.col(ROW) == F.col("__rival"), "left")
+    rows = rows.withColumn("is_survivor", is_candidate & F.coalesce("__least", F.lit(True)))
     if start_id is not None:
-        rows = rows.withColumn("lead_id", F.when(F.col("is_survivor"), F.col("lead_id")))
-    return rows.withColumn("outcome", outcome).drop("__best", "__rivals", FILE_RANK)
+        inserts = rows.filter(F.col("is_survivor")).select(F.col(ROW).alias("__insert"), rank.alias("__order"), F.col("leadNumber").alias("__number"))
+        ids = number_rows(inserts, [F.col("__order").asc(), F.col("__number").asc()], "lead_id", start=start_id).select("__insert", "lead_id")
+        rows = rows.join(ids, F.col(ROW) == F.col("__insert"), "left").drop("__insert")
+    outcome = F.when(~is_candidate, F.col("outcome")).when(F.col("is_survivor"), "insert").when(F.col(FILE_RANK) != rank, "update").otherwise("duplicate")
+    return rows.withColumn("outcome", outcome).drop("__rival", "__least", FILE_RANK)
 
 
 def classify_leads(feed: DataFrame, keys: LeadKeySets, hot: dict[str, list] | None = None,
@@ -210,17 +210,17 @@ def classify_leads(feed: DataFrame, keys: LeadKeySets, hot: dict[str, list] | No
     ``hot`` maps key columns to their hot values; by default the raw feed is
     scanned once for the columns whose lookup is too large to broadcast.
 
-    The rows are written once before survivors are picked, so the feed scan, the typing and
+    The rows are written once before survivors are picked, so the feed scan and
     the key joins run only once. If a lookup is too large to broadcast, only the keys of the rows
     are shuffled to it, and the result joins the other columns by row number: a caller
     moves no more columns than it reads. One that reads the result several times should stage it.
     """
     if hot is None:
         hot = lead_hot_keys(feed, keys.shuffled_lookups())
-    rows = screen_leads(feed).withColumn(ROW, F.monotonically_increasing_id())
+    feed = feed.withColumn(ROW, F.monotonically_increasing_id())
     if not keys.shuffled_lookups():
-        return pick_survivors(stage(split_existing(check_keys(rows, keys, hot), keys, hot), "lead-checked"), hot, file_rank, start_id)
-    rows = stage(rows, "lead-typed")
+        return pick_survivors(stage(split_existing(check_keys(screen_leads(feed), keys, hot), keys, hot), "lead-checked"), hot, file_rank, start_id)
+    rows = screen_leads(stage(feed, "lead-feed"))
     ranked = [c for c in ("received_at", "feed_file") if file_rank is not None]
     narrow = rows.select(ROW, "early", "leadNumber", "customerId", "primaryContactId", "productGroupId", *ranked)
     checked = split_existing(check_keys(narrow, keys, hot), keys, hot).drop("early", "customerId", "primaryContactId", "productGroupId")

@@ -60,3 +60,27 @@ def test_key_check_leaves_the_feed_in_place(spark, data_dir):
     assert "lead_feed.parquet" in text
     shuffled = set(re.findall(r"hashpartitioning\((\w+)#", text))
     assert not shuffled & {"customerId", "leadNumber", "feed_file", "__lk"}
+
+
+def test_survivors_are_picked_without_moving_all_rows(spark):
+    """Only rows that share a lead number are brought together. The rows are made up for the test."""
+    from pyspark.sql import functions as F
+
+    from feedgate.functions.typing import LEAD_FEED
+    from feedgate.plans.lead_import import CANDIDATE, ROW, pick_survivors
+    from feedgate.sources.staging import stage
+
+    fields = [F.lit("1").cast(t).alias(c) for c, t in LEAD_FEED.fields if c != "leadNumber"]
+    number = F.when(F.col("id") < 3, 0).otherwise(F.col("id")).cast("string").alias("leadNumber")
+    rows = spark.range(100).select(F.col("id").alias(ROW), number, *fields, F.lit("a.csv").alias("feed_file"), F.col("id").alias("line_no"), F.lit(CANDIDATE).alias("outcome"))
+    picked = pick_survivors(stage(rows, "rows"))
+    assert sorted(r[ROW] for r in picked.where("outcome = 'duplicate'").collect()) == [1, 2]
+    assert "hashpartitioning" not in plan_text(picked)
+
+
+def test_numbers_are_read_off_the_sorted_rows(spark):
+    from pyspark.sql import functions as F
+
+    from feedgate.operators.numbering import number_rows
+
+    assert "Exchange" not in plan_text(number_rows(spark.range(100), [F.col("id").desc()], "n"))
