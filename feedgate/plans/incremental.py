@@ -28,13 +28,15 @@ from feedgate.operators.attach import broadcast_if_small
 from feedgate.operators.lookup import KeySet
 from feedgate.operators.numbering import number_rows
 from feedgate.operators.partitioning import spread_small_input
-from feedgate.plans.lead_import import LeadKeySets, classify_leads, lead_item_rows, lead_resource_rows, lead_rows, outcome_rows
+from feedgate.plans.lead_import import LeadKeySets, classify_leads, lead_item_rows, lead_resource_rows, lead_rows, outcome_rows, typed_columns
 from feedgate.plans.lookups import existing_lead_keys, party_keys, product_group_keys
 from feedgate.sources.staging import stage
 from feedgate.sources.store import TableStore, extend
 
-#: Rows that a commit takes on before it ends with the current file.
+#: Rows that a commit takes on at least before it ends with the current file.
 ROWS_PER_COMMIT = 1_000_000
+#: Every commit reads all lookup keys again, so it takes on at least one row for this many of them.
+KEYS_PER_ROW = 4
 #: Files that one commit looks at; more never share it.
 FILES_PER_COMMIT = 10_000
 
@@ -88,14 +90,16 @@ def run_incremental_import(
     existing_leads: DataFrame,
     state_dir: str,
     *,
-    rows_per_commit: int = ROWS_PER_COMMIT,
+    rows_per_commit: int | None = None,
     max_commits: int | None = None,
     clock: Clock = DEFAULT_CLOCK,
     audit: Audit = FULL_IMPORT_AUDIT,
 ) -> DataFrame:
     """Import the files that ``state_dir`` has not committed yet; returns the outcomes of all committed ones.
 
-    ``rows_per_commit`` of 0 commits every file by itself; ``max_commits`` ends a run early.
+    By default a commit grows with the lookups that it has to read, so the time for all
+    commits stays in proportion to the tables. ``rows_per_commit`` of 0 commits every file by itself;
+    ``max_commits`` ends a run early.
     """
     arrived = ArrivedFiles(spark, f"{state_dir.rstrip('/')}/feed")
     arrived.add(feed)
@@ -105,14 +109,19 @@ def run_incremental_import(
     recent, n_existing = existing_lead_keys(existing_leads, clock), existing_leads.count()
     in_order = F.struct("received_at", "feed_file")
     commits = 0
-    while (max_commits is None or commits < max_commits) and (files := arrived.after(store.version().notes.get("last_file", 0), rows_per_commit)):
+    while max_commits is None or commits < max_commits:
         before = store.version()
         last_id = before.notes.get("last_id", 0)
+        n_keys = people.max_rows + groups.max_rows + n_existing + last_id
+        files = arrived.after(before.notes.get("last_file", 0), max(ROWS_PER_COMMIT, n_keys // KEYS_PER_ROW) if rows_per_commit is None else rows_per_commit)
+        if not files:
+            break
         known = KeySet(recent, n_existing)
         if last_id:
             given = store.open(before.tables["leads"]).select(F.col("LEAD_NUMBER").alias("lead_number"))
             known = KeySet(recent.union(given).distinct(), n_existing + last_id)
-        rows = stage(classify_leads(arrived.read(files, feed), LeadKeySets(people, groups, known), file_rank=in_order, start_id=last_id + 1), "files-classified")
+        classified = classify_leads(arrived.read(files, feed), LeadKeySets(people, groups, known), file_rank=in_order, start_id=last_id + 1)
+        rows = stage(typed_columns(classified), "files-classified")
         inserts = rows.filter(F.col("is_survivor"))
         made = {"outcomes": outcome_rows(rows), "leads": lead_rows(inserts, audit), "lead_resources": lead_resource_rows(inserts, audit), "lead_items": lead_item_rows(inserts, audit)}
         tables = {name: extend(before.tables.get(name), store.write(df, name)) for name, df in made.items()}

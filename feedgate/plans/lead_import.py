@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from feedgate.config import DEFAULT_CLOCK, FULL_IMPORT_AUDIT, Audit, Clock
 from feedgate.functions.ordering import nulls_last_struct
-from feedgate.functions.typing import LEAD_FEED, MALFORMED, corrupt_record_text, parse_integer, raw_text, type_feed
+from feedgate.functions.typing import LEAD_FEED, MALFORMED, RAW_PREFIX, corrupt_record_text, parse_integer, raw_text, type_feed
 from feedgate.operators.attach import broadcast_if_small
 from feedgate.operators.lookup import KeySet, find_hot_keys, fits_broadcast, flag_member, lookup_join
 from feedgate.operators.numbering import number_rows
@@ -228,6 +228,16 @@ def classify_leads(feed: DataFrame, keys: LeadKeySets, hot: dict[str, list] | No
     return rows.join(picked.drop("leadNumber", *ranked), ROW)
 
 
+def typed_columns(classified: DataFrame) -> DataFrame:
+    """Classified rows without the numbers as received, which only quarantines need."""
+    return classified.drop(*[RAW_PREFIX + n for n, _ in LEAD_FEED.numeric])
+
+
+def merged_rows(classified: DataFrame) -> DataFrame:
+    """The classified rows that change the leads target: updates and inserts."""
+    return typed_columns(classified).filter(F.col("outcome").isin("update", "insert"))
+
+
 def lead_report(classified: DataFrame) -> DataFrame:
     """Feed rows per outcome, all nine present."""
     return outcome_counts(classified, LEAD_OUTCOMES)

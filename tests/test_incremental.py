@@ -95,3 +95,21 @@ def test_retry_leaves_a_committed_run_alone(spark, tmp_path):
     load_targets_to_files(spark, base, "r1", {"leads": spark.range(5)})
     load_targets_to_files(spark, base, "r1", {"leads": spark.range(2)})
     assert read_committed(spark, base, "leads").count() == 5
+
+
+def test_commits_grow_with_the_lookups(spark, tmp_path, monkeypatch):
+    """Twelve files of one row each and 24 parties: two commits, not one for every file. All rows are made up for the test."""
+    from feedgate.plans import incremental
+
+    monkeypatch.setattr(incremental, "ROWS_PER_COMMIT", 1)
+    text = "leadNumber customerId primaryContactId leadName dealSize city state Country PartyUsageCode PartyRole productGroupId currCode BudgetAmount".split()
+    feed = spark.range(1, 13).select(
+        F.format_string("f%02d.csv", "id").alias("feed_file"), F.lit(2).cast("bigint").alias("line_no"), F.timestamp_seconds(F.col("id") + 1796000000).alias("received_at"),
+        *[F.lit("1").alias(c) if c != "leadNumber" else F.concat(F.lit("N"), "id").alias(c) for c in text])
+    recent = F.lit("2026-12-01").cast("timestamp").alias("creation_date")
+    parties = spark.range(1, 25).select(F.col("id").alias("party_id"), F.lit("A").alias("status"), recent)
+    groups = spark.range(1, 2).select(F.col("id").alias("prod_group_id"), F.lit("US").alias("language"))
+    existing = spark.range(0).select(F.col("id").cast("string").alias("lead_number"), recent)
+    done = run_incremental_import(spark, feed, parties, groups, existing, str(tmp_path / "state"))
+    assert sorted((r.leadNumber, r.outcome, r.lead_id) for r in done.collect()) == sorted((f"N{i}", "insert", i) for i in range(1, 13))
+    assert imported_tables(spark, str(tmp_path / "state")).versions() == [1, 2]
