@@ -26,6 +26,7 @@ from feedgate.plans.lead_import import (
     lead_report,
     lead_resource_rows,
     lead_rows,
+    merged_rows,
     outcome_rows,
     quarantine_rows,
     run_lead_import,
@@ -317,7 +318,7 @@ def leads_upsert_merge(spark, base, target_dir: str | None = None):
     from feedgate.plans.upsert import merge_leads
 
     store = TableStore(spark, target_dir or new_path(spark, "leads-merged"))
-    classified = stage(_numbered(spark, base), "lead-classified")
+    classified = stage(merged_rows(_numbered(spark, base)), "lead-classified")
     leads = merge_leads(store, files_of(read_table(spark, base, "existing_leads")), classified, DEFAULT_CLOCK.recent("creation_date"))
     store.publish({"leads": leads})
     return store.read("leads")

@@ -84,3 +84,11 @@ def test_numbers_are_read_off_the_sorted_rows(spark):
     from feedgate.operators.numbering import number_rows
 
     assert "Exchange" not in plan_text(number_rows(spark.range(100), [F.col("id").desc()], "n"))
+
+
+def test_merges_hold_only_typed_updates_and_inserts(spark):
+    """The rows are made up for the test."""
+    from feedgate.plans.lead_import import merged_rows
+
+    rows = spark.createDataFrame([("1", 1, "insert"), ("2", 2, "update"), ("x", None, "malformed")], "raw_dealSize string, dealSize int, outcome string")
+    assert sorted(map(tuple, merged_rows(rows).collect())) == [(1, "insert"), (2, "update")]
