@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedgate.config import DEFAULT_CLOCK, Clock
 from feedgate.operators.attach import broadcast_if_small
 from feedgate.operators.lookup import KeySet
-from feedgate.plans.lead_import import LeadKeySets, classify_leads
+from feedgate.plans.lead_import import LeadKeySets, classify_leads, merged_rows
 from feedgate.plans.lookups import party_keys, product_group_keys
 from feedgate.plans.upsert import merge_leads
 from feedgate.sources.staging import new_path, stage
@@ -46,7 +46,7 @@ def publish_months(
         target = store.open(held)
         keys = LeadKeySets(people, groups, KeySet(target.where(live).select("lead_number").distinct(), target.count()))
         rows = by_month.where(F.col("__month") == F.lit(month)).drop("__month")
-        classified = stage(classify_leads(rows, keys, start_id=1), "month-classified")
+        classified = stage(merged_rows(classify_leads(rows, keys, start_id=1)), "month-classified")
         mark = {"imported": (F.col("imported"), F.lit(True)), "change": (F.lit("updated"), F.lit("inserted")), "version": (number, number)}
         leads = merge_leads(store, held, classified, live, marks=mark)
         files = store.write(rows.select("feed_file").distinct(), "merged_files")
