@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from feedgate.config import DEFAULT_CLOCK
 from feedgate.operators.attach import broadcast_if_small
-from feedgate.plans.lead_import import CANDIDATE, LeadKeySets, classify_leads, lead_item_rows, lead_resource_rows, pick_survivors
+from feedgate.plans.lead_import import CANDIDATE, LeadKeySets, classify_leads, lead_item_rows, lead_resource_rows, pick_survivors, typed_columns
 from feedgate.plans.upsert import TARGET_COLUMNS, merge_leads, new_leads, update_winners, with_updates
 from feedgate.sources.staging import new_path, stage
 from feedgate.sources.store import Files, TableStore, extend, files_of, split_touched, with_file
@@ -24,7 +24,7 @@ from feedgate.streaming.notices import decode_notices, dedup_notices, latest_fee
 def import_into(store: TableStore, feed: DataFrame, parties: DataFrame, product_groups: DataFrame, existing_leads: DataFrame) -> DataFrame:
     """Import a feed into the leads target and its child tables, all in one commit; returns the classified rows."""
     keys = LeadKeySets.from_tables(parties, product_groups, existing_leads, DEFAULT_CLOCK)
-    rows = stage(classify_leads(feed, keys, start_id=1), "lead-classified")
+    rows = stage(typed_columns(classify_leads(feed, keys, start_id=1)), "lead-classified")
     held = files_of(existing_leads)
     top = existing_leads.agg(F.max("lead_id")).first()[0] or 0
     inserts = rows.where("is_survivor").withColumn("lead_id", F.col("lead_id") + top)
