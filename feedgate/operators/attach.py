@@ -7,11 +7,13 @@ larger lookup the keys that would overfill a task are found first; there are
 at most as many as there are shuffle partitions, so their lookup rows are
 broadcast, and only the remaining keys are joined by a shuffle. Rows that
 need nothing from that shuffle (hot keys and null keys) are dealt over all
-tasks by their whole content.
+tasks by their content.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,10 +56,12 @@ def attach(df: DataFrame, key: str, lookup: DataFrame, limit: int = BROADCAST_BY
     return attach_dealt(df, key, lookup, overfull_keys(df, key))
 
 
-def attach_dealt(df: DataFrame, key: str, lookup: DataFrame, hot: list) -> DataFrame:
+def attach_dealt(df: DataFrame, key: str, lookup: DataFrame, hot: list, spread: Sequence[str] | None = None) -> DataFrame:
     """:func:`attach` for a lookup of any size, given the keys that would overfill a task.
 
     A lookup that is stored in buckets by a whole number or text stays where it is.
+    Hot and null keys are dealt by the columns ``spread``, by default all of them. Every column named there
+    is read and shuffled even if nobody reads it later, so wide rows should name few.
     """
     added = [c for c in lookup.columns if c != key]
     packed = lookup.select(F.col(key).alias("__key"), F.struct(*added).alias("__cold"))
@@ -70,11 +74,11 @@ def attach_dealt(df: DataFrame, key: str, lookup: DataFrame, hot: list) -> DataF
         rows = rows.join(F.broadcast(few), F.col(key) == F.col("__hot_key"), "left").drop("__hot_key")
         direct = F.col("__hot")
     join = F.when(~is_hot, F.col(key))
-    deal, kind = F.xxhash64(*df.columns), dict(rows.dtypes)[key]
+    deal, kind = F.xxhash64(*(spread or df.columns)), dict(rows.dtypes)[key]
     if kind in ("bigint", "string"):
         # rows that need nothing from the shuffle go by a made-up key, and what they might find under it is ignored
-        rows = rows.withColumn("__shuffle", F.coalesce(join, deal.cast(kind)))
-        same, looked_up = F.col("__shuffle") == F.col("__key"), F.col("__shuffle") == F.col(key)
+        rows = rows.withColumn("__shuffle", F.coalesce(join, deal.cast(kind))).withColumn("__joined", join.isNotNull())
+        same, looked_up = F.col("__shuffle") == F.col("__key"), F.col("__joined")
     else:
         rows = rows.withColumn("__join", join)
         looked_up = F.col("__join").isNotNull()

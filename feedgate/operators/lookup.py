@@ -5,7 +5,7 @@ groups, recent lead numbers). A lookup with a proven bound on its size is
 broadcast, and the feed stays where it is. Otherwise the few keys that would
 overfill a task are found with one partially aggregated pass; their lookup
 rows are broadcast, the other keys are joined by a shuffle, and rows with hot
-or null keys are dealt over all tasks by their whole content
+or null keys are dealt over all tasks by their content
 (:mod:`feedgate.operators.attach`).
 """
 
@@ -55,20 +55,22 @@ def fits_broadcast(lookup: DataFrame) -> bool:
     return text_bytes(lookup) <= BROADCAST_BYTES
 
 
-def lookup_join(df: DataFrame, key: Column, lookup: DataFrame, lookup_key: str, hot: Sequence | None = None, small: bool = False) -> DataFrame:
+def lookup_join(df: DataFrame, key: Column, lookup: DataFrame, lookup_key: str, hot: Sequence | None = None, small: bool = False,
+                spread: Sequence[str] | None = None) -> DataFrame:
     """Left join of ``df`` to a lookup that is unique on ``lookup_key``.
 
     Every row of ``df`` appears exactly once, with the lookup columns null
     when the key is null or unmatched; the lookup key comes back as
     ``__rk``. ``small`` says that the lookup's size is known to be fit for a
-    broadcast. Otherwise ``hot`` lists the keys that would overfill a task.
+    broadcast. Otherwise ``hot`` lists the keys that would overfill a task, and
+    their rows are dealt over the tasks by the columns ``spread`` (all by default).
     """
     right = lookup.withColumnRenamed(lookup_key, "__rk")
     if small:
         return df.join(F.broadcast(right), key == F.col("__rk"), "left")
     rows = df.withColumn("__lk", key)
     right = right.withColumn("__lk", F.col("__rk"))
-    return attach_dealt(rows, "__lk", right, _typed(hot or [], dict(rows.dtypes)["__lk"])).drop("__lk")
+    return attach_dealt(rows, "__lk", right, _typed(hot or [], dict(rows.dtypes)["__lk"]), spread).drop("__lk")
 
 
 @dataclass
@@ -102,13 +104,14 @@ def flag_member(
     keys: "DataFrame | KeySet",
     flag: str,
     hot: Sequence | None = None,
+    spread: Sequence[str] | None = None,
 ) -> DataFrame:
     """Add boolean ``flag``: the key is non-null and present in ``keys``.
 
     ``keys`` has one column; repeated keys are collapsed so they never
     multiply rows. A :class:`KeySet` with a small proven bound is broadcast
     (no shuffle of ``df`` at all); otherwise the join is a shuffle join with
-    hot and null keys dealt over all tasks.
+    hot and null keys dealt over all tasks by the columns ``spread``.
     """
     ks = keys if isinstance(keys, KeySet) else KeySet(keys)
     kcol = ks.df.columns[0]
@@ -116,5 +119,5 @@ def flag_member(
     if ks.broadcastable():
         out = df.join(F.broadcast(marker), key == F.col("__key"), "left").drop("__key")
     else:
-        out = lookup_join(df, key, marker, "__key", hot=hot)
+        out = lookup_join(df, key, marker, "__key", hot=hot, spread=spread)
     return out.withColumn(flag, F.coalesce(F.col("__hit"), F.lit(False))).drop("__hit", "__rk")

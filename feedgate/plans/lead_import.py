@@ -128,19 +128,27 @@ def screen_leads(feed: DataFrame) -> DataFrame:
     return type_feed(feed, LEAD_FEED).withColumn("early", early_outcome())
 
 
+def dealt_by(rows: DataFrame) -> list[str]:
+    """Few and short columns that tell rows apart well enough to deal them over all tasks."""
+    return [ROW] if ROW in rows.columns else ["leadNumber", "line_no"]
+
+
 def check_keys(rows: DataFrame, keys: LeadKeySets, hot: dict[str, list] | None = None) -> DataFrame:
-    """Customer, then contact, then product check; each only for the survivors
-    of the previous one, so the first failing check wins. Adds ``fk_reason``."""
+    """Customer, then contact, then product check; the first failing check wins. Adds ``fk_reason``.
+
+    A contact is looked up only if the customer is known. Products are looked up first, because
+    their keys are few: the other lookups then need not carry the product group along.
+    """
     hot = hot or {}
+    spread = dealt_by(rows)
     complete = F.col("early").isNull()
+    rows = flag_member(rows, F.when(complete, F.col("productGroupId")), keys.products, "product_ok",
+                       hot=hot.get("productGroupId"), spread=spread)
     rows = flag_member(rows, F.when(complete, F.col("customerId")), keys.parties, "customer_ok",
-                       hot=hot.get("customerId"))
+                       hot=hot.get("customerId"), spread=spread)
     cust = complete & F.col("customer_ok")
     rows = flag_member(rows, F.when(cust, F.col("primaryContactId")), keys.parties, "contact_ok",
-                       hot=hot.get("primaryContactId"))
-    cont = cust & F.col("contact_ok")
-    rows = flag_member(rows, F.when(cont, F.col("productGroupId")), keys.products, "product_ok",
-                       hot=hot.get("productGroupId"))
+                       hot=hot.get("primaryContactId"), spread=spread)
     reason = (
         F.when(~complete, F.lit(None))
         .when(~F.col("customer_ok"), "unknown_customer")
@@ -150,13 +158,18 @@ def check_keys(rows: DataFrame, keys: LeadKeySets, hot: dict[str, list] | None =
     return rows.withColumn("fk_reason", reason)
 
 
+def past_key_checks(rows: DataFrame) -> DataFrame:
+    """Rows that pass every key check. Each check is a condition of its own, so Spark drops a row right after the check that it fails."""
+    return rows.filter(F.col("early").isNull() & F.col("product_ok") & F.col("customer_ok") & F.col("contact_ok"))
+
+
 def split_existing(rows: DataFrame, keys: LeadKeySets, hot: dict[str, list] | None = None) -> DataFrame:
     """Mark rows past every key check whose lead number exists (``is_existing``)
     and set the provisional ``outcome`` (``candidate`` for insert candidates)."""
     hot = hot or {}
     passed = F.col("early").isNull() & F.col("fk_reason").isNull()
     rows = flag_member(rows, F.when(passed, F.col("leadNumber")), keys.existing, "is_existing",
-                       hot=hot.get("leadNumber"))
+                       hot=hot.get("leadNumber"), spread=dealt_by(rows))
     outcome = F.coalesce(
         F.col("early"), F.col("fk_reason"),
         F.when(F.col("is_existing"), F.lit("update")).otherwise(F.lit(CANDIDATE)),

@@ -27,7 +27,7 @@ from feedgate.plans.lead_import import (
     lead_resource_rows,
     lead_rows,
     merged_rows,
-    outcome_rows,
+    past_key_checks,
     quarantine_rows,
     run_lead_import,
     screen_leads,
@@ -68,6 +68,12 @@ def _split(spark, base):
     return split_existing(rows, keys, hot), hot
 
 
+def _split_passed(spark, base):
+    """Updates and insert candidates."""
+    rows, keys, hot = _checked(spark, base)
+    return split_existing(past_key_checks(rows), keys, hot)
+
+
 def _classified(spark, base, **options):
     feed, parties, groups, existing = _tables(spark, base)
     keys = _keys(parties, groups, existing)
@@ -263,14 +269,14 @@ def _performance():
 
 def deal_performance(spark, base):
     """Budget minus deal size of each insert candidate, before de-duplication."""
-    rows, _ = _split(spark, base)
+    rows = _split_passed(spark, base)
     cands = rows.filter(F.col("outcome") == CANDIDATE)
     return cands.select("feed_file", "line_no", "leadNumber", _performance().alias("deal_performance"))
 
 
 def performance_buckets(spark, base):
     """Insert candidates budgeted above, at or below their deal size."""
-    rows, _ = _split(spark, base)
+    rows = _split_passed(spark, base)
     perf = _performance()
     bucket = F.when(perf > 0, "outperformed").when(perf == 0, "met").when(perf < 0, "underperformed")
     cands = rows.filter(F.col("outcome") == CANDIDATE).withColumn("bucket", bucket)
