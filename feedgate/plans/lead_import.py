@@ -241,6 +241,34 @@ def classify_leads(feed: DataFrame, keys: LeadKeySets, hot: dict[str, list] | No
     return rows.join(picked.drop("leadNumber", *ranked), ROW)
 
 
+def classify_columns(feed: DataFrame, keys: LeadKeySets, columns: list[str], hot: dict[str, list] | None = None, rejects: bool = True) -> DataFrame:
+    """:func:`classify_leads` for a caller that reads only ``columns`` of the feed, and without ``rejects`` only updates, duplicates and inserts.
+
+    Where a lookup is too large to broadcast, these columns travel with the keys, so the feed is neither
+    written nor joined again. The fields that decide between rows of one lead number travel only with
+    rows whose number was sent more than once.
+    """
+    if hot is None:
+        hot = lead_hot_keys(feed, keys.shuffled_lookups())
+    if not keys.shuffled_lookups():
+        return classify_leads(feed, keys, hot)
+    sent = feed.filter(F.col("leadNumber").isNotNull()).groupBy(F.col("leadNumber").alias("__sent")).count()
+    repeated = stage(sent.filter(F.col("count") > 1).select("__sent"), "lead-repeated-numbers")
+    if not fits_broadcast(repeated):
+        return classify_leads(feed, keys, hot)
+    rows = screen_leads(feed).join(F.broadcast(repeated), F.col("leadNumber") == F.col("__sent"), "left")
+    rows = rows.withColumn("__fields", F.when(F.col("__sent").isNotNull(), F.struct(*SURVIVOR_FIELDS, *LOCATION)))
+    rows = check_keys(rows, keys, hot)
+    rows = split_existing(rows if rejects else past_key_checks(rows), keys, hot)
+    kept = [c for c in columns if c != "leadNumber"]
+    rows = stage(rows.select(F.monotonically_increasing_id().alias(ROW), "leadNumber", "outcome", "__fields", *kept), "lead-checked")
+    is_candidate = F.col("outcome") == CANDIDATE
+    alone = rows.filter(F.col("__fields").isNull()).drop("__fields").withColumn("is_survivor", is_candidate)
+    alone = alone.withColumn("outcome", F.when(is_candidate, "insert").otherwise(F.col("outcome")))
+    rivals = rows.filter(F.col("__fields").isNotNull())
+    return alone.unionByName(pick_survivors(rivals.drop("__fields"), hot, texts=rivals.select(ROW, "__fields.*")))
+
+
 def typed_columns(classified: DataFrame) -> DataFrame:
     """Classified rows without the numbers as received, which only quarantines need."""
     return classified.drop(*[RAW_PREFIX + n for n, _ in LEAD_FEED.numeric])

@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 from feedgate.config import DEFAULT_CLOCK
 from feedgate.functions.typing import LEAD_FEED, MALFORMED, raw_text, type_feed
 from feedgate.operators.lookup import fits_broadcast, lookup_join
+from feedgate.operators.numbering import number_rows
 from feedgate.operators.report import first_rows_per_group, outcome_counts
 from feedgate.plans.lead_import import (
     CANDIDATE,
     LeadKeySets,
     check_keys,
+    classify_columns,
     classify_leads,
     lead_hot_keys,
     lead_item_rows,
@@ -40,6 +42,11 @@ from feedgate.sources.tables import read_feed, read_table
 REJECT_REASONS = ("malformed", "missing_required", "missing_product", "unknown_customer",
                   "unknown_contact", "unknown_product", "duplicate")
 
+#: Feed columns that each target table takes from an inserted lead, besides its number.
+LEAD_FIELDS = ("customerId", "primaryContactId", "leadName", "dealSize", "city", "state", "BudgetAmount")
+RESOURCE_FIELDS = ("PartyUsageCode", "primaryContactId", "PartyRole")
+ITEM_FIELDS = ("productGroupId", "currCode")
+
 
 def _tables(spark: SparkSession, base: str):
     return (read_feed(spark, base, "lead_feed"), read_table(spark, base, "parties"),
@@ -84,6 +91,22 @@ def _numbered(spark, base):
     return _classified(spark, base, start_id=1)
 
 
+def _classified_columns(spark, base, *columns, rejects=True):
+    feed, parties, groups, existing = _tables(spark, base)
+    keys = _keys(parties, groups, existing)
+    return classify_columns(feed, keys, list(columns), _hot(spark, base, keys), rejects)
+
+
+def _inserts(spark, base, *columns):
+    """The inserted leads with their number and ``columns``."""
+    return _classified_columns(spark, base, *columns, rejects=False).filter(F.col("is_survivor")).select("leadNumber", *columns)
+
+
+def _numbered_inserts(spark, base, *columns):
+    """:func:`_inserts` with their ``lead_id``, in the order of lead numbers."""
+    return number_rows(_inserts(spark, base, *columns), [F.col("leadNumber").asc()], "lead_id")
+
+
 def lead_import(spark: SparkSession, base: str, refresh_snapshots: bool = False) -> DataFrame:
     """Run the full import into a fresh folder; outcome and lead_id per feed row.
 
@@ -255,7 +278,7 @@ def insert_update_split(spark, base):
 
 def insert_dedup(spark, base):
     """The surviving insert candidate of each lead number."""
-    return _classified(spark, base).filter(F.col("is_survivor")).select("leadNumber", "feed_file", "line_no")
+    return _inserts(spark, base, "feed_file", "line_no")
 
 
 def duplicate_inserts(spark, base):
