@@ -401,7 +401,8 @@ def target_load_retry(spark, base):
     file targets and report committed rows per target: no doubles."""
     from feedgate.plans.targets import load_targets_to_files, read_committed
 
-    ins = _numbered(spark, base).filter(F.col("is_survivor"))
+    fields = dict.fromkeys([*LEAD_FIELDS, *RESOURCE_FIELDS, *ITEM_FIELDS])
+    ins = stage(_numbered(spark, base).filter(F.col("is_survivor")).select("lead_id", "leadNumber", *fields), "inserted-leads")
     targets = {"leads": lead_rows(ins), "lead_resources": lead_resource_rows(ins), "lead_items": lead_item_rows(ins)}
     out = new_path(spark, "target-load")
     targets["leads"].write.mode("overwrite").parquet(f"{out}/leads/run_id=run1")
