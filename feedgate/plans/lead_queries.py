@@ -283,7 +283,7 @@ def insert_dedup(spark, base):
 
 def duplicate_inserts(spark, base):
     """Every insert candidate except the survivor of its lead number."""
-    return _classified(spark, base).filter(F.col("outcome") == "duplicate").select("feed_file", "line_no", "leadNumber")
+    return _classified_columns(spark, base, "feed_file", "line_no", rejects=False).filter(F.col("outcome") == "duplicate").select("feed_file", "line_no", "leadNumber")
 
 
 def _performance():
