@@ -315,7 +315,7 @@ def deal_totals(spark, base):
 
 def customer_lead_summary(spark, base):
     """Inserted leads, total deal size and budget per customer."""
-    ins = _classified(spark, base).filter(F.col("is_survivor"))
+    ins = _inserts(spark, base, "customerId", "dealSize", "BudgetAmount")
     return ins.groupBy(F.col("customerId").alias("CUSTOMER_ID")).agg(
         F.count(F.lit(1)).alias("n_leads"),
         F.sum(F.col("dealSize").cast("bigint")).alias("total_deal"),
