@@ -308,7 +308,7 @@ def performance_buckets(spark, base):
 
 def deal_totals(spark, base):
     """Total deal size and budget over the inserted leads."""
-    ins = _classified(spark, base).filter(F.col("is_survivor"))
+    ins = _inserts(spark, base, "dealSize", "BudgetAmount")
     return ins.agg(F.sum(F.col("dealSize").cast("bigint")).alias("total_deal"),
                    F.sum(F.col("BudgetAmount").cast("bigint")).alias("total_budget"))
 
