@@ -336,7 +336,7 @@ def stale_lead_reinserts(spark, base):
     stale = existing.filter(~DEFAULT_CLOCK.recent("creation_date")).select(
         F.col("lead_number"), F.col("lead_id").alias("existing_lead_id"),
         F.col("creation_date").alias("existing_created"))
-    ins = _numbered(spark, base).filter(F.col("is_survivor")).select("leadNumber", "lead_id")
+    ins = _numbered_inserts(spark, base)
     return ins.join(stale, ins["leadNumber"] == stale["lead_number"], "inner").select(
         "leadNumber", "lead_id", "existing_lead_id", "existing_created")
 
