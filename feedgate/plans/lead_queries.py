@@ -144,7 +144,7 @@ def lead_targets_resources(spark, base):
 
 def lead_targets_items(spark, base):
     """Child rows loaded into lead_items: the product group of each lead."""
-    return lead_item_rows(_numbered(spark, base).filter(F.col("is_survivor")))
+    return lead_item_rows(_numbered_inserts(spark, base, *ITEM_FIELDS))
 
 
 def feed_typed_scan(spark, base):
