@@ -139,7 +139,7 @@ def lead_targets_leads(spark, base):
 
 def lead_targets_resources(spark, base):
     """Child rows loaded into lead_resources: the contact of each lead."""
-    return lead_resource_rows(_numbered(spark, base).filter(F.col("is_survivor")))
+    return lead_resource_rows(_numbered_inserts(spark, base, *RESOURCE_FIELDS))
 
 
 def lead_targets_items(spark, base):
