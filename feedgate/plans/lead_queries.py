@@ -129,7 +129,7 @@ def lead_import_report(spark, base):
 
 def import_report_by_file(spark, base):
     """Outcome counts per source file, classified once over the whole feed."""
-    return _classified(spark, base).groupBy("feed_file", "outcome").agg(F.count(F.lit(1)).alias("n"))
+    return _classified_columns(spark, base, "feed_file").groupBy("feed_file", "outcome").agg(F.count(F.lit(1)).alias("n"))
 
 
 def lead_targets_leads(spark, base):
