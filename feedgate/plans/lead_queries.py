@@ -324,7 +324,7 @@ def customer_lead_summary(spark, base):
 
 def reject_sample(spark, base):
     """The first 20 rows of each reject reason by file and line."""
-    rows = _classified(spark, base).filter(F.col("outcome").isin(*REJECT_REASONS))
+    rows = _classified_columns(spark, base, "feed_file", "line_no").filter(F.col("outcome").isin(*REJECT_REASONS))
     picked = first_rows_per_group(rows, "outcome", [F.col("feed_file").asc(), F.col("line_no").asc()], 20)
     return picked.select(F.col("outcome").alias("reason"), F.col("rank").cast("int"),
                          "feed_file", "line_no", "leadNumber")
