@@ -18,9 +18,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgate.operators.attach import BROADCAST_BYTES, attach_dealt, text_bytes
+from feedgate.sources.staging import stage
 
 #: Bytes that a key of fixed width takes in a broadcast table.
 KEY_BYTES = 24
+#: Bytes that a group of packed keys takes there.
+GROUP_BYTES = 32
 #: A task holds this many rows of one key without trouble; below it no hot key is looked for.
 EASY_ROWS_PER_TASK = 50_000
 
@@ -85,18 +88,44 @@ class KeySet:
     df: DataFrame
     max_rows: int | None = None
     _text_bytes: int | None = None
+    _packed: DataFrame | None = None
+    _packed_rows: int | None = None
 
     def broadcastable(self) -> bool:
         """Whether the keys are proven to fit a broadcast: by their number if they
-        have a fixed width, by their measured bytes if they are text."""
+        have a fixed width, by their measured bytes if they are text. Whole numbers
+        that are too many one by one may still fit when they are packed."""
         if self.max_rows is None:
             return False
-        if dict(self.df.dtypes)[self.df.columns[0]] != "string":
-            return self.max_rows * KEY_BYTES <= BROADCAST_BYTES
+        kind = dict(self.df.dtypes)[self.df.columns[0]]
+        if kind != "string":
+            return self.max_rows * KEY_BYTES <= BROADCAST_BYTES or (kind == "bigint" and self.packed() is not None)
         if self._text_bytes is None:
             self._text_bytes = text_bytes(self.df)
         return self._text_bytes <= BROADCAST_BYTES
 
+    def packed(self) -> DataFrame | None:
+        """Keys that are too many to broadcast one by one as ``__group`` and a bit for each of its 64 numbers, or None.
+
+        The nearer the keys lie to each other, the fewer groups there are. Where even those are too many, the result is None.
+        """
+        if self.max_rows is None or self.max_rows * KEY_BYTES <= BROADCAST_BYTES or BROADCAST_BYTES <= 0:
+            return None
+        if self._packed is None:
+            key = F.col(self.df.columns[0])
+            bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), _place(key))).alias("__bits")
+            self._packed = stage(self.df.filter(key.isNotNull()).groupBy(_group(key).alias("__group")).agg(bits), "packed-keys")
+            self._packed_rows = self._packed.count()
+        return self._packed if self._packed_rows * GROUP_BYTES <= BROADCAST_BYTES else None
+
+
+def _group(key: Column) -> Column:
+    return F.shiftright(key, 6)
+
+
+def _place(key: Column) -> Column:
+    return key.bitwiseAND(F.lit(63).cast("bigint")).cast("int")
+
 
 def flag_member(
     df: DataFrame,
@@ -109,12 +138,17 @@ def flag_member(
     """Add boolean ``flag``: the key is non-null and present in ``keys``.
 
     ``keys`` has one column; repeated keys are collapsed so they never
-    multiply rows. A :class:`KeySet` with a small proven bound is broadcast
+    multiply rows. A :class:`KeySet` that is proven small, packed or not, is broadcast
     (no shuffle of ``df`` at all); otherwise the join is a shuffle join with
     hot and null keys dealt over all tasks by the columns ``spread``.
     """
     ks = keys if isinstance(keys, KeySet) else KeySet(keys)
     kcol = ks.df.columns[0]
+    if dict(ks.df.dtypes)[kcol] == "bigint" and ks.broadcastable() and ks.packed() is not None:
+        number = key.cast("bigint")
+        out = df.join(F.broadcast(ks.packed()), _group(number) == F.col("__group"), "left")
+        hit = F.call_function("getbit", F.col("__bits"), _place(number)) == 1
+        return out.withColumn(flag, F.coalesce(hit, F.lit(False))).drop("__group", "__bits")
     marker = ks.df.select(F.col(kcol).alias("__key")).distinct().withColumn("__hit", F.lit(True))
     if ks.broadcastable():
         out = df.join(F.broadcast(marker), key == F.col("__key"), "left").drop("__key")

@@ -20,21 +20,24 @@ copies. Where a key set is too large to broadcast, only keys and row numbers are
 shuffled. Only rows that share their lead number are compared to find its survivor,
 the ``min`` of a nulls-last sort struct. The survivors are put in order to get
 their ids (:mod:`feedgate.operators.numbering`), which join the rows by row number.
+
+An import that needs ids and checks parties and products by broadcasts does all this in one
+move of the rows past those checks: see :func:`number_passed`.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedgate.config import DEFAULT_CLOCK, FULL_IMPORT_AUDIT, Audit, Clock
-from feedgate.functions.ordering import nulls_last_struct
+from feedgate.functions.ordering import asc_nulls_last, nulls_last_struct
 from feedgate.functions.typing import LEAD_FEED, MALFORMED, RAW_PREFIX, corrupt_record_text, parse_integer, raw_text, type_feed
 from feedgate.operators.attach import broadcast_if_small
 from feedgate.operators.lookup import KeySet, find_hot_keys, fits_broadcast, flag_member, lookup_join
-from feedgate.operators.numbering import number_rows
+from feedgate.operators.numbering import number_marked, number_rows
 from feedgate.operators.report import outcome_counts
 from feedgate.operators.sinks import csv_sink_append, csv_sink_overwrite
 from feedgate.plans.lookups import existing_lead_keys, party_keys, product_group_keys
@@ -269,6 +272,42 @@ def classify_columns(feed: DataFrame, keys: LeadKeySets, columns: list[str], hot
     return alone.unionByName(pick_survivors(rivals.drop("__fields"), hot, texts=rivals.select(ROW, "__fields.*")))
 
 
+def stays_in_place(feed: DataFrame, keys: LeadKeySets, hot: dict[str, list] | None = None) -> bool:
+    """Whether parties and products are checked by broadcasts, and no lead number has too many rows for one task."""
+    if not (keys.parties.broadcastable() and keys.products.broadcastable()):
+        return False
+    hot_numbers = (hot or {}).get("leadNumber")
+    return not (lead_hot_keys(feed, ["leadNumber"])["leadNumber"] if hot_numbers is None else hot_numbers)
+
+
+def number_passed(passed: DataFrame, existing: KeySet, start_id: int = 1, columns: list[str] | None = None) -> DataFrame:
+    """``outcome`` and ``lead_id`` of rows past every key check; with ``columns``, only the inserts with their number and these.
+
+    The existing lead numbers are put among the rows in the order of numbers. All rows of one number
+    then lie together, so one move of the rows finds updates, survivors and ids. No number may have too many rows for one task.
+    """
+    known = existing.df.select(F.col(existing.df.columns[0]).alias("leadNumber"), F.lit(True).alias("__known"))
+    together = passed.withColumn("__known", F.lit(False)).unionByName(known, allowMissingColumns=True)
+    parts = int(passed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_number = Window.partitionBy("leadNumber").orderBy(F.col("__known").desc(), *asc_nulls_last(SURVIVOR_FIELDS), *LOCATION)
+    rows = together.repartitionByRange(parts, "leadNumber").withColumns({
+        "is_existing": F.first("__known").over(by_number), "__nth": F.row_number().over(by_number)})
+    rows = rows.filter(~F.col("__known")).withColumn("is_survivor", ~F.col("is_existing") & (F.col("__nth") == 1)).drop("__known", "__nth")
+    if columns is None:
+        rows = rows.withColumn("outcome", F.when(F.col("is_existing"), "update").when(F.col("is_survivor"), "insert").otherwise("duplicate"))
+    else:
+        rows = rows.filter("is_survivor").select("leadNumber", "is_survivor", *columns)
+    return number_marked(rows, "is_survivor", [F.col("leadNumber").asc()], "lead_id", start_id)
+
+
+def numbered_inserts(feed: DataFrame, keys: LeadKeySets, columns: list[str], hot: dict[str, list] | None = None) -> DataFrame:
+    """The inserted leads with their number, ``lead_id`` and ``columns``."""
+    if stays_in_place(feed, keys, hot):
+        passed = past_key_checks(check_keys(screen_leads(feed), keys, hot))
+        return number_passed(passed.select(*LEAD_FEED.names, *LOCATION), keys.existing, columns=columns).drop("is_survivor")
+    return classify_leads(feed, keys, hot, start_id=1).filter(F.col("is_survivor")).select("leadNumber", "lead_id", *columns)
+
+
 def typed_columns(classified: DataFrame) -> DataFrame:
     """Classified rows without the numbers as received, which only quarantines need."""
     return classified.drop(*[RAW_PREFIX + n for n, _ in LEAD_FEED.numeric])

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from feedgate.config import DEFAULT_CLOCK
 from feedgate.functions.typing import LEAD_FEED, MALFORMED, raw_text, type_feed
 from feedgate.operators.lookup import fits_broadcast, lookup_join
-from feedgate.operators.numbering import number_rows
 from feedgate.operators.report import first_rows_per_group, outcome_counts
 from feedgate.plans.lead_import import (
     CANDIDATE,
@@ -29,6 +28,7 @@ from feedgate.plans.lead_import import (
     lead_resource_rows,
     lead_rows,
     merged_rows,
+    numbered_inserts,
     past_key_checks,
     quarantine_rows,
     run_lead_import,
@@ -104,7 +104,9 @@ def _inserts(spark, base, *columns):
 
 def _numbered_inserts(spark, base, *columns):
     """:func:`_inserts` with their ``lead_id``, in the order of lead numbers."""
-    return number_rows(_inserts(spark, base, *columns), [F.col("leadNumber").asc()], "lead_id")
+    feed, parties, groups, existing = _tables(spark, base)
+    keys = _keys(parties, groups, existing)
+    return numbered_inserts(feed, keys, list(columns), _hot(spark, base, keys))
 
 
 def lead_import(spark: SparkSession, base: str, refresh_snapshots: bool = False) -> DataFrame:
@@ -134,7 +136,7 @@ def import_report_by_file(spark, base):
 
 def lead_targets_leads(spark, base):
     """Parent rows loaded into the leads target."""
-    return lead_rows(_numbered(spark, base).filter(F.col("is_survivor")))
+    return lead_rows(_numbered_inserts(spark, base, *LEAD_FIELDS))
 
 
 def lead_targets_resources(spark, base):
