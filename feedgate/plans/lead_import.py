@@ -308,6 +308,22 @@ def numbered_inserts(feed: DataFrame, keys: LeadKeySets, columns: list[str], hot
     return classify_leads(feed, keys, hot, start_id=1).filter(F.col("is_survivor")).select("leadNumber", "lead_id", *columns)
 
 
+def store_classified(feed: DataFrame, keys: LeadKeySets, start_id: int = 1) -> DataFrame:
+    """:func:`classify_leads` with ids, stored for several readers. Refused rows are written where they are read."""
+    if not stays_in_place(feed, keys):
+        return stage(classify_leads(feed, keys, start_id=start_id), "lead-classified")
+    rows = check_keys(screen_leads(feed), keys)
+    refusal = F.coalesce("early", "fk_reason")
+    checks = ["early", "fk_reason", "product_ok", "customer_ok", "contact_ok"]
+    refused = stage(rows.withColumn("outcome", refusal).filter(F.col("outcome").isNotNull()).drop(*checks), "lead-refused")
+    # the text of a number is kept only where it is not the way the number is written anyway
+    text = {RAW_PREFIX + n: F.col(n).cast("string") for n, _ in LEAD_FEED.numeric}
+    passed = past_key_checks(rows).drop(*checks).withColumns({c: F.when(F.col(c) != t, F.col(c)) for c, t in text.items()})
+    passed = number_passed(passed, keys.existing, start_id).withColumns({c: F.coalesce(c, t) for c, t in text.items()})
+    refused = refused.withColumns({"is_existing": F.lit(False), "is_survivor": F.lit(False), "lead_id": F.lit(None).cast("bigint")})
+    return passed.unionByName(refused)
+
+
 def typed_columns(classified: DataFrame) -> DataFrame:
     """Classified rows without the numbers as received, which only quarantines need."""
     return classified.drop(*[RAW_PREFIX + n for n, _ in LEAD_FEED.numeric])
@@ -438,7 +454,7 @@ def run_lead_import(
     out = out_dir.rstrip("/")
     keys = load_key_snapshots(spark, snapshot_dir or f"{out}/snapshots", parties, product_groups,
                               existing_leads, clock, refresh_snapshots)
-    rows = stage(classify_leads(feed, keys, start_id=start_id), "lead-classified")
+    rows = store_classified(feed, keys, start_id)
     paths = {
         "format_quarantine": f"{out}/quarantine/format",
         "invalid_quarantine": f"{out}/quarantine/invalid",

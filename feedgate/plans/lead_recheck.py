@@ -39,7 +39,7 @@ def _target(out: str, run: int):
 
 def import_again(spark: SparkSession, first: LeadImportResult, feed: DataFrame, parties: DataFrame, groups: DataFrame, existing: DataFrame, out: str) -> LeadImportResult:
     """Import rows that the ``first`` import refused; it goes on with that import's ids and knows the leads it inserted."""
-    given = stage(first.inserts.select(F.col("leadNumber").alias("lead_number"), instant(DEFAULT_CLOCK.as_of).alias("creation_date"), "lead_id"), "inserted-leads")
+    given = first.inserts.select(F.col("leadNumber").alias("lead_number"), instant(DEFAULT_CLOCK.as_of).alias("creation_date"), "lead_id")
     known = existing.select("lead_number", "creation_date").union(given.select("lead_number", "creation_date"))
     start = (given.agg(F.max("lead_id")).first()[0] or 0) + 1
     return run_lead_import(spark, feed, parties, groups, known, f"{out}/second", write_target=_target(out, 2), start_id=start)
@@ -56,7 +56,7 @@ def quarantine_reimport(spark: SparkSession, base: str) -> DataFrame:
     groups, existing = read_table(spark, base, "product_groups"), read_table(spark, base, "existing_leads")
     first = run_lead_import(spark, read_feed(spark, base, "lead_feed"), read_table(spark, base, "parties"), groups, existing, f"{out}/first", write_target=_target(out, 1))
     refused = first.rows.where(F.col("outcome").isin(*UNKNOWN_KEY))
-    refused = stage(refused.select("feed_file", "line_no", "received_at", *raw_text(LEAD_FEED), F.col("outcome").alias("first_outcome")), "refused-leads")
+    refused = refused.select("feed_file", "line_no", "received_at", *raw_text(LEAD_FEED), F.col("outcome").alias("first_outcome"))
     second = import_again(spark, first, refused, read_table(spark, base, "party_master"), groups, existing, out)
     standing = quarantine_rows(first.rows.where("outcome = 'missing_required'")).union(quarantine_rows(second.rows.where(F.col("outcome").isin(*UNKNOWN_KEY))))
     csv_sink_overwrite(standing, f"{out}/quarantine")

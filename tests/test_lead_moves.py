@@ -1,10 +1,11 @@
 """How often an import moves and writes its rows."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from feedgate.operators import lookup
 from feedgate.operators.lookup import KeySet, flag_member
-from feedgate.plans.lead_import import classify_leads, numbered_inserts
+from feedgate.plans.lead_import import LEAD_OUTCOMES, classify_leads, numbered_inserts, outcome_rows, store_classified
 from test_lead_import import FEED_COLS, feed_rows, key_sets
 
 
@@ -31,3 +32,28 @@ def test_inserted_leads_are_read_as_written(spark):
     expected = classify_leads(feed, key_sets(spark), start_id=1).where("is_survivor")
     columns = ["lead_id", "leadNumber", "leadName", "dealSize"]
     assert rows_of(found.select(columns)) == rows_of(expected.select(columns))
+
+
+@pytest.mark.parametrize("hot", [[], ["N2"]])
+def test_an_import_stores_each_row_once(spark, monkeypatch, hot):
+    from feedgate.operators import numbering
+    from feedgate.plans import lead_import
+
+    written, stage = [], lead_import.stage
+
+    def record(df, name):
+        stored = stage(df, name)
+        written.append(stored)
+        return stored
+
+    monkeypatch.setattr(lead_import, "stage", record)
+    monkeypatch.setattr(numbering, "stage", record)
+    monkeypatch.setattr(lead_import, "lead_hot_keys", lambda feed, columns=None: {"leadNumber": hot})
+    feed = spark.createDataFrame(feed_rows(), FEED_COLS)
+    found = store_classified(feed, key_sets(spark), start_id=7)
+    if not hot:
+        assert sum(df.count() for df in written if "leadName" in df.columns) == feed.count()
+    assert {r.outcome for r in found.select("outcome").collect()} <= set(LEAD_OUTCOMES)
+    assert rows_of(outcome_rows(found)) == rows_of(outcome_rows(classify_leads(feed, key_sets(spark), start_id=7)))
+    text = lambda df: rows_of(df.select("line_no", "leadNumber", "raw_customerId", "raw_dealSize", "raw_productGroupId"))
+    assert text(found) == text(classify_leads(feed, key_sets(spark)))
